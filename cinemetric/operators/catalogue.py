@@ -115,7 +115,7 @@ def vote_weighted_rating_by_genre(records: DataFrame) -> DataFrame:
                  F.sum("votes").cast("bigint").alias("votes"),
                  F.sum(weighted).alias("_w"))
             .select("genre", "films", "votes",
-                    F.when(F.col("votes") != 0, (F.col("_w") / F.col("votes")).cast("double"))
+                    F.when(F.col("votes") != 0, F.col("_w").cast("double") / F.col("votes"))
                     .alias("weighted_rating")))
 
 
