@@ -14,7 +14,7 @@ null as a whole, never a partial list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Jackson options for Python-style text: single quotes, escapes such as \' .
@@ -43,17 +43,50 @@ def looks_like_list(text: Column) -> Column:
     return text.startswith("[") & F.rtrim(text).endswith("]")
 
 
+def parse_list_text(text: Column, element_ddl: str = "id string, name string") -> Column:
+    """Raw parse of a Python-style list of objects (not yet validated)."""
+    return F.when(looks_like_list(text),
+                  F.from_json(python_to_json(text), f"array<struct<{element_ddl}>>",
+                              PY_JSON_OPTIONS))
+
+
+def valid_list(parsed: Column) -> Column:
+    """The parsed list when every element is an object with a name, else null."""
+    every_named = F.forall(parsed, lambda e: e.isNotNull() & e["name"].isNotNull())
+    return F.when(every_named, parsed)
+
+
 def parse_object_list(text: Column, element_ddl: str = "id string, name string") -> Column:
     """Parse a Python-style list of objects; null unless every element has a name.
 
     ``element_ddl`` lists the object fields to keep; it must contain ``name``.
     Fields are read as text so that a quoted or unusual id does not null out the
-    whole list; callers convert them (see :func:`whole_number`).
+    whole list; callers convert them (see ``values.whole_number``). In a
+    DataFrame prefer :func:`with_object_list`, which parses each text once.
     """
-    parsed = F.from_json(python_to_json(text), f"array<struct<{element_ddl}>>",
-                         PY_JSON_OPTIONS)
-    every_named = F.forall(parsed, lambda e: e.isNotNull() & e["name"].isNotNull())
-    return F.when(looks_like_list(text) & parsed.isNotNull() & every_named, parsed)
+    return valid_list(parse_list_text(text, element_ddl))
+
+
+def with_computed(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add expensive columns (parsers) so that each is evaluated once per row.
+
+    Catalyst pushes a filter on a derived column below the projection that
+    derives it by substituting the expression, and inlines an alias into every
+    expression that uses it. For a cheap expression that is right; for a
+    parser (``from_csv``, ``from_json``) it repeats the parse once per use.
+    Columns produced by a generator are not substituted, so the parsers run in
+    a one-row ``inline_outer`` and later filters apply to their results.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline_outer(F.array(row)))
+
+
+def with_object_list(df: DataFrame, text_col: str, out_col: str,
+                     element_ddl: str = "id string, name string") -> DataFrame:
+    """Add ``out_col`` = validated parse of ``text_col``, parsed once per row."""
+    raw = f"_{out_col}_raw"
+    parsed = with_computed(df, {raw: parse_list_text(F.col(text_col), element_ddl)})
+    return parsed.withColumn(out_col, valid_list(F.col(raw))).drop(raw)
 
 
 def parse_object(text: Column, ddl: str = "id string, name string") -> Column:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetric.functions.pylists import parse_object, parse_object_list
+from cinemetric.functions.pylists import parse_object, with_object_list
 from cinemetric.functions.values import (
     DECIMAL_NUMBER, decimal_number, lenient_year, whole_number)
 from cinemetric.sources.catalogue import COUNTRY_ELEMENT, GENRE_ELEMENT
@@ -245,8 +245,7 @@ def top_companies_per_genre(company_genre: DataFrame, k: int = 5) -> DataFrame:
 
 def country_genre_counts(records: DataFrame) -> DataFrame:
     """(country, genre, films): distinct country code and genre pairs per record."""
-    countries = parse_object_list(F.col("production_countries"), COUNTRY_ELEMENT)
-    both = (records.withColumn("_c", countries)
+    both = (with_object_list(records, "production_countries", "_c", COUNTRY_ELEMENT)
             .filter(F.col("genre_names").isNotNull() & F.col("_c").isNotNull()))
     return (both.select(F.explode(F.array_distinct(F.transform("_c", lambda e: e["iso_3166_1"])))
                         .alias("country"),
@@ -311,12 +310,12 @@ def latest_by_id(records: DataFrame) -> DataFrame:
 
 def line_validation(split_lines: DataFrame) -> DataFrame:
     """(line_no, source_file, fields, genre_ok, rating_ok, line) for every line."""
-    genres = parse_object_list(F.col("genres"), GENRE_ELEMENT)
-    companies = parse_object_list(F.col("production_companies"), GENRE_ELEMENT)
-    genre_ok = F.coalesce(genres.isNotNull(), F.lit(False))
+    checked = with_object_list(split_lines, "genres", "_g", GENRE_ELEMENT)
+    checked = with_object_list(checked, "production_companies", "_c", GENRE_ELEMENT)
+    genre_ok = F.coalesce(F.col("_g").isNotNull(), F.lit(False))
     rating_ok = F.coalesce((F.col("fields") >= 23)
                            & F.col("vote_average").rlike(DECIMAL_NUMBER)
-                           & genres.isNotNull() & companies.isNotNull(), F.lit(False))
-    return split_lines.select("line_no", "source_file", "fields",
-                              genre_ok.alias("genre_ok"), rating_ok.alias("rating_ok"), "line")
+                           & F.col("_g").isNotNull() & F.col("_c").isNotNull(), F.lit(False))
+    return checked.select("line_no", "source_file", "fields",
+                          genre_ok.alias("genre_ok"), rating_ok.alias("rating_ok"), "line")
 

@@ -18,20 +18,27 @@ from cinemetric.plans.store import (
     KeyedTable, new_run_id, result_folder, result_lines, write_result_folder)
 from cinemetric.session import scratch_dir, table
 from cinemetric.sources.catalogue import (
-    GENRE_ELEMENT, movie_catalogue, movie_records, split_movie_lines)
-from cinemetric.functions.pylists import parse_object_list
+    GENRE_ELEMENT, movie_catalogue, movie_records, split_movie_lines, spread_lines)
+from cinemetric.functions.pylists import with_object_list
 from cinemetric.functions.values import whole_number
 
 
-def catalogue_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return movie_records(table(spark, base_dir, "movie_lines"))
+GENRES = ("genre_names",)
+COMPANIES = ("company_names",)
+NO_LISTS: tuple[str, ...] = ()
+
+
+def catalogue_records(spark: SparkSession, base_dir: str,
+                      lists: tuple[str, ...] = GENRES + COMPANIES) -> DataFrame:
+    """Typed catalogue records of ``movie_lines``, parsing only ``lists``."""
+    return movie_records(spread_lines(table(spark, base_dir, "movie_lines")), lists=lists)
 
 
 # ---------------------------------------------------------------- scans
 
 def movie_catalogue_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed movie records, one per non-blank, non-header catalogue line."""
-    return movie_catalogue(table(spark, base_dir, "movie_lines"))
+    return movie_catalogue(spread_lines(table(spark, base_dir, "movie_lines")))
 
 
 def catalogue_line_validation(spark: SparkSession, base_dir: str,
@@ -41,7 +48,8 @@ def catalogue_line_validation(spark: SparkSession, base_dir: str,
     With ``quarantine_path`` the lines failing both checks are written there
     with their text.
     """
-    checked = ops.line_validation(split_movie_lines(table(spark, base_dir, "movie_lines")))
+    checked = ops.line_validation(split_movie_lines(
+        spread_lines(table(spark, base_dir, "movie_lines"))))
     if quarantine_path:
         (checked.filter(~F.col("genre_ok") & ~F.col("rating_ok"))
          .write.mode("errorifexists").parquet(quarantine_path))
@@ -51,7 +59,7 @@ def catalogue_line_validation(spark: SparkSession, base_dir: str,
 def catalogue_upsert_by_id(spark: SparkSession, base_dir: str,
                            store_root: str | None = None) -> DataFrame:
     """Merge catalogue lines into a table keyed by movie id; later lines win."""
-    latest = ops.latest_by_id(catalogue_records(spark, base_dir))
+    latest = ops.latest_by_id(catalogue_records(spark, base_dir, NO_LISTS))
     store = KeyedTable(spark, store_root or scratch_dir(spark, "catalogue"), ["id"])
     store.upsert(latest)
     return store.read()
@@ -61,11 +69,11 @@ def catalogue_upsert_by_id(spark: SparkSession, base_dir: str,
 
 def genre_year_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genre occurrences per lenient release year; bad dates under -1."""
-    return ops.genre_year_distribution(catalogue_records(spark, base_dir))
+    return ops.genre_year_distribution(catalogue_records(spark, base_dir, GENRES))
 
 
 def movies_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.movies_per_year(catalogue_records(spark, base_dir))
+    return ops.movies_per_year(catalogue_records(spark, base_dir, NO_LISTS))
 
 
 def genre_distribution_job(spark: SparkSession, base_dir: str, out_root: str | None = None,
@@ -81,7 +89,7 @@ def genre_distribution_job(spark: SparkSession, base_dir: str, out_root: str | N
     """
     out_root = out_root or scratch_dir(spark, "genre_distribution_job")
     run_id = run_id or new_run_id()
-    by_year = ops.genre_year_distribution(catalogue_records(spark, base_dir)).persist()
+    by_year = ops.genre_year_distribution(catalogue_records(spark, base_dir, GENRES)).persist()
     try:
         totals = ops.genre_distribution(by_year)
         folder = result_folder(f"{out_root}/results", run_id, "dist_by_genre")
@@ -101,7 +109,7 @@ def _rating_job(spark: SparkSession, base_dir: str, list_col: str, kind: str,
                 out_root: str | None, run_id: str | None, min_count: int) -> DataFrame:
     out_root = out_root or scratch_dir(spark, kind)
     run_id = run_id or new_run_id()
-    means = ops.average_rating_by(catalogue_records(spark, base_dir), list_col,
+    means = ops.average_rating_by(catalogue_records(spark, base_dir, (list_col,)), list_col,
                                   min_count=min_count).persist()
     try:
         write_result_folder(result_lines(means, F.col("name"), F.col("avg_rating")),
@@ -129,25 +137,25 @@ def avg_rating_by_company_job(spark: SparkSession, base_dir: str, out_root: str
 
 
 def avg_rating_by_genre_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.average_rating_by_genre_year(catalogue_records(spark, base_dir))
+    return ops.average_rating_by_genre_year(catalogue_records(spark, base_dir, GENRES))
 
 
 def vote_weighted_rating_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.vote_weighted_rating_by_genre(catalogue_records(spark, base_dir))
+    return ops.vote_weighted_rating_by_genre(catalogue_records(spark, base_dir, GENRES))
 
 
 def rating_histogram_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.rating_histogram_by_genre(catalogue_records(spark, base_dir))
+    return ops.rating_histogram_by_genre(catalogue_records(spark, base_dir, GENRES))
 
 
 def approx_rating_quantiles_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.rating_quantiles_by_genre(catalogue_records(spark, base_dir))
+    return ops.rating_quantiles_by_genre(catalogue_records(spark, base_dir, GENRES))
 
 
 # ---------------------------------------------------------------- other aggregates
 
 def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.genre_cooccurrence(catalogue_records(spark, base_dir))
+    return ops.genre_cooccurrence(catalogue_records(spark, base_dir, GENRES))
 
 
 def company_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,42 +168,42 @@ def top_companies_per_genre(spark: SparkSession, base_dir: str, k: int = 5) -> D
 
 
 def revenue_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.revenue_by_genre(catalogue_records(spark, base_dir))
+    return ops.revenue_by_genre(catalogue_records(spark, base_dir, GENRES))
 
 
 def company_return_on_budget(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.company_return_on_budget(catalogue_records(spark, base_dir))
+    return ops.company_return_on_budget(catalogue_records(spark, base_dir, COMPANIES))
 
 
 def language_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.language_summary(catalogue_records(spark, base_dir))
+    return ops.language_summary(catalogue_records(spark, base_dir, NO_LISTS))
 
 
 def runtime_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.runtime_by_genre(catalogue_records(spark, base_dir))
+    return ops.runtime_by_genre(catalogue_records(spark, base_dir, GENRES))
 
 
 def collection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.collection_summary(catalogue_records(spark, base_dir))
+    return ops.collection_summary(catalogue_records(spark, base_dir, NO_LISTS))
 
 
 def country_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.country_genre_counts(catalogue_records(spark, base_dir))
+    return ops.country_genre_counts(catalogue_records(spark, base_dir, GENRES))
 
 
 def title_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.title_collisions(catalogue_records(spark, base_dir))
+    return ops.title_collisions(catalogue_records(spark, base_dir, NO_LISTS))
 
 
 def duplicate_movie_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ops.duplicate_movie_ids(catalogue_records(spark, base_dir))
+    return ops.duplicate_movie_ids(catalogue_records(spark, base_dir, NO_LISTS))
 
 
 def company_collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected components of companies that co-produce a catalogue record."""
-    records = catalogue_records(spark, base_dir)
-    companies = parse_object_list(F.col("production_companies"), GENRE_ELEMENT)
-    members = (records.select("line_no", F.explode(companies).alias("c"))
+    records = with_object_list(catalogue_records(spark, base_dir, NO_LISTS), "production_companies",
+                               "_companies", GENRE_ELEMENT)
+    members = (records.select("line_no", F.explode("_companies").alias("c"))
                .select(F.col("line_no").alias("grp"),
                        whole_number(F.col("c.id")).alias("node"))
                .filter(F.col("node").isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.operators import feeds, listing as lops, reviews as rops
-from cinemetric.plans.catalogue import catalogue_records
+from cinemetric.plans.catalogue import NO_LISTS, catalogue_records
 from cinemetric.session import scratch_dir, table
 from cinemetric.sources.catalogue import keyword_lists
 
@@ -41,7 +41,7 @@ def listing_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalogue_listing_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
-    ids = (catalogue_records(spark, base_dir).filter(F.col("movie_id").isNotNull())
+    ids = (catalogue_records(spark, base_dir, NO_LISTS).filter(F.col("movie_id").isNotNull())
            .select(F.col("movie_id").alias("id")))
     return lops.catalogue_listing_reconcile(ids, _listing(spark, base_dir))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.operators import catalogue as ops
-from cinemetric.plans.catalogue import catalogue_records
+from cinemetric.plans.catalogue import GENRES, catalogue_records
 from cinemetric.plans.store import KeyedTable
 from cinemetric.session import scratch_dir, table
 from cinemetric.sources.messages import explode_tags, movie_quarantine, tag_quarantine
@@ -36,7 +36,7 @@ def trending_genre_share(spark: SparkSession, base_dir: str) -> DataFrame:
                            .filter(F.col("topic") == "GENRES"))
               .select("name", F.lit(1).alias("s"), F.lit(0).alias("c")))
     catalogue = (ops.genre_distribution(ops.genre_year_distribution(
-        catalogue_records(spark, base_dir)))
+        catalogue_records(spark, base_dir, GENRES)))
         .select("name", F.lit(0).alias("s"), F.col("count").alias("c")))
     counts = (stream.unionByName(catalogue).groupBy("name")
               .agg(F.sum("s").cast("bigint").alias("stream_count"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinemetric.functions.genres import with_primary_genre
 from cinemetric.functions.values import strict_year
 from cinemetric.operators import revenue as rev
-from cinemetric.plans.catalogue import catalogue_records
+from cinemetric.plans.catalogue import GENRES, catalogue_records
 from cinemetric.plans.store import BatchLog
 from cinemetric.session import scratch_dir, table
 from cinemetric.sources.messages import parse_movie_messages
@@ -33,14 +33,14 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def house_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The revenue model trained on all catalogue films with known revenue."""
-    rows = rev.catalogue_training_rows(catalogue_records(spark, base_dir))
+    rows = rev.catalogue_training_rows(catalogue_records(spark, base_dir, GENRES))
     return rev.train_revenue_model(rows)
 
 
 def train_revenue_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on 80% of the catalogue films with known revenue and return the
     held-out 20% with their predictions (movie_id, revenue, prediction)."""
-    rows = rev.catalogue_training_rows(catalogue_records(spark, base_dir)).persist()
+    rows = rev.catalogue_training_rows(catalogue_records(spark, base_dir, GENRES)).persist()
     train, test = _split(rows)
     model = rev.train_revenue_model(train)
     return model.transform(test).select("line_no", "movie_id", "revenue", "prediction")

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cinemetric.functions.pylists import element_names, parse_object_list
+from cinemetric.functions.pylists import (
+    element_names, parse_object_list, with_computed, with_object_list)
 from cinemetric.functions.values import decimal_number, whole_number
 
 #: The 24 positional fields of a catalogue line, in file order.
@@ -37,6 +38,20 @@ GENRE_ELEMENT = "id string, name string"
 COUNTRY_ELEMENT = "iso_3166_1 string, name string"
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a line table over all cores when it arrives in fewer partitions.
+
+    Parsing a line (CSV split, list parsing) costs far more than moving it, so
+    a small input held in one unsplittable file is shuffled round-robin before
+    parsing. A large input already has more partitions than cores and is left
+    alone, so the scan stays a narrow, shuffle-free stage.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def csv_field_count(line: Column) -> Column:
     """Number of CSV fields on a line: commas outside quotes plus one, 0 if blank."""
     # Unrolled, possessive form: no backtracking stack on long quoted fields.
@@ -47,10 +62,10 @@ def csv_field_count(line: Column) -> Column:
 
 def _split(lines: DataFrame, schema: T.StructType, line_col: str) -> DataFrame:
     rec = F.from_csv(F.col(line_col), schema.simpleString(), CSV_OPTIONS)
-    return (lines
-            .withColumn("fields", csv_field_count(F.col(line_col)))
-            .withColumn("_rec", F.when(F.trim(F.col(line_col)) != "", rec))
-            .select("*", *[F.col("_rec")[c].alias(c) for c in schema.fieldNames()])
+    line = F.col(line_col)
+    parsed = with_computed(lines, {"fields": csv_field_count(line),
+                                   "_rec": F.when(F.trim(line) != "", rec)})
+    return (parsed.select("*", *[F.col("_rec")[c].alias(c) for c in schema.fieldNames()])
             .drop("_rec"))
 
 
@@ -83,22 +98,32 @@ def genre_list(col: str = "genres") -> Column:
     return parse_object_list(F.col(col), GENRE_ELEMENT)
 
 
-def movie_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
+#: List fields that :func:`movie_records` can parse, by output column.
+LIST_FIELDS = {"genre_names": "genres", "company_names": "production_companies"}
+ALL_LISTS = tuple(LIST_FIELDS)
+
+
+def movie_records(lines: DataFrame, line_col: str = "line",
+                  lists: tuple[str, ...] = ALL_LISTS) -> DataFrame:
     """Typed catalogue records: one per non-blank, non-header line.
 
-    Columns: line_no, id, original_title, release_date, vote_average, genres,
-    companies (element names, null when the list is invalid), plus every raw
-    text field for jobs that need more of the record.
+    Adds ``movie_id`` (whole-number field 5), ``rating`` (decimal field 22) and,
+    for each name in ``lists``, ``genre_names`` / ``company_names``: element
+    names of that list field, null when the list is invalid. Lists not asked
+    for are null columns, so a job parses only the lists it reads. Every raw
+    text field stays available.
     """
     split = split_movie_lines(lines, line_col)
     data = split.filter((F.col("fields") > 0) & ~is_header())
+    for out, field in LIST_FIELDS.items():
+        if out in lists:
+            data = with_object_list(data, field, f"_{out}", GENRE_ELEMENT)
+            data = data.withColumn(out, element_names(F.col(f"_{out}"))).drop(f"_{out}")
+        else:
+            data = data.withColumn(out, F.lit(None).cast("array<string>"))
     return (data
             .withColumn("movie_id", whole_number(F.col("id")))
-            .withColumn("rating", decimal_number(F.col("vote_average")))
-            .withColumn("genre_names", element_names(genre_list("genres")))
-            .withColumn("company_names",
-                        element_names(parse_object_list(F.col("production_companies"),
-                                                        GENRE_ELEMENT))))
+            .withColumn("rating", decimal_number(F.col("vote_average"))))
 
 
 def movie_catalogue(lines: DataFrame) -> DataFrame:
@@ -117,8 +142,9 @@ def movie_catalogue(lines: DataFrame) -> DataFrame:
 def keyword_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every keyword line with its parse: ``movie_id`` (long), ``kw`` (parsed list)
     and ``reason`` (null for a valid line, otherwise why it is invalid)."""
-    split = split_keyword_lines(lines, line_col)
-    kw = parse_object_list(F.col("keywords"), GENRE_ELEMENT)
+    split = with_object_list(split_keyword_lines(lines, line_col), "keywords", "_kw",
+                             GENRE_ELEMENT)
+    kw = F.col("_kw")
     mid = whole_number(F.col("movie_id"))
     text = F.col("keywords")
     reason = (F.when(F.col("fields") == 0, "blank line")
@@ -133,7 +159,8 @@ def keyword_records(lines: DataFrame, line_col: str = "line") -> DataFrame:
               .when(kw.isNull(), "list is cut off or not parseable"))
     return (split.withColumn("reason", reason)
             .withColumn("kw", F.when(mid.isNotNull(), kw))
-            .withColumn("movie_id", mid))
+            .withColumn("movie_id", mid)
+            .drop("_kw"))
 
 
 def keyword_lists(lines: DataFrame) -> DataFrame:
