@@ -7,11 +7,13 @@ Lines are ``name<TAB>value``; the per-year side output under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: results/<run>/<kind>/<part file directly in the kind folder>
 PART_FILE = r"(?:^|/)results/([^/]+)/([^/]+)/(part-r-[^/]*)$"
+#: The same for folders written by Spark (part-00000-<id>.txt files).
+SPARK_PART_FILE = r"(?:^|/)results/([^/]+)/([^/]+)/(part-[^/]*)$"
 #: results/<run>/dist_by_genre/by_year/<file>
 BY_YEAR_FILE = r"(?:^|/)results/([^/]+)/dist_by_genre/by_year/([^/]+)$"
 
@@ -21,13 +23,13 @@ def _value_text(line: F.Column) -> F.Column:
     return F.substring(line, F.instr(line, "\t") + 1, F.length(line))
 
 
-def result_rows(lines: DataFrame) -> DataFrame:
+def result_rows(lines: DataFrame, part_file: str = PART_FILE) -> DataFrame:
     """(line_no, run, kind, name, value) from part files of kind folders."""
-    usable = lines.filter(F.col("path").rlike(PART_FILE) & F.col("line").contains("\t"))
+    usable = lines.filter(F.col("path").rlike(part_file) & F.col("line").contains("\t"))
     return usable.select(
         "line_no",
-        F.regexp_extract("path", PART_FILE, 1).alias("run"),
-        F.regexp_extract("path", PART_FILE, 2).alias("kind"),
+        F.regexp_extract("path", part_file, 1).alias("run"),
+        F.regexp_extract("path", part_file, 2).alias("kind"),
         F.substring_index("line", "\t", 1).alias("name"),
         _value_text(F.col("line")).try_cast("double").alias("value"))
 
@@ -43,3 +45,18 @@ def by_year_rows(lines: DataFrame) -> DataFrame:
         F.regexp_extract(key, r"^(.*),([^,]*)$", 2).try_cast("int").alias("year"),
         _value_text(F.col("line")).try_cast("double").alias("value"),
         F.regexp_extract("path", BY_YEAR_FILE, 1).alias("run"))
+
+
+def read_result_lines(spark: SparkSession, results_root: str) -> DataFrame:
+    """Text lines of every file below a ``results`` folder, as (line_no, path, line).
+
+    ``line_no`` is null: files on disk carry no global line numbering.
+    """
+    return (spark.read.option("recursiveFileLookup", "true").text(results_root)
+            .select(F.lit(None).cast("long").alias("line_no"),
+                    F.input_file_name().alias("path"), F.col("value").alias("line")))
+
+
+def read_result_folders(spark: SparkSession, results_root: str) -> DataFrame:
+    """Result folders written by Spark, read back as (run, kind, name, value)."""
+    return result_rows(read_result_lines(spark, results_root), SPARK_PART_FILE).drop("line_no")
