@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.functions.genres import with_primary_genre, with_resolved_genres
-from cinemetric.operators.reviews import review_stats_per_movie
+from cinemetric.operators.reviews import distinct_reviews, review_stats_per_movie
 
 LISTING_KEY = ["page", "position"]
 
@@ -69,8 +69,8 @@ def review_rating_by_primary_genre(listing: DataFrame, reviews: DataFrame,
     """(primary_genre, reviews, rated, mean_rating) of listed films' reviews."""
     first = with_primary_genre(first_listing_rows(listing, ["genre_ids"]), "genre_ids",
                                "primary_genre", genre_names)
-    rating = F.col("author_details.rating")
-    per_film = (reviews.dropDuplicates(["review_id"]).groupBy("movie_id")
+    rating = F.col("rating")
+    per_film = (distinct_reviews(reviews, "movie_id").groupBy("movie_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.count(rating).alias("nr"),
                      F.sum(rating).alias("sr")))
     return (per_film.join(first.select("movie_id", "primary_genre"), "movie_id")
