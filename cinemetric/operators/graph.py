@@ -12,23 +12,45 @@ Neither algorithm materialises all pairs of a record's members:
   reaches its records and comes back, so each round costs two aggregations over
   the incidence, linear in its size, even for a phrase on millions of films.
 
-Lineage is cut with ``checkpoint()`` into the shared checkpoint folder every few
-rounds, so a lost executor recomputes at most those rounds.
+Each round's state is written as a table under the session's shared
+checkpoint folder and read back, which cuts both the lineage (a lost executor
+recomputes at most one round) and the logical plan, which would otherwise
+double with every round because a round reads the previous state twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinemetric.session import checkpoint_root
+from cinemetric.session import scratch_dir
 
-ROUNDS_PER_CHECKPOINT = 1
 
+class _Rounds:
+    """Round tables of one iterative job under the shared checkpoint folder.
 
-def _materialise(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    Only the tables written by this object are ever removed, and only once a
+    newer round has been written.
+    """
+
+    def __init__(self, spark, purpose: str, keep: int | None = 2):
+        self.spark = spark
+        self.root = scratch_dir(spark, purpose)
+        self.keep = keep
+        self.paths: list[str] = []
+
+    def put(self, df: DataFrame) -> DataFrame:
+        path = f"{self.root}/round-{len(self.paths):05d}"
+        df.write.mode("errorifexists").parquet(path)
+        self.paths.append(path)
+        if self.keep is not None and len(self.paths) > self.keep:
+            self._remove(self.paths[-self.keep - 1])
+        return self.spark.read.parquet(path)
+
+    def _remove(self, path: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 # ---------------------------------------------------------------- components
@@ -66,9 +88,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the
     same type. Nodes without edges form components of size one.
     """
-    current = _materialise(edges.select("src", "dst").filter(F.col("src") != F.col("dst")))
+    rounds = _Rounds(edges.sparkSession, "components")
+    current = rounds.put(edges.select("src", "dst").filter(F.col("src") != F.col("dst")))
     for _ in range(max_rounds):
-        nxt = _materialise(_small_star(_large_star(current)))
+        nxt = rounds.put(_small_star(_large_star(current)))
         changed = (nxt.join(current, ["src", "dst"], "left_anti").limit(1).count()
                    + current.join(nxt, ["src", "dst"], "left_anti").limit(1).count())
         current = nxt
@@ -87,45 +110,66 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 # ---------------------------------------------------------------- pagerank
 
+def _advance(state: DataFrame, edges: DataFrame, alone_mass: float, damping: float,
+             n_nodes: int, n_alone: int) -> tuple[DataFrame, float]:
+    """One PageRank round: (node, deg, r) of linked nodes and the alone mass."""
+    base = (1.0 - damping) / n_nodes
+    spread = base + damping * alone_mass / n_nodes
+    x = state.select("node", "deg", (F.col("r") / F.col("deg")).alias("x"))
+    flows = (edges.join(x, "node")
+             .select("node", "deg",
+                     (F.sum("x").over(Window.partitionBy("group")) - F.col("x")).alias("f")))
+    nxt = (flows.groupBy("node", "deg").agg(F.sum("f").alias("f"))
+           .select("node", "deg", (F.lit(spread) + F.lit(damping) * F.col("f")).alias("r")))
+    return nxt, n_alone * spread
+
+
 def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                       max_rounds: int = 300) -> DataFrame:
+                       max_rounds: int = 1000, rounds_per_table: int = 8) -> DataFrame:
     """(node, rank): PageRank of the co-occurrence graph of ``incidence``.
 
-    ``incidence`` holds distinct ``(group, node)`` memberships. Two nodes are
-    linked with weight = number of groups holding both. A node passes its rank
-    to neighbours in proportion to edge weight, a node without neighbours
-    spreads it evenly, teleport is uniform. Iterates until the L1 change of the
-    rank vector is below ``tol``; ranks sum to 1.
+    ``incidence`` holds ``(group, node)`` memberships (repeats are ignored).
+    Two nodes are linked with weight = number of groups holding both. A node
+    passes its rank to neighbours in proportion to edge weight, a node without
+    neighbours spreads it evenly over all nodes, teleport is uniform. Iterates
+    until the L1 change of one round is below ``tol``; ranks sum to 1.
+
+    With ``x = r / deg`` (``deg`` = weighted degree), node ``v`` receives
+    ``sum over its groups g of (S_g - x_v)`` where ``S_g`` is the sum of ``x``
+    over ``g``: a window sum per group and an aggregation per node over the
+    incidence, never the pairs. Nodes without neighbours all hold the same
+    rank, so their share is a scalar recurrence kept on the driver. The state
+    is read once per round, so ``rounds_per_table`` rounds are planned together
+    before the state is written to a table; one more round, measured but not
+    kept, gives the one-round change.
     """
     spark = incidence.sparkSession
     inc = incidence.select("group", "node").distinct()
     sizes = inc.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
-    inc = _materialise(inc.join(sizes, "group"))
-    nodes = (inc.groupBy("node")
-             .agg(F.sum(F.col("k") - 1).alias("deg"), F.count(F.lit(1)).alias("m")))
-    n_nodes = nodes.count()
+    static = _Rounds(spark, "pagerank-graph", keep=None)
+    tables = _Rounds(spark, "pagerank-rank")
+    linked = static.put(inc.join(sizes, "group").filter(F.col("k") > 1))
+    degrees = static.put(linked.groupBy("node").agg(F.sum(F.col("k") - 1).alias("deg")))
+    all_nodes = incidence.select("node").distinct()
+    n_nodes = all_nodes.count()
     if n_nodes == 0:
         return spark.createDataFrame([], "node string, rank double")
-    state = _materialise(nodes.withColumn("r", F.lit(1.0 / n_nodes))
-                         .withColumn("r_prev", F.lit(0.0)))
-    for i in range(1, max_rounds + 1):
-        dangling = state.filter(F.col("deg") == 0).agg(F.sum("r")).scalar()
-        cur = state.withColumn("x", F.when(F.col("deg") > 0, F.col("r") / F.col("deg"))
-                               .otherwise(F.lit(0.0)))
-        group_sum = (inc.join(cur.select("node", "x"), "node")
-                     .groupBy("group").agg(F.sum("x").alias("s")))
-        received = (inc.join(group_sum, "group").groupBy("node")
-                    .agg(F.sum("s").alias("sum_s")))
-        teleport = F.lit((1.0 - damping) / n_nodes)
-        spread = F.coalesce(dangling, F.lit(0.0)) / F.lit(n_nodes)
-        state = (cur.join(received, "node", "left")
-                 .select("node", "deg", "m", F.col("r").alias("r_prev"),
-                         (teleport + F.lit(damping) * (F.coalesce("sum_s", F.lit(0.0))
-                                                       - F.col("m") * F.col("x") + spread))
-                         .alias("r")))
-        if i % ROUNDS_PER_CHECKPOINT == 0 or i == max_rounds:
-            state = _materialise(state)
-            delta = state.agg(F.sum(F.abs(F.col("r") - F.col("r_prev")))).first()[0]
-            if delta is not None and delta < tol:
-                break
-    return state.select("node", F.col("r").alias("rank"))
+    n_alone = n_nodes - degrees.count()
+    edges = linked.select("group", "node")
+    state = tables.put(degrees.select("node", "deg", F.lit(1.0 / n_nodes).alias("r")))
+    alone_mass = n_alone / n_nodes
+    rounds = 0
+    while rounds < max_rounds:
+        for _ in range(rounds_per_table):
+            state, alone_mass = _advance(state, edges, alone_mass, damping, n_nodes, n_alone)
+            rounds += 1
+        state = tables.put(state)
+        probe, probe_alone = _advance(state, edges, alone_mass, damping, n_nodes, n_alone)
+        change = (probe.join(state.select("node", F.col("r").alias("r0")), "node")
+                  .agg(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0] or 0.0)
+        if change + abs(probe_alone - alone_mass) < tol:
+            break
+    alone_rank = alone_mass / n_alone if n_alone else 0.0
+    alone = (all_nodes.join(degrees.select("node"), "node", "left_anti")
+             .select("node", F.lit(alone_rank).alias("rank")))
+    return state.select("node", F.col("r").alias("rank")).unionByName(alone)
