@@ -32,17 +32,28 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def house_model(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The revenue model trained on all catalogue films with known revenue."""
-    rows = rev.catalogue_training_rows(catalogue_records(spark, base_dir, GENRES))
-    return rev.train_revenue_model(rows)
+    """The revenue model trained on all catalogue films with known revenue.
+
+    The training rows are cached while the pipeline fits: the imputer, the
+    indexer and the regressor each take a pass over them.
+    """
+    rows = rev.catalogue_training_rows(catalogue_records(spark, base_dir, GENRES)).persist()
+    try:
+        return rev.train_revenue_model(rows)
+    finally:
+        rows.unpersist()
 
 
 def train_revenue_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train on 80% of the catalogue films with known revenue and return the
-    held-out 20% with their predictions (movie_id, revenue, prediction)."""
-    rows = rev.catalogue_training_rows(catalogue_records(spark, base_dir, GENRES)).persist()
+    held-out 20% with their predictions (line_no, movie_id, revenue, prediction)."""
+    rows = rev.catalogue_training_rows(catalogue_records(spark, base_dir, GENRES))
     train, test = _split(rows)
-    model = rev.train_revenue_model(train)
+    train = train.persist()
+    try:
+        model = rev.train_revenue_model(train)
+    finally:
+        train.unpersist()
     return model.transform(test).select("line_no", "movie_id", "revenue", "prediction")
 
 

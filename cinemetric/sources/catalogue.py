@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinemetric.functions.pylists import (
-    element_names, parse_object_list, with_computed, with_object_list)
+    element_names, parse_list_text, parse_object_list, valid_list, with_computed,
+    with_object_list)
 from cinemetric.functions.values import decimal_number, whole_number
 
 #: The 24 positional fields of a catalogue line, in file order.
@@ -65,8 +66,8 @@ def _split(lines: DataFrame, schema: T.StructType, line_col: str) -> DataFrame:
     line = F.col(line_col)
     parsed = with_computed(lines, {"fields": csv_field_count(line),
                                    "_rec": F.when(F.trim(line) != "", rec)})
-    return (parsed.select("*", *[F.col("_rec")[c].alias(c) for c in schema.fieldNames()])
-            .drop("_rec"))
+    return parsed.select(*lines.columns, "fields",
+                         *[F.col("_rec")[c].alias(c) for c in schema.fieldNames()])
 
 
 def split_movie_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -115,15 +116,16 @@ def movie_records(lines: DataFrame, line_col: str = "line",
     """
     split = split_movie_lines(lines, line_col)
     data = split.filter((F.col("fields") > 0) & ~is_header())
-    for out, field in LIST_FIELDS.items():
-        if out in lists:
-            data = with_object_list(data, field, f"_{out}", GENRE_ELEMENT)
-            data = data.withColumn(out, element_names(F.col(f"_{out}"))).drop(f"_{out}")
-        else:
-            data = data.withColumn(out, F.lit(None).cast("array<string>"))
-    return (data
-            .withColumn("movie_id", whole_number(F.col("id")))
-            .withColumn("rating", decimal_number(F.col("vote_average"))))
+    wanted = [out for out in LIST_FIELDS if out in lists]
+    if wanted:
+        data = with_computed(data, {f"_{out}": parse_list_text(F.col(LIST_FIELDS[out]),
+                                                              GENRE_ELEMENT)
+                                    for out in wanted})
+    names = {out: (element_names(valid_list(F.col(f"_{out}"))) if out in wanted
+                   else F.lit(None).cast("array<string>")) for out in LIST_FIELDS}
+    return data.select(*split.columns, *[c.alias(out) for out, c in names.items()],
+                       whole_number(F.col("id")).alias("movie_id"),
+                       decimal_number(F.col("vote_average")).alias("rating"))
 
 
 def movie_catalogue(lines: DataFrame) -> DataFrame:
