@@ -45,14 +45,14 @@ def catalogue_line_validation(spark: SparkSession, base_dir: str,
                               quarantine_path: str | None = None) -> DataFrame:
     """Per line: field count and whether it feeds the genre and rating jobs.
 
-    With ``quarantine_path`` the lines failing both checks are written there
-    with their text.
+    Lines failing both checks are written with their text to
+    ``quarantine_path`` (a new folder under the checkpoint root by default).
     """
     checked = ops.line_validation(split_movie_lines(
         spread_lines(table(spark, base_dir, "movie_lines"))))
-    if quarantine_path:
-        (checked.filter(~F.col("genre_ok") & ~F.col("rating_ok"))
-         .write.mode("errorifexists").parquet(quarantine_path))
+    (checked.filter(~F.col("genre_ok") & ~F.col("rating_ok"))
+     .write.mode("errorifexists")
+     .parquet(quarantine_path or scratch_dir(spark, "catalogue_quarantine")))
     return checked.drop("line")
 
 

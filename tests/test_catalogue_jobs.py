@@ -183,3 +183,12 @@ def test_odd_rows_of_the_list_grammar(spark):
     assert set(got) == {1, 2, 3, 4}
     years = {(r.genre, r.year) for r in ops.genre_year_distribution(movie_records(df)).collect()}
     assert years == {("A", 1996), ("Kes's", -1)}
+
+
+def test_line_validation_writes_its_quarantine(spark, data_dir, movies, tmp_dir):
+    path = f"{tmp_dir}/quarantine"
+    cat.catalogue_line_validation(spark, data_dir, quarantine_path=path)
+    got = {(r.line_no, r.line) for r in spark.read.parquet(path).collect()}
+    exp = {(n, m.line) for n, (f, g, r) in brute.line_validation(movies).items()
+           for m in movies if m.line_no == n and not g and not r}
+    assert got == exp

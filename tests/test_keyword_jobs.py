@@ -142,3 +142,10 @@ def test_heavy_hitters_plan_stays_in_the_jvm(spark, data_dir):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_keyword_scan_writes_its_quarantine(spark, data_dir, kw_rows, kw_recs, tmp_dir):
+    path = f"{tmp_dir}/quarantine"
+    kw.keyword_lines_scan(spark, data_dir, quarantine_path=path)
+    bad = {r.line_no for r in spark.read.parquet(path).collect()}
+    assert bad == {n for n, _ in kw_rows} - {n for n, _, _ in kw_recs}
