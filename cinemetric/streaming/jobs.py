@@ -192,14 +192,20 @@ def movie_activity_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_movies_hourly_stream(spark: SparkSession, base_dir: str,
-                                         rsd: float = 0.005) -> DataFrame:
-    """Streaming HLL estimate of distinct movie ids per UTC hour of record time."""
+                                         lg_config_k: int = 16) -> DataFrame:
+    """Streaming HLL estimate of distinct movie ids per UTC hour of record time.
+
+    The state per open hour is an HLL sketch: exact while an hour names few
+    films (list and set modes) and at most 2^lgK one-byte registers
+    otherwise, about 0.4% relative error at lgK=16.
+    """
     root = scratch_dir(spark, "distinct_movies_hourly")
     records = read_topic_stream(spark, _source(base_dir, "movie_messages"))
     ids = (records.select("ts", movie_object(F.col("value"))["id"].alias("id"))
            .filter(F.col("id").isNotNull()).withWatermark("ts", LATENESS))
     est = (ids.groupBy(F.window("ts", "1 hour").alias("w"))
-           .agg(F.approx_count_distinct("id", rsd).alias("est_movies"))
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k))
+                .cast("bigint").alias("est_movies"))
            .select(F.col("w.start").alias("window_start"), "est_movies"))
     store = KeyedTable(spark, f"{root}/table", ["window_start"])
     q = runner.start(est, f"{root}/checkpoint", output_mode="update",
