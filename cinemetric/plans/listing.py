@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.functions.genres import with_primary_genre
 from cinemetric.operators import feeds, listing as lops, reviews as rops
 from cinemetric.plans.catalogue import NO_LISTS, catalogue_records
 from cinemetric.session import scratch_dir, table
@@ -88,6 +89,14 @@ def approx_distinct_reviewers_per_movie(spark: SparkSession, base_dir: str) -> D
     return rops.distinct_authors_per_movie(_reviews(spark, base_dir))
 
 
+def review_length_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review lengths in words per primary genre of the listed films."""
+    genres = with_primary_genre(
+        lops.first_listing_rows(_listing(spark, base_dir), ["genre_ids"]), "genre_ids",
+        "primary_genre", _genres(spark, base_dir)).select("movie_id", "primary_genre")
+    return rops.review_length_by_genre(_reviews(spark, base_dir), genres)
+
+
 def review_dedup(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the review table with one row per review id, then read it back."""
     out_path = out_path or scratch_dir(spark, "reviews_clean")

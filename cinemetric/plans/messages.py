@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from cinemetric.operators import catalogue as ops
 from cinemetric.plans.catalogue import GENRES, catalogue_records
+from cinemetric.operators.keywords import keyword_count
+from cinemetric.operators.shares import compare_shares
 from cinemetric.plans.store import KeyedTable
 from cinemetric.session import scratch_dir, table
+from cinemetric.sources.catalogue import keyword_lists, spread_lines
 from cinemetric.sources.messages import explode_tags, movie_quarantine, tag_quarantine
 from cinemetric.sources.results import by_year_rows, result_rows
 
@@ -31,24 +34,24 @@ def movie_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trending_genre_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each genre's share of streamed GENRES tags against its catalogue share."""
+    """Each genre's share of streamed GENRES tags against its share of the
+    catalogue genre totals."""
     stream = (explode_tags(table(spark, base_dir, "tag_messages")
                            .filter(F.col("topic") == "GENRES"))
-              .select("name", F.lit(1).alias("s"), F.lit(0).alias("c")))
-    catalogue = (ops.genre_distribution(ops.genre_year_distribution(
+              .select("name", F.lit(1).cast("long").alias("count")))
+    catalogue = ops.genre_distribution(ops.genre_year_distribution(
         catalogue_records(spark, base_dir, GENRES)))
-        .select("name", F.lit(0).alias("s"), F.col("count").alias("c")))
-    counts = (stream.unionByName(catalogue).groupBy("name")
-              .agg(F.sum("s").cast("bigint").alias("stream_count"),
-                   F.sum("c").cast("bigint").alias("catalogue_count")))
-    totals = counts.agg(F.sum("stream_count").alias("ts"), F.sum("catalogue_count").alias("tc"))
-    ts = totals.select("ts").scalar()
-    tc = totals.select("tc").scalar()
-    return counts.select(
-        "name", "stream_count", "catalogue_count",
-        F.coalesce(F.try_divide(F.col("stream_count"), ts), F.lit(0.0)).alias("stream_share"),
-        F.coalesce(F.try_divide(F.col("catalogue_count"), tc), F.lit(0.0))
-        .alias("catalogue_share"))
+    return compare_shares(stream, catalogue, "stream", "catalogue")
+
+
+def keyword_trend_vs_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each keyword's share of streamed KEYWORDS tags against its share of the
+    keyword occurrences in the keyword files (names exact, ids ignored)."""
+    stream = (explode_tags(table(spark, base_dir, "tag_messages")
+                           .filter(F.col("topic") == "KEYWORDS"))
+              .select("name", F.lit(1).cast("long").alias("count")))
+    files = keyword_count(keyword_lists(spread_lines(table(spark, base_dir, "keyword_lines"))))
+    return compare_shares(stream, files, "stream", "catalogue")
 
 
 def lateness_profile(records: DataFrame, late_after_seconds: float = 60.0,

@@ -189,3 +189,30 @@ def test_enriched_listing_and_reconcile(spark, data_dir):
     exp = {i: "catalogue_only" for i in cat_ids - listed}
     exp.update({i: "listing_only" for i in listed - cat_ids})
     assert rec == exp
+
+
+def test_review_length_by_genre(spark, data_dir):
+    import re
+    names = dict(landed_rows(data_dir, "genre_names", ["genre_id", "name"]))
+    first = {}
+    for page, pos, mid, ids in sorted(landed_rows(data_dir, "discover_movies",
+                                                  ["page", "position", "movie_id", "genre_ids"])):
+        first.setdefault(mid, names.get(ids[0], "Unknown") if ids else "Unknown")
+    words = {}
+    for rid, mid, content in landed_rows(data_dir, "movie_reviews",
+                                         ["review_id", "movie_id", "content"]):
+        words[rid] = (mid, len([w for w in re.split(r"[ \t\n\x0b\f\r]+", content) if w]))
+    per_genre = {}
+    for mid, w in words.values():
+        if mid in first:
+            per_genre.setdefault(first[mid], []).append(w)
+    got = {r.primary_genre: r for r in lst.review_length_by_genre(spark, data_dir).collect()}
+    assert set(got) == set(per_genre)
+    for g, ws in per_genre.items():
+        r = got[g]
+        assert r.reviews == len(ws) and r.max_words == max(ws)
+        assert abs(r.mean_words - sum(ws) / len(ws)) < 1e-9
+        ws.sort()
+        target = -(-len(ws) // 2)
+        ranks = [i + 1 for i, x in enumerate(ws) if x == r.median_words]
+        assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(ws))
