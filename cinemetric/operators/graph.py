@@ -92,8 +92,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     current = rounds.put(edges.select("src", "dst").filter(F.col("src") != F.col("dst")))
     for _ in range(max_rounds):
         nxt = rounds.put(_small_star(_large_star(current)))
-        changed = (nxt.join(current, ["src", "dst"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["src", "dst"], "left_anti").limit(1).count())
+        # One job: an edge in only one of the two rounds means not converged.
+        changed = (nxt.withColumn("_new", F.lit(True))
+                   .join(current.withColumn("_old", F.lit(True)), ["src", "dst"], "full_outer")
+                   .filter(F.col("_new").isNull() | F.col("_old").isNull())
+                   .limit(1).count())
         current = nxt
         if changed == 0:
             break
@@ -155,7 +158,10 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
     if n_nodes == 0:
         return spark.createDataFrame([], "node string, rank double")
     n_alone = n_nodes - degrees.count()
-    edges = linked.select("group", "node")
+    # Kept hash-partitioned by group: the per-group window of every round then
+    # needs no shuffle, and the rank side of the join is broadcast by AQE
+    # whenever it is small enough, leaving one shuffle (by node) per round.
+    edges = linked.select("group", "node").repartition("group").persist()
     state = tables.put(degrees.select("node", "deg", F.lit(1.0 / n_nodes).alias("r")))
     alone_mass = n_alone / n_nodes
     rounds = 0
@@ -169,6 +175,7 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
                   .agg(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0] or 0.0)
         if change + abs(probe_alone - alone_mass) < tol:
             break
+    edges.unpersist()
     alone_rank = alone_mass / n_alone if n_alone else 0.0
     alone = (all_nodes.join(degrees.select("node"), "node", "left_anti")
              .select("node", F.lit(alone_rank).alias("rank")))
