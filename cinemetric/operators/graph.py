@@ -9,8 +9,10 @@ Neither algorithm materialises all pairs of a record's members:
   O(log^2 n) rounds whatever the graph's diameter.
 * PageRank on the weighted keyword co-occurrence graph W = B^T B - diag (B the
   record x keyword incidence) is computed through B itself: a keyword's share
-  reaches its records and comes back, so each round costs two aggregations over
-  the incidence, linear in its size, even for a phrase on millions of films.
+  reaches its records and comes back, so each round costs a window and an
+  aggregation over the incidence, linear in its size, even for a phrase on
+  millions of films. The stationary ranks are found by conjugate gradients on
+  the symmetrised system instead of plain power iteration.
 
 Each round's state is written as a table under the session's shared
 checkpoint folder and read back, which cuts both the lineage (a lost executor
@@ -113,70 +115,95 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 # ---------------------------------------------------------------- pagerank
 
-def _advance(state: DataFrame, edges: DataFrame, alone_mass: float, damping: float,
-             n_nodes: int, n_alone: int) -> tuple[DataFrame, float]:
-    """One PageRank round: (node, deg, r) of linked nodes and the alone mass."""
-    base = (1.0 - damping) / n_nodes
-    spread = base + damping * alone_mass / n_nodes
-    x = state.select("node", "deg", (F.col("r") / F.col("deg")).alias("x"))
-    flows = (edges.join(x, "node")
-             .select("node", "deg",
-                     (F.sum("x").over(Window.partitionBy("group")) - F.col("x")).alias("f")))
-    nxt = (flows.groupBy("node", "deg").agg(F.sum("f").alias("f"))
-           .select("node", "deg", (F.lit(spread) + F.lit(damping) * F.col("f")).alias("r")))
-    return nxt, n_alone * spread
+def _apply(table: DataFrame, edges: DataFrame, col: str, damping: float) -> DataFrame:
+    """``table`` plus ``a = (I - d S) v`` for the vector v in ``col``, S = D^-1/2 W D^-1/2.
+
+    With ``y = v / sqrt(deg)``, ``(W y)_v = sum over v's groups g of (T_g - y_v)``
+    where ``T_g`` sums ``y`` over ``g``: a window per group and an aggregation
+    per node over the incidence.
+    """
+    y = table.select("node", (F.col(col) / F.sqrt("deg")).alias("y"))
+    flows = (edges.join(y, "node")
+             .select("node", (F.sum("y").over(Window.partitionBy("group")) - F.col("y"))
+                     .alias("f")))
+    wy = flows.groupBy("node").agg(F.sum("f").alias("wy"))
+    return (table.join(wy, "node")
+            .withColumn("a", F.col(col) - F.lit(damping) * F.col("wy") / F.sqrt("deg"))
+            .drop("wy"))
+
+
+def _dot(df: DataFrame, *pairs: tuple[str, str]) -> list[float]:
+    row = df.agg(*[F.sum(F.col(a) * F.col(b)) for a, b in pairs]).first()
+    return [float(v or 0.0) for v in row]
 
 
 def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                       max_rounds: int = 1000, rounds_per_table: int = 8) -> DataFrame:
+                       max_rounds: int = 300) -> DataFrame:
     """(node, rank): PageRank of the co-occurrence graph of ``incidence``.
 
     ``incidence`` holds ``(group, node)`` memberships (repeats are ignored).
     Two nodes are linked with weight = number of groups holding both. A node
     passes its rank to neighbours in proportion to edge weight, a node without
-    neighbours spreads it evenly over all nodes, teleport is uniform. Iterates
-    until the L1 change of one round is below ``tol``; ranks sum to 1.
-
-    With ``x = r / deg`` (``deg`` = weighted degree), node ``v`` receives
-    ``sum over its groups g of (S_g - x_v)`` where ``S_g`` is the sum of ``x``
-    over ``g``: a window sum per group and an aggregation per node over the
-    incidence, never the pairs. Nodes without neighbours all hold the same
-    rank, so their share is a scalar recurrence kept on the driver. The state
-    is read once per round, so ``rounds_per_table`` rounds are planned together
-    before the state is written to a table; one more round, measured but not
-    kept, gives the one-round change.
+    neighbours spreads it evenly over all nodes, teleport is uniform. Ranks sum
+    to 1; ``tol`` bounds the L1 error of the returned ranks.
+
+    Nodes without neighbours all hold the same rank, a scalar fixed point. For
+    the linked nodes the stationary ranks solve ``(I - d W D^-1) r = c`` with
+    ``W`` the co-occurrence weights, ``D`` the weighted degrees and ``c`` the
+    teleport plus the spread of the unlinked mass. Since ``W`` is symmetric,
+    ``r = D^1/2 z`` turns this into ``(I - d S) z = D^-1/2 c`` with ``S``
+    symmetric and the spectrum of ``I - d S`` inside ``[1 - d, 1 + d]``, which
+    conjugate gradients solve in about a quarter of the rounds power
+    iteration needs. Every product with ``S`` goes through the incidence
+    (:func:`_apply`), never through node pairs. Each round writes its state
+    to a table, which bounds lineage and plan size.
     """
     spark = incidence.sparkSession
     inc = incidence.select("group", "node").distinct()
     sizes = inc.groupBy("group").agg(F.count(F.lit(1)).alias("k"))
     static = _Rounds(spark, "pagerank-graph", keep=None)
-    tables = _Rounds(spark, "pagerank-rank")
+    rounds = _Rounds(spark, "pagerank-rank")
     linked = static.put(inc.join(sizes, "group").filter(F.col("k") > 1))
     degrees = static.put(linked.groupBy("node").agg(F.sum(F.col("k") - 1).alias("deg")))
     all_nodes = incidence.select("node").distinct()
     n_nodes = all_nodes.count()
     if n_nodes == 0:
         return spark.createDataFrame([], "node string, rank double")
-    n_alone = n_nodes - degrees.count()
-    # Kept hash-partitioned by group: the per-group window of every round then
-    # needs no shuffle, and the rank side of the join is broadcast by AQE
-    # whenever it is small enough, leaving one shuffle (by node) per round.
-    edges = linked.select("group", "node").repartition("group").persist()
-    state = tables.put(degrees.select("node", "deg", F.lit(1.0 / n_nodes).alias("r")))
-    alone_mass = n_alone / n_nodes
-    rounds = 0
-    while rounds < max_rounds:
-        for _ in range(rounds_per_table):
-            state, alone_mass = _advance(state, edges, alone_mass, damping, n_nodes, n_alone)
-            rounds += 1
-        state = tables.put(state)
-        probe, probe_alone = _advance(state, edges, alone_mass, damping, n_nodes, n_alone)
-        change = (probe.join(state.select("node", F.col("r").alias("r0")), "node")
-                  .agg(F.sum(F.abs(F.col("r") - F.col("r0")))).first()[0] or 0.0)
-        if change + abs(probe_alone - alone_mass) < tol:
-            break
-    edges.unpersist()
+    n_linked, max_deg = degrees.agg(F.count(F.lit(1)), F.max("deg")).first()
+    n_alone = n_nodes - n_linked
+    # Unlinked mass D solves D = n_alone * ((1 - d) / N + d * D / N).
+    alone_mass = n_alone * (1.0 - damping) / (n_nodes - damping * n_alone)
+    c = (1.0 - damping) / n_nodes + damping * alone_mass / n_nodes
+    # An L1 error in r of at most sqrt(n_linked * max_deg) * |res|_2 / (1 - d).
+    res_goal = tol * (1.0 - damping) / max(1.0, (n_linked * (max_deg or 1)) ** 0.5)
+    ranked = spark.createDataFrame([], "node string, rank double")
+    if n_linked:
+        edges = linked.select("group", "node").repartition("group").persist()
+        start = degrees.select("node", "deg", (F.lit(c) / F.sqrt("deg")).alias("b"))
+        state = rounds.put(_apply(start, edges, "b", damping).select(
+            "node", "deg", F.col("b").alias("z"), (F.col("b") - F.col("a")).alias("res"),
+            (F.col("b") - F.col("a")).alias("p")))
+        (rr,) = _dot(state, ("res", "res"))
+        # Double precision cannot push the residual much below 1e-14 of its start.
+        res_goal = max(res_goal, 1e-14 * rr ** 0.5)
+        for _ in range(max_rounds):
+            if rr ** 0.5 <= res_goal:
+                break
+            with_ap = rounds.put(_apply(state, edges, "p", damping))
+            (p_ap,) = _dot(with_ap, ("p", "a"))
+            alpha = rr / p_ap
+            moved = with_ap.select("node", "deg", "p",
+                                   (F.col("z") + F.lit(alpha) * F.col("p")).alias("z"),
+                                   (F.col("res") - F.lit(alpha) * F.col("a")).alias("res"))
+            (rr_next,) = _dot(moved, ("res", "res"))
+            beta = rr_next / rr
+            state = moved.select("node", "deg", "z", "res",
+                                 (F.col("res") + F.lit(beta) * F.col("p")).alias("p"))
+            rr = rr_next
+        ranked = state.select("node", (F.col("z") * F.sqrt("deg")).alias("rank"))
+        ranked = rounds.put(ranked)
+        edges.unpersist()
     alone_rank = alone_mass / n_alone if n_alone else 0.0
     alone = (all_nodes.join(degrees.select("node"), "node", "left_anti")
              .select("node", F.lit(alone_rank).alias("rank")))
-    return state.select("node", F.col("r").alias("rank")).unionByName(alone)
+    return ranked.unionByName(alone)
