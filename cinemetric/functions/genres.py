@@ -44,13 +44,14 @@ def primary_with_map(ids: Column, lookup: Column) -> Column:
 
 
 def with_resolved_genres(df: DataFrame, ids_col: str, out_col: str,
-                         genre_names: DataFrame, row_key: list[str]) -> DataFrame:
+                         genre_names: DataFrame, row_key: list[str],
+                         max_inline: int = MAX_INLINE_GENRES) -> DataFrame:
     """Add ``out_col`` = resolved names of ``ids_col``.
 
     ``row_key`` must identify a row of ``df``; it is only used by the join path
-    that handles an oversized dimension.
+    that handles a dimension larger than ``max_inline``.
     """
-    lookup = genre_map(genre_names)
+    lookup = genre_map(genre_names, max_inline)
     if lookup is not None:
         return df.withColumn(out_col, resolve_with_map(F.col(ids_col), lookup))
     exploded = (df.select(*row_key, F.posexplode(ids_col).alias("_pos", "_gid"))
@@ -65,9 +66,9 @@ def with_resolved_genres(df: DataFrame, ids_col: str, out_col: str,
 
 
 def with_primary_genre(df: DataFrame, ids_col: str, out_col: str,
-                       genre_names: DataFrame) -> DataFrame:
+                       genre_names: DataFrame, max_inline: int = MAX_INLINE_GENRES) -> DataFrame:
     """Add ``out_col`` = name of the first genre id, or 'Unknown'."""
-    lookup = genre_map(genre_names)
+    lookup = genre_map(genre_names, max_inline)
     if lookup is not None:
         return df.withColumn(out_col, primary_with_map(F.col(ids_col), lookup))
     dim = genre_names.select(F.col("genre_id").cast("int").alias("_first"),

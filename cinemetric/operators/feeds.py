@@ -81,25 +81,29 @@ def review_feed(drawn: DataFrame, reviews: DataFrame, seed: int = DEFAULT_SEED)
     A drawn film qualifies when one of its reviews is rated; the published
     review is the one (rated or not) with the smallest md5 of
     ``'<seed>:<review_id>:<draw_id>'``, the film nested as ``movie: [<film>]``.
-    The pick is a ``min_by`` aggregated right after the join, so candidate
-    pairs never cross the network.
+    The pick runs on review ids alone (a ``min_by`` aggregated right after the
+    join, so candidate pairs never cross the network); only the picked reviews
+    are then fetched whole, so review texts never travel through the join.
     """
-    unique = reviews.dropDuplicates(["review_id"])
-    rated_films = (unique.filter(F.col("author_details.rating").isNotNull())
-                   .select("movie_id").distinct())
+    ids = reviews.select("review_id", "movie_id",
+                         F.col("author_details.rating").alias("rating")).distinct()
+    rated_films = ids.filter(F.col("rating").isNotNull()).select("movie_id").distinct()
     qualifying = drawn.join(rated_films, "movie_id", "left_semi")
-    review_cols = list(unique.columns)
     key = F.struct(F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("review_id"),
                                      F.col("draw_id").cast("string"))),
                    F.col("review_id"))
-    candidates = qualifying.select("draw_id", "movie_id").join(unique, "movie_id")
-    chosen = (candidates.groupBy("draw_id")
-              .agg(F.min_by(F.struct(*review_cols), key).alias("rv")))
+    chosen = (qualifying.select("draw_id", "movie_id")
+              .join(ids.select("review_id", "movie_id"), "movie_id")
+              .groupBy("draw_id").agg(F.min_by("review_id", key).alias("review_id")))
+    picked = (reviews.join(chosen.select("review_id").distinct(), "review_id", "left_semi")
+              .dropDuplicates(["review_id"]))
+    review_cols = list(reviews.columns)
     movie = F.struct(*[F.col("movie_id").alias("id") if f == "id" else F.col(f)
                        for f in MOVIE_MESSAGE_FIELDS])
     body = F.struct(*[F.col(f"rv.{c}").alias(c) for c in review_cols],
                     F.array(movie).alias("movie"))
-    return (chosen.join(qualifying, "draw_id")
-            .select("draw_id", "movie_id", F.col("rv.review_id").alias("review_id"),
+    return (chosen.join(picked.select("review_id", F.struct(*review_cols).alias("rv")),
+                        "review_id")
+            .join(qualifying, "draw_id")
+            .select("draw_id", "movie_id", "review_id",
                     F.to_json(body, JSON_OPTIONS).alias("value")))
-

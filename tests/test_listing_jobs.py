@@ -216,3 +216,17 @@ def test_review_length_by_genre(spark, data_dir):
         target = -(-len(ws) // 2)
         ranks = [i + 1 for i, x in enumerate(ws) if x == r.median_words]
         assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(ws))
+
+
+def test_genre_join_path_matches_the_inlined_map(spark, data_dir):
+    from cinemetric.functions.genres import with_primary_genre, with_resolved_genres
+    listing = spark.read.parquet(os.path.join(data_dir, "discover_movies.parquet"))
+    dims = spark.read.parquet(os.path.join(data_dir, "genre_names.parquet"))
+    key = ["page", "position"]
+
+    def resolve(limit):
+        out = with_resolved_genres(listing, "genre_ids", "genres", dims, key, max_inline=limit)
+        out = with_primary_genre(out, "genre_ids", "primary", dims, max_inline=limit)
+        return {(r.page, r.position): (list(r.genres), r.primary) for r in out.collect()}
+
+    assert resolve(0) == resolve(10_000)
