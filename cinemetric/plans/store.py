@@ -11,9 +11,9 @@ the update (``left_anti`` join), appends the update and writes the next
 version into a fresh attempt folder; Spark writes ``_SUCCESS`` only after all
 tasks commit, so a failed attempt is invisible and a retry uses a new folder.
 Writing a version that is already committed is skipped, which makes replaying
-the same batch id a no-op. Readers always see
-one complete version. The same class sits behind a connector with a native
-upsert (a document store, a table format with MERGE) when one is configured.
+the same batch id a no-op. Readers always see one complete version. Each upsert
+rewrites the whole table, which suits result tables; very large keyed tables
+belong in a table format with MERGE.
 
 Result folders keep the line format of the batch jobs: ``name<TAB>value`` text
 lines, with by-year rows ``genre,year<TAB>count`` in a ``by_year`` sub-folder.
