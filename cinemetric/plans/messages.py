@@ -118,15 +118,17 @@ def publish_result_folders(spark: SparkSession, base_dir: str,
     """Replay all result folders into one stored table per kind, by key."""
     store_root = store_root or scratch_dir(spark, "published_results")
     final = latest_results(table(spark, base_dir, "result_files")).persist()
+    def keys(kind: str) -> list[str]:
+        return ["name", "year"] if kind.endswith("_by_year") else ["name"]
+
     try:
-        kinds = [r.kind for r in final.select("kind").distinct().collect()]
-        for kind in sorted(kinds):
-            keys = ["name", "year"] if kind.endswith("_by_year") else ["name"]
-            KeyedTable(spark, f"{store_root}/{kind}", keys).upsert(
+        kinds = sorted(r.kind for r in final.select("kind").distinct().collect())
+        for kind in kinds:
+            KeyedTable(spark, f"{store_root}/{kind}", keys(kind)).upsert(
                 final.filter(F.col("kind") == kind))
     finally:
         final.unpersist()
-    stored = [KeyedTable(spark, f"{store_root}/{k}", ["name"]).read() for k in sorted(kinds)]
+    stored = [KeyedTable(spark, f"{store_root}/{k}", keys(k)).read() for k in kinds]
     out = None
     for df in stored:
         out = df if out is None else out.unionByName(df)

@@ -3,17 +3,15 @@
 Parquet has no MERGE, and a Spark job must never overwrite the path it reads.
 A :class:`KeyedTable` therefore keeps immutable *versions* under its root::
 
-    <root>/v=00000000000000000003-<attempt>/part-*.parquet
-    <root>/v=00000000000000000003-<attempt>/_SUCCESS
-
-An upsert reads the newest committed version, drops the rows whose key is in
-the update (``left_anti`` join), appends the update and writes the next
-version into a fresh attempt folder; Spark writes ``_SUCCESS`` only after all
-tasks commit, so a failed attempt is invisible and a retry uses a new folder.
-Writing a version that is already committed is skipped, which makes replaying
-the same batch id a no-op. Readers always see one complete version. Each upsert
-rewrites the whole table, which suits result tables; very large keyed tables
-belong in a table format with MERGE.
+    <root>/v=00000000000000000003-delta-<attempt>/part-*.parquet
+    <root>/v=00000000000000000003-delta-<attempt>/_SUCCESS
+
+Each version goes to a fresh attempt folder; Spark writes ``_SUCCESS`` only
+after all tasks commit, so a failed attempt is invisible and a retry uses a new
+folder. Writing a version that is already committed is skipped, which makes
+replaying the same batch id a no-op. Most upserts append a delta of the changed
+rows; a periodic base rewrite (``left_anti`` join of the stored rows against
+the update, plus the update) bounds what readers merge.
 
 Result folders keep the line format of the batch jobs: ``name<TAB>value`` text
 lines, with by-year rows ``genre,year<TAB>count`` in a ``by_year`` sub-folder.
@@ -29,7 +27,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v=(\d{20})-[0-9a-f]+$")
+_VERSION = re.compile(r"^v=(\d{20})-(base|delta)-[0-9a-f]+$")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -51,37 +49,65 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class KeyedTable:
-    """A stored table whose rows are replaced by ``keys``."""
+    """A stored table whose rows are replaced by ``keys``.
+
+    Versions are either a *base* (the whole table) or a *delta* (only the rows
+    of one upsert). An upsert writes a delta, so a streaming batch costs the
+    size of the batch, not of the table; every ``compact_every`` versions the
+    upsert writes a new base instead, which bounds the deltas a reader merges.
+    A reader takes the newest base and the deltas after it and keeps, per key,
+    the row of the newest version. Rows of one upsert must have distinct keys.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = max(1, compact_every)
 
     # -- versions
-    def _committed(self) -> dict[int, str]:
-        out: dict[int, str] = {}
+    def _committed(self) -> dict[int, tuple[str, str]]:
+        """version -> (path, "base" | "delta") of committed versions."""
+        out: dict[int, tuple[str, str]] = {}
         for name in sorted(_list_dirs(self.spark, self.root)):
             m = _VERSION.match(name)
             if m and _exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.setdefault(int(m.group(1)), f"{self.root}/{name}")
+                out.setdefault(int(m.group(1)), (f"{self.root}/{name}", m.group(2)))
         return out
 
     def latest_version(self) -> int | None:
         versions = self._committed()
         return max(versions) if versions else None
 
-    def _new_attempt(self, version: int) -> str:
-        return f"{self.root}/v={version:020d}-{uuid.uuid4().hex[:12]}"
+    def _new_attempt(self, version: int, kind: str) -> str:
+        return f"{self.root}/v={version:020d}-{kind}-{uuid.uuid4().hex[:12]}"
+
+    def _live(self, committed: dict[int, tuple[str, str]]) -> list[tuple[int, str, str]]:
+        bases = [v for v, (_, kind) in committed.items() if kind == "base"]
+        first = max(bases) if bases else min(committed)
+        return [(v, path, kind) for v, (path, kind) in sorted(committed.items()) if v >= first]
 
     def read(self, schema: str | None = None) -> DataFrame | None:
-        """The newest committed version, or None when nothing is stored yet."""
-        versions = self._committed()
-        if not versions:
+        """The stored rows, or None (an empty frame of ``schema``) when empty."""
+        committed = self._committed()
+        if not committed:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(versions[max(versions)])
+        live = self._live(committed)
+        if len(live) == 1:
+            return self.spark.read.parquet(live[0][1])
+        parts = [self.spark.read.parquet(path).withColumn("_version", F.lit(v))
+                 for v, path, _ in live]
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
+        values = [c for c in rows.columns if c not in self.keys and c != "_version"]
+        newest = F.max_by(F.struct(*values), F.col("_version"))
+        return (rows.groupBy(*self.keys).agg(newest.alias("_row"))
+                .select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+                .select(*[c for c in parts[0].columns if c != "_version"]))
 
     # -- writes
     def upsert(self, updates: DataFrame, version: int | None = None) -> int:
@@ -90,15 +116,20 @@ class KeyedTable:
         ``version`` (for example a streaming batch id + 1) makes the write
         idempotent: if that version is already committed, nothing happens.
         """
-        current = self.latest_version()
+        committed = self._committed()
+        current = max(committed) if committed else None
         target = version if version is not None else (current or 0) + 1
         if current is not None and target <= current:
             return current
-        old = self.read()
-        merged = (updates if old is None else
-                  old.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
-                  .unionByName(updates.select(*old.columns)))
-        merged.write.mode("errorifexists").parquet(self._new_attempt(target))
+        if current is None:
+            updates.write.mode("errorifexists").parquet(self._new_attempt(target, "base"))
+        elif len(self._live(committed)) >= self.compact_every:
+            old = self.read()
+            merged = (old.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
+                      .unionByName(updates.select(*old.columns)))
+            merged.write.mode("errorifexists").parquet(self._new_attempt(target, "base"))
+        else:
+            updates.write.mode("errorifexists").parquet(self._new_attempt(target, "delta"))
         return target
 
     def replace_all(self, rows: DataFrame, version: int | None = None) -> int:
@@ -107,7 +138,7 @@ class KeyedTable:
         target = version if version is not None else (current or 0) + 1
         if current is not None and target <= current:
             return current
-        rows.write.mode("errorifexists").parquet(self._new_attempt(target))
+        rows.write.mode("errorifexists").parquet(self._new_attempt(target, "base"))
         return target
 
 

@@ -57,3 +57,21 @@ def test_result_lines_write_null_as_empty_field(spark):
     df = spark.createDataFrame([("x", None), ("y", 1.5)], "name string, v double")
     lines = [r.value for r in result_lines(df, F.col("name"), F.col("v")).collect()]
     assert lines == ["x\t", "y\t1.5"]
+
+
+def test_deltas_and_bases_give_the_same_table(spark, tmp_dir):
+    import random
+    rnd = random.Random(7)
+    truth = {}
+    stores = [KeyedTable(spark, os.path.join(tmp_dir, f"t{k}"), ["name"], compact_every=k)
+              for k in (1, 2, 5)]
+    for batch in range(7):
+        rows = {f"k{rnd.randrange(12)}": rnd.randrange(100) for _ in range(5)}
+        truth.update(rows)
+        df = spark.createDataFrame(sorted(rows.items()), "name string, count long")
+        for store in stores:
+            store.upsert(df, version=batch + 1)
+            store.upsert(df, version=batch + 1)
+    for store in stores:
+        assert {r.name: r["count"] for r in store.read().collect()} == truth
+        assert store.read().columns == ["name", "count"]
