@@ -171,7 +171,7 @@ def review_feed_publish(spark: SparkSession, base_dir: str, n: int = DEFAULT_DRA
     return _publish(spark, msgs, "REVIEW", target)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results as SQL
 # DuckDB statements over the landed tables (as views named after them) that
 # state what the review and listing jobs above return; the tests compare them.
 

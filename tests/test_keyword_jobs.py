@@ -80,7 +80,7 @@ def test_distinct_keywords_per_genre_within_two_percent(spark, data_dir, kw_recs
 
 def test_pagerank_matches_dense_power_iteration(spark, data_dir, kw_recs):
     if data_dir.endswith("sf0.01"):
-        pytest.skip("the dense reference is run on the small odd-rows copy")
+        pytest.skip("the dense power iteration runs on the small odd-rows copy")
     got = as_map(kw.keyword_cooccurrence_rank(spark, data_dir), ["name"], ["rank"])
     exp = brute.pagerank(kw_recs)
     assert abs(sum(got.values()) - 1.0) < 1e-9

@@ -1,4 +1,4 @@
-"""Listing, review and feed jobs: DuckDB reference SQL and brute-force checks."""
+"""Listing, review and feed jobs: DuckDB statements of the results and brute-force checks."""
 
 from __future__ import annotations
 
@@ -59,7 +59,7 @@ def keyed(rows, cols, keys):
 
 
 @pytest.mark.parametrize("name", sorted(SQL_CHECKED))
-def test_matches_reference_sql(spark, data_dir, name):
+def test_matches_the_sql_statement(spark, data_dir, name):
     fn, sql, keys = SQL_CHECKED[name]
     df = fn(spark, data_dir)
     cols = df.columns
