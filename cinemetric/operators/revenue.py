@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import (
-    Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler)
+    Imputer, ImputerModel, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +63,24 @@ def train_revenue_model(training: DataFrame) -> PipelineModel:
     return revenue_pipeline().fit(training)
 
 
-def as_definition(model: PipelineModel) -> Pipeline:
-    """A pipeline definition whose stages are the fitted ones: fitting it on
-    unlabelled rows returns the same model, so it can travel as a saved file."""
-    return Pipeline(stages=list(model.stages))
+def as_definition(model: PipelineModel, refit_imputer: bool = True) -> Pipeline:
+    """A pipeline definition built from a fitted model, fit on unlabelled rows.
+
+    The regressor and the genre encoding stay fitted, so the feature layout the
+    coefficients expect never changes. With ``refit_imputer`` the imputer is
+    left unfitted: fitting the definition on a feature table (or on each
+    micro-batch) re-estimates the fill-in medians from those rows. Without it,
+    fitting returns the original model unchanged.
+    """
+    stages = []
+    for stage in model.stages:
+        if refit_imputer and isinstance(stage, ImputerModel):
+            stages.append(Imputer(inputCols=stage.getInputCols(),
+                                  outputCols=stage.getOutputCols(),
+                                  strategy=stage.getStrategy()))
+        else:
+            stages.append(stage)
+    return Pipeline(stages=stages)
 
 
 def fit_saved_pipeline(path: str, features: DataFrame) -> PipelineModel:

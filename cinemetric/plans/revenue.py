@@ -119,11 +119,14 @@ def revenue_prediction_job(spark: SparkSession, base_dir: str,
 def revenue_refit_each_batch(spark: SparkSession, base_dir: str,
                              definition: Pipeline | None = None) -> DataFrame:
     """Streaming scorer that refits ``definition`` on every micro-batch."""
-    definition = definition or rev.as_definition(house_model(spark, base_dir))
+    fallback = None
+    if definition is None:
+        fallback = house_model(spark, base_dir)
+        definition = rev.as_definition(fallback)
     root = scratch_dir(spark, "revenue_refit")
     q = jobs.start_refit_each_batch(
         spark, jobs._source(base_dir, "movie_messages"), jobs._lookup(spark, base_dir),
-        definition, f"{root}/scored", f"{root}/checkpoint")
+        definition, f"{root}/scored", f"{root}/checkpoint", fallback=fallback)
     runner.run_to_completion(q)
     return BatchLog(spark, f"{root}/scored").read(
         "original_title string, primary_genre string, popularity double, vote_count bigint, "

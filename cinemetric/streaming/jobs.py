@@ -239,14 +239,19 @@ def start_revenue_prediction(spark: SparkSession, source: str, lookup, model: Pi
 
 def start_refit_each_batch(spark: SparkSession, source: str, lookup, definition,
                            out_root: str, checkpoint: str,
-                           trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet"):
+                           trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
+                           fallback: PipelineModel | None = None):
     """Refit ``definition`` (a ``Pipeline``) on every non-empty micro-batch
-    before scoring it; each batch's rows are appended to a :class:`BatchLog`."""
+    before scoring it; each batch's rows are appended to a :class:`BatchLog`.
+
+    A batch the definition cannot be fitted on (for example one in which a
+    feature is missing on every row, so no median exists) is scored with
+    ``fallback`` when given, instead of stopping the stream.
+    """
     records = read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt)
     events = parse_movie_messages(records, lookup).select(
         "original_title", "primary_genre", "popularity", "vote_count", "vote_average",
         "release_year")
-
     log = BatchLog(spark, out_root)
 
     def score(batch: DataFrame, batch_id: int) -> None:
@@ -254,7 +259,12 @@ def start_refit_each_batch(spark: SparkSession, source: str, lookup, definition,
             return
         batch = batch.persist()
         try:
-            model = definition.fit(batch)
+            try:
+                model = definition.fit(batch)
+            except Exception:
+                if fallback is None:
+                    raise
+                model = fallback
             log.append(score_revenue(filter_garbled_titles(batch), model), batch_id)
         finally:
             batch.unpersist()

@@ -37,7 +37,8 @@ def test_pipeline_recovers_a_linear_label(spark):
 def test_saved_definition_refits_to_the_same_model(spark, tmp_dir):
     rows = standin_rows(spark)
     model = rev.train_revenue_model(rows)
-    path = plans.save_definition(model, os.path.join(tmp_dir, "definition"))
+    path = os.path.join(tmp_dir, "definition")
+    rev.as_definition(model, refit_imputer=False).write().save(path)
     unlabelled = rows.drop("revenue")
     refit = rev.fit_saved_pipeline(path, unlabelled)
     a = {r.original_title: r.revenue for r in rev.score_revenue(unlabelled, model).collect()}
@@ -45,6 +46,22 @@ def test_saved_definition_refits_to_the_same_model(spark, tmp_dir):
     assert_same(b, a)
 
 
+def test_saved_definition_refits_only_the_imputer(spark, tmp_dir):
+    rows = standin_rows(spark)
+    model = rev.train_revenue_model(rows)
+    path = plans.save_definition(model, os.path.join(tmp_dir, "definition"))
+    # Made-up feature rows with a missing year: the refit median fills it in.
+    unlabelled = rows.drop("revenue").limit(40).union(
+        spark.createDataFrame([(999, "Gap", "Drama", 3.0, 10, 5.0, None)],
+                              rows.drop("revenue").schema))
+    refit = rev.fit_saved_pipeline(path, unlabelled)
+    full = {r.original_title: r.revenue for r in rev.score_revenue(unlabelled, model).collect()}
+    again = {r.original_title: r.revenue for r in rev.score_revenue(unlabelled, refit).collect()}
+    complete = [t for t in full if t != "Gap"]
+    assert_same({t: again[t] for t in complete}, {t: full[t] for t in complete})
+    assert again["Gap"] is not None
+
+
 def test_scoring_keeps_one_row_per_input_even_with_shared_titles(spark):
     rows = standin_rows(spark, 60).withColumn("original_title", F.lit("Same"))
     model = rev.train_revenue_model(standin_rows(spark))
