@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 #: Settings every job relies on. Time zone matters for hour windows and month
 #: buckets; AQE coalesces the many small shuffle partitions of the aggregates
 #: and splits skewed join partitions (one film holds a tenth of all reviews).
+#: Cached intermediate results (reused by two writers in the batch jobs) may be
+#: coalesced too, so small results are not written as hundreds of tiny files.
 #: Python call-site capture for error messages costs milliseconds per column
 #: expression built, which adds up for the large parsing expressions.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
