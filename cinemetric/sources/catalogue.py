@@ -86,6 +86,7 @@ def read_movie_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_keyword_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read keyword CSV files directly: ``movie_id`` and ``keywords`` as text."""
     return spark.read.schema(KEYWORD_CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
 
 

@@ -192,3 +192,14 @@ def test_line_validation_writes_its_quarantine(spark, data_dir, movies, tmp_dir)
     exp = {(n, m.line) for n, (f, g, r) in brute.line_validation(movies).items()
            for m in movies if m.line_no == n and not g and not r}
     assert got == exp
+
+
+def test_csv_files_read_like_landed_lines(spark, data_dir, tmp_dir):
+    from cinemetric.sources.catalogue import MOVIE_COLUMNS, read_movie_csv, split_movie_lines
+    lines = spark.read.parquet(f"{data_dir}/movie_lines.parquet")
+    nonblank = lines.filter(F.trim("line") != "")
+    nonblank.select("line").write.text(f"{tmp_dir}/movies")
+    from_files = read_movie_csv(spark, f"{tmp_dir}/movies").select(*MOVIE_COLUMNS)
+    from_lines = split_movie_lines(nonblank).select(*MOVIE_COLUMNS)
+    assert sorted(map(tuple, from_files.collect()), key=repr) == \
+        sorted(map(tuple, from_lines.collect()), key=repr)
