@@ -109,3 +109,12 @@ def test_listing_scoring_keeps_every_row(spark, sf_dir):
     listing = spark.read.parquet(os.path.join(sf_dir, "discover_movies.parquet"))
     assert scored.count() == listing.count()
     assert scored.filter(F.col("revenue").isNull()).count() == 0
+
+
+def test_held_out_accuracy_on_a_recoverable_label(spark):
+    rows = standin_rows(spark, 500)
+    train, test = plans._split(rows)
+    model = rev.train_revenue_model(train)
+    metrics = rev.evaluate(model.transform(test))
+    assert test.count() > 50
+    assert metrics["r2"] > 0.999999
