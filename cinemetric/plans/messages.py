@@ -134,3 +134,38 @@ def publish_result_folders(spark: SparkSession, base_dir: str,
         out = df if out is None else out.unionByName(df)
     return out if out is not None else spark.createDataFrame(
         [], "kind string, name string, year int, value double, run string")
+
+
+# ---------------------------------------------------------------- expected results as SQL
+# DuckDB statements over the landed tables (as views named after them) that
+# state what two of the jobs above return; the tests compare them.
+
+LATE_RECORD_PROFILE_SQL = """
+WITH recs AS (
+  SELECT DISTINCT topic, kafka_partition, msg_offset, ts FROM (
+    SELECT topic, kafka_partition, msg_offset, ts FROM movie_messages
+    UNION ALL
+    SELECT topic, kafka_partition, msg_offset, ts FROM tag_messages)),
+lateness AS (
+  SELECT topic,
+         greatest((epoch_us(max(ts) OVER (
+                     PARTITION BY topic, kafka_partition ORDER BY msg_offset
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+                   - epoch_us(ts)) / 1e6, 0.0) AS late_s
+  FROM recs)
+SELECT topic, count(*) AS records,
+       count(*) FILTER (WHERE late_s > 60) AS late,
+       coalesce(max(late_s), 0.0) AS max_late_seconds
+FROM lateness GROUP BY topic
+"""
+
+RESULT_FOLDER_SCAN_SQL = """
+SELECT line_no,
+       regexp_extract(path, '(^|/)results/([^/]+)/([^/]+)/(part-r-[^/]*)$', 2) AS run,
+       regexp_extract(path, '(^|/)results/([^/]+)/([^/]+)/(part-r-[^/]*)$', 3) AS kind,
+       split_part(line, chr(9), 1) AS name,
+       TRY_CAST(substr(line, strpos(line, chr(9)) + 1) AS DOUBLE) AS value
+FROM result_files
+WHERE regexp_matches(path, '(^|/)results/([^/]+)/([^/]+)/(part-r-[^/]*)$')
+  AND strpos(line, chr(9)) > 0
+"""
