@@ -169,3 +169,36 @@ FROM result_files
 WHERE regexp_matches(path, '(^|/)results/([^/]+)/([^/]+)/(part-r-[^/]*)$')
   AND strpos(line, chr(9)) > 0
 """
+
+_TAG_ELEMENTS_CTE = """
+  arrays AS (
+    SELECT topic, kafka_partition, msg_offset, value FROM tag_messages
+    WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'ARRAY' ELSE false END),
+  elements AS (
+    SELECT topic, kafka_partition, msg_offset, value,
+           unnest(json_extract(value, '$[*]')) AS e FROM arrays),
+  checked AS (
+    SELECT *, (json_type(e) = 'OBJECT'
+               AND json_type(e, '$.name') = 'VARCHAR'
+               AND TRY_CAST(json_extract_string(e, '$.id') AS INTEGER) IS NOT NULL
+               AND (json_type(e, '$.id') IN ('BIGINT', 'UBIGINT')
+                    OR (json_type(e, '$.id') = 'VARCHAR'
+                        AND regexp_matches(json_extract_string(e, '$.id'), '^[0-9]+$'))))
+              AS usable
+    FROM elements)
+"""
+
+TAG_MESSAGE_EXPLODE_SQL = f"""
+WITH {_TAG_ELEMENTS_CTE}
+SELECT topic, kafka_partition, msg_offset,
+       CAST(json_extract_string(e, '$.id') AS INTEGER) AS id,
+       json_extract_string(e, '$.name') AS name
+FROM checked WHERE usable
+"""
+
+MOVIE_MESSAGE_QUARANTINE_SQL = """
+SELECT kafka_partition, msg_offset, ts, value FROM movie_messages
+WHERE NOT coalesce(CASE WHEN json_valid(value)
+                        THEN json_type(value) = 'OBJECT'
+                             AND json_type(value, '$.id') IN ('BIGINT', 'UBIGINT') END, false)
+"""
