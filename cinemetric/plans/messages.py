@@ -170,32 +170,43 @@ WHERE regexp_matches(path, '(^|/)results/([^/]+)/([^/]+)/(part-r-[^/]*)$')
   AND strpos(line, chr(9)) > 0
 """
 
-_TAG_ELEMENTS_CTE = """
-  arrays AS (
-    SELECT topic, kafka_partition, msg_offset, value FROM tag_messages
-    WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'ARRAY' ELSE false END),
-  elements AS (
-    SELECT topic, kafka_partition, msg_offset, value,
-           unnest(json_extract(value, '$[*]')) AS e FROM arrays),
-  checked AS (
-    SELECT *, (json_type(e) = 'OBJECT'
+# A tag element is usable when it is an object with a string name and an
+# integer id (a JSON integer, or a string of digits), within the int range.
+_USABLE_ELEMENT = """(json_type(e) = 'OBJECT'
                AND json_type(e, '$.name') = 'VARCHAR'
                AND TRY_CAST(json_extract_string(e, '$.id') AS INTEGER) IS NOT NULL
                AND (json_type(e, '$.id') IN ('BIGINT', 'UBIGINT')
                     OR (json_type(e, '$.id') = 'VARCHAR'
-                        AND regexp_matches(json_extract_string(e, '$.id'), '^[0-9]+$'))))
-              AS usable
-    FROM elements)
+                        AND regexp_matches(json_extract_string(e, '$.id'), '^[0-9]+$'))))"""
+
+TAG_ELEMENTS_CTE = f"""
+  records AS (
+    SELECT row_number() OVER () AS rid, * FROM tag_messages),
+  arrays AS (
+    SELECT * FROM records
+    WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'ARRAY' ELSE false END),
+  elements AS (
+    SELECT *, unnest(json_extract(value, '$[*]')) AS e FROM arrays),
+  checked AS (
+    SELECT *, {_USABLE_ELEMENT} AS usable FROM elements)
 """
 
 TAG_MESSAGE_EXPLODE_SQL = f"""
-WITH {_TAG_ELEMENTS_CTE}
+WITH {TAG_ELEMENTS_CTE}
 SELECT topic, kafka_partition, msg_offset,
        CAST(json_extract_string(e, '$.id') AS INTEGER) AS id,
        json_extract_string(e, '$.name') AS name
 FROM checked WHERE usable
 """
 
+TAG_MESSAGE_QUARANTINE_SQL = f"""
+WITH {TAG_ELEMENTS_CTE}
+SELECT topic, kafka_partition, msg_offset, value FROM records
+WHERE rid NOT IN (SELECT rid FROM arrays)
+   OR rid IN (SELECT rid FROM checked WHERE NOT usable)
+"""
+
+
 MOVIE_MESSAGE_QUARANTINE_SQL = """
 SELECT kafka_partition, msg_offset, ts, value FROM movie_messages
 WHERE NOT coalesce(CASE WHEN json_valid(value)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.genres import genre_map
 from cinemetric.operators.revenue import filter_garbled_titles, score_revenue
+from cinemetric.plans.messages import TAG_ELEMENTS_CTE
 from cinemetric.plans.store import BatchLog, KeyedTable
 from cinemetric.session import scratch_dir, table
 from cinemetric.sources.messages import (
@@ -270,3 +271,45 @@ def start_refit_each_batch(spark: SparkSession, source: str, lookup, definition,
             batch.unpersist()
 
     return runner.start(events, checkpoint, foreach_batch=score, trigger=trigger)
+
+
+# ---------------------------------------------------------------- expected results as SQL
+# DuckDB statements over the landed tables (as views named after them) that
+# state the final tables of the streaming jobs above; the tests compare them.
+
+def _running_counts_sql(topic: str) -> str:
+    return f"""
+WITH {TAG_ELEMENTS_CTE}
+SELECT CAST(json_extract_string(e, '$.id') AS INTEGER) AS _id,
+       json_extract_string(e, '$.name') AS name, count(*) AS count
+FROM checked WHERE usable AND topic = '{topic}' GROUP BY 1, 2
+"""
+
+
+TRENDING_GENRES_SQL = _running_counts_sql("GENRES")
+TRENDING_KEYWORDS_SQL = _running_counts_sql("KEYWORDS")
+
+TRENDING_GENRES_HOURLY_SQL = f"""
+WITH {TAG_ELEMENTS_CTE}
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS window_start,
+       CAST(json_extract_string(e, '$.id') AS INTEGER) AS id,
+       json_extract_string(e, '$.name') AS name, count(*) AS count
+FROM checked WHERE usable AND topic = 'GENRES' GROUP BY 1, 2, 3
+"""
+
+MOVIE_MESSAGE_DEDUP_SQL = """
+SELECT DISTINCT kafka_partition, msg_offset, ts, value FROM movie_messages
+"""
+
+MOVIE_ACTIVITY_HOURLY_SQL = """
+WITH recs AS (SELECT DISTINCT kafka_partition, msg_offset, ts, value FROM movie_messages),
+  ids AS (
+    SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS window_start,
+           CASE WHEN json_valid(value) THEN
+             CASE WHEN json_type(value) = 'OBJECT'
+                       AND json_type(value, '$.id') IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(json_extract(value, '$.id') AS BIGINT) END END AS movie_id
+    FROM recs)
+SELECT window_start, count(*) AS records, count(DISTINCT movie_id) AS movies
+FROM ids GROUP BY window_start
+"""
