@@ -114,3 +114,22 @@ def catalogue_listing_reconcile(catalogue_ids: DataFrame, listing: DataFrame) ->
             .filter(F.col("c") != F.col("l"))
             .select("id", F.when(F.col("c") == 1, "catalogue_only")
                     .otherwise("listing_only").alias("side")))
+
+
+def listing_rank_drift(listing: DataFrame, page_size: int = 20) -> DataFrame:
+    """(movie_id, fetches, first_rank, last_rank, best_rank, worst_rank) for films
+    listed at more than one rank.
+
+    The rank of a listing row is ``(page - 1) * page_size + position + 1``; the
+    first and last ranks follow ``fetched_at`` (then page and position).
+    """
+    rank = ((F.col("page") - 1) * page_size + F.col("position") + 1).cast("int")
+    order = F.struct("fetched_at", "page", "position")
+    rows = listing.select("movie_id", rank.alias("rank"), order.alias("_o"))
+    return (rows.groupBy("movie_id")
+            .agg(F.count(F.lit(1)).alias("fetches"),
+                 F.min_by("rank", "_o").alias("first_rank"),
+                 F.max_by("rank", "_o").alias("last_rank"),
+                 F.min("rank").alias("best_rank"),
+                 F.max("rank").alias("worst_rank"))
+            .filter(F.col("best_rank") != F.col("worst_rank")))

@@ -41,6 +41,11 @@ def listing_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return lops.listing_duplicates(_listing(spark, base_dir))
 
 
+def listing_rank_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films whose listing rank differs between fetches."""
+    return lops.listing_rank_drift(_listing(spark, base_dir))
+
+
 def catalogue_listing_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     ids = (catalogue_records(spark, base_dir, NO_LISTS).filter(F.col("movie_id").isNotNull())
            .select(F.col("movie_id").alias("id")))
@@ -261,6 +266,17 @@ SELECT movie_id, count(*) AS rows, list_sort(list_distinct(list(page))) AS pages
 FROM discover_movies GROUP BY movie_id HAVING count(*) >= 2
 """
 
+LISTING_RANK_DRIFT_SQL = """
+WITH ranked AS (
+  SELECT movie_id, CAST((page - 1) * 20 + position + 1 AS INTEGER) AS rank,
+         fetched_at, page, position FROM discover_movies)
+SELECT movie_id, count(*) AS fetches,
+       arg_min(rank, (fetched_at, page, position)) AS first_rank,
+       arg_max(rank, (fetched_at, page, position)) AS last_rank,
+       min(rank) AS best_rank, max(rank) AS worst_rank
+FROM ranked GROUP BY movie_id HAVING min(rank) <> max(rank)
+"""
+
 PRIMARY_GENRE_DISTRIBUTION_SQL = f"""
 SELECT {_PRIMARY_GENRE_SQL} AS primary_genre, count(*) AS rows
 FROM discover_movies GROUP BY 1

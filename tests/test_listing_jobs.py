@@ -27,6 +27,7 @@ SQL_CHECKED = {
                                        lst.REVIEW_RATING_BY_PRIMARY_GENRE_SQL,
                                        ["primary_genre"]),
     "listing_duplicates": (lst.listing_duplicates, lst.LISTING_DUPLICATES_SQL, ["movie_id"]),
+    "listing_rank_drift": (lst.listing_rank_drift, lst.LISTING_RANK_DRIFT_SQL, ["movie_id"]),
     "primary_genre_distribution": (lst.primary_genre_distribution,
                                    lst.PRIMARY_GENRE_DISTRIBUTION_SQL, ["primary_genre"]),
 }
@@ -230,3 +231,20 @@ def test_genre_join_path_matches_the_inlined_map(spark, data_dir):
         return {(r.page, r.position): (list(r.genres), r.primary) for r in out.collect()}
 
     assert resolve(0) == resolve(10_000)
+
+
+def test_listing_rank_drift_by_hand(spark, data_dir):
+    rows = landed_rows(data_dir, "discover_movies",
+                       ["movie_id", "page", "position", "fetched_at"])
+    per_film = {}
+    for mid, page, pos, at in rows:
+        per_film.setdefault(mid, []).append(((at, page, pos), (page - 1) * 20 + pos + 1))
+    exp = {}
+    for mid, seen in per_film.items():
+        ranks = [r for _, r in seen]
+        if min(ranks) != max(ranks):
+            seen.sort()
+            exp[mid] = (len(seen), seen[0][1], seen[-1][1], min(ranks), max(ranks))
+    got = {r.movie_id: (r.fetches, r.first_rank, r.last_rank, r.best_rank, r.worst_rank)
+           for r in lst.listing_rank_drift(spark, data_dir).collect()}
+    assert got == exp
