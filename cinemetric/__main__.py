@@ -63,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     args = _parser().parse_args(argv)
     spark = build_session(master=args.master)
     if args.command == "batch":

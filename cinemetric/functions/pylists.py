@@ -40,6 +40,7 @@ def python_to_json(text: Column) -> Column:
 
 
 def looks_like_list(text: Column) -> Column:
+    """True when the text starts with '[' and ends with ']' (trailing spaces ignored)."""
     return text.startswith("[") & F.rtrim(text).endswith("]")
 
 

@@ -148,6 +148,8 @@ def rating_quantiles_by_genre(records: DataFrame, accuracy: int = 100_000) -> Da
 # ---------------------------------------------------------------- money and time
 
 def known_amount(col: str, allow_negative: bool = True) -> Column:
+    """A whole-number money field when known: non-zero, or positive when
+    ``allow_negative`` is false."""
     value = whole_number(F.col(col))
     return F.when(value != 0, value) if allow_negative else F.when(value > 0, value)
 

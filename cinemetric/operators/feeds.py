@@ -46,7 +46,8 @@ def sample_movies(spark: SparkSession, listing: DataFrame, n: int, seed: int = D
 
 def movie_message() -> F.Column:
     """JSON text of a listing row in the MOVIE topic shape (id = movie_id)."""
-    fields = [F.col("movie_id").alias("id") if f == "id" else F.col(f) for f in MOVIE_MESSAGE_FIELDS]
+    fields = [F.col("movie_id").alias("id") if f == "id" else F.col(f)
+              for f in MOVIE_MESSAGE_FIELDS]
     return F.to_json(F.struct(*fields), JSON_OPTIONS)
 
 

@@ -105,5 +105,6 @@ def filter_garbled_titles(df: DataFrame) -> DataFrame:
 
 
 def evaluate(predictions: DataFrame, label_col: str = "revenue") -> dict[str, float]:
+    """RMSE and R^2 of ``prediction`` against ``label_col``."""
     ev = RegressionEvaluator(labelCol=label_col, predictionCol="prediction")
     return {m: ev.setMetricName(m).evaluate(predictions) for m in ("rmse", "r2")}

@@ -73,6 +73,7 @@ def genre_year_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def movies_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue records per lenient release year; bad dates under -1."""
     return ops.movies_per_year(catalogue_records(spark, base_dir, NO_LISTS))
 
 
@@ -137,65 +138,80 @@ def avg_rating_by_company_job(spark: SparkSession, base_dir: str, out_root: str
 
 
 def avg_rating_by_genre_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean vote rating per (genre, year), null below five ratings."""
     return ops.average_rating_by_genre_year(catalogue_records(spark, base_dir, GENRES))
 
 
 def vote_weighted_rating_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vote-count-weighted mean rating per genre."""
     return ops.vote_weighted_rating_by_genre(catalogue_records(spark, base_dir, GENRES))
 
 
 def rating_histogram_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films per genre and whole-point rating bucket."""
     return ops.rating_histogram_by_genre(catalogue_records(spark, base_dir, GENRES))
 
 
 def approx_rating_quantiles_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile rating per genre, exact counts."""
     return ops.rating_quantiles_by_genre(catalogue_records(spark, base_dir, GENRES))
 
 
 # ---------------------------------------------------------------- other aggregates
 
 def genre_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records listing each pair of genres together."""
     return ops.genre_cooccurrence(catalogue_records(spark, base_dir, GENRES))
 
 
 def company_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records per (production company, genre) pair."""
     return ops.company_genre_counts(catalogue_records(spark, base_dir))
 
 
 def top_companies_per_genre(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """The k companies with most records in each genre."""
     return ops.top_companies_per_genre(
         ops.company_genre_counts(catalogue_records(spark, base_dir)), k)
 
 
 def revenue_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total and mean known revenue per genre."""
     return ops.revenue_by_genre(catalogue_records(spark, base_dir, GENRES))
 
 
 def company_return_on_budget(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per company: films, total budget, total revenue and their ratio."""
     return ops.company_return_on_budget(catalogue_records(spark, base_dir, COMPANIES))
 
 
 def language_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per original language: films, mean rating, mean popularity."""
     return ops.language_summary(catalogue_records(spark, base_dir, NO_LISTS))
 
 
 def runtime_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shortest, longest and mean runtime per genre."""
     return ops.runtime_by_genre(catalogue_records(spark, base_dir, GENRES))
 
 
 def collection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per film collection: name, films and total known revenue."""
     return ops.collection_summary(catalogue_records(spark, base_dir, NO_LISTS))
 
 
 def country_genre_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films per (production country code, genre) pair."""
     return ops.country_genre_counts(catalogue_records(spark, base_dir, GENRES))
 
 
 def title_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Original titles carried by two or more movie ids."""
     return ops.title_collisions(catalogue_records(spark, base_dir, NO_LISTS))
 
 
 def duplicate_movie_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movie ids on several catalogue lines and how the copies differ."""
     return ops.duplicate_movie_ids(catalogue_records(spark, base_dir, NO_LISTS))
 
 

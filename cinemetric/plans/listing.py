@@ -30,14 +30,17 @@ def _genres(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- listing
 
 def listing_genre_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every listing row's genre names (unknown ids dropped) and primary genre."""
     return lops.listing_genre_resolution(_listing(spark, base_dir), _genres(spark, base_dir))
 
 
 def primary_genre_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing rows per primary genre, Unknown included."""
     return lops.primary_genre_distribution(_listing(spark, base_dir), _genres(spark, base_dir))
 
 
 def listing_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Films listed on more than one row, with their pages."""
     return lops.listing_duplicates(_listing(spark, base_dir))
 
 
@@ -47,12 +50,14 @@ def listing_rank_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalogue_listing_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids present in only one of the catalogue and the listing."""
     ids = (catalogue_records(spark, base_dir, NO_LISTS).filter(F.col("movie_id").isNotNull())
            .select(F.col("movie_id").alias("id")))
     return lops.catalogue_listing_reconcile(ids, _listing(spark, base_dir))
 
 
 def enriched_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per listed film with genre names, keyword names and review counts."""
     return lops.enriched_listing(_listing(spark, base_dir), _genres(spark, base_dir),
                                  keyword_lists(table(spark, base_dir, "keyword_lines")),
                                  _reviews(spark, base_dir))
@@ -61,36 +66,44 @@ def enriched_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reviews
 
 def movies_with_rated_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listed films with a rated review, with review counts and mean rating."""
     return lops.movies_with_rated_review(_listing(spark, base_dir), _reviews(spark, base_dir))
 
 
 def review_rating_by_primary_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review counts and mean review rating per primary genre of listed films."""
     return lops.review_rating_by_primary_genre(_listing(spark, base_dir),
                                                _reviews(spark, base_dir),
                                                _genres(spark, base_dir))
 
 
 def review_summary_by_movie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per film: reviews, rated reviews, mean rating, first and last review time."""
     return rops.review_summary_by_movie(_reviews(spark, base_dir))
 
 
 def reviewer_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per review author: reviews, films, rated reviews, mean rating, active period."""
     return rops.reviewer_activity(_reviews(spark, base_dir))
 
 
 def review_vs_vote_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For films with three or more rated reviews, mean review rating minus vote average."""
     return lops.review_vs_vote_gap(_listing(spark, base_dir), _reviews(spark, base_dir))
 
 
 def monthly_review_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviews, rated reviews and mean rating per UTC calendar month."""
     return rops.monthly_review_volume(_reviews(spark, base_dir))
 
 
 def top_reviewed_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty films with the most distinct reviews."""
     return rops.top_reviewed_movies(_reviews(spark, base_dir))
 
 
 def approx_distinct_reviewers_per_movie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HLL estimate of distinct review authors per film."""
     return rops.distinct_authors_per_movie(_reviews(spark, base_dir))
 
 
@@ -116,6 +129,7 @@ def review_dedup(spark: SparkSession, base_dir: str, out_path: str | None = None
 
 def sample_movies(spark: SparkSession, base_dir: str, n: int = DEFAULT_DRAWS,
                   seed: int = feeds.DEFAULT_SEED, pages: int = feeds.DEFAULT_PAGES) -> DataFrame:
+    """Reproducible draws of listing rows: (draw_id, page, position, movie_id)."""
     drawn = feeds.sample_movies(spark, _listing(spark, base_dir), n, seed, pages)
     return drawn.select("draw_id", "page", "position", "movie_id")
 
@@ -149,6 +163,7 @@ def _publish(spark: SparkSession, messages: DataFrame, topic: str,
 def movie_feed_publish(spark: SparkSession, base_dir: str, n: int = DEFAULT_DRAWS,
                        seed: int = feeds.DEFAULT_SEED, pages: int = feeds.DEFAULT_PAGES,
                        target: str | None = None) -> DataFrame:
+    """Publish sampled listing films as MOVIE messages; returns (draw_id, value)."""
     msgs = feeds.movie_feed(_feed(spark, base_dir, n, seed, pages))
     return _publish(spark, msgs, "MOVIE", target)
 
@@ -156,6 +171,7 @@ def movie_feed_publish(spark: SparkSession, base_dir: str, n: int = DEFAULT_DRAW
 def genre_feed_publish(spark: SparkSession, base_dir: str, n: int = DEFAULT_DRAWS,
                        seed: int = feeds.DEFAULT_SEED, pages: int = feeds.DEFAULT_PAGES,
                        target: str | None = None) -> DataFrame:
+    """Publish the resolved genre lists of sampled films as GENRES messages."""
     msgs = feeds.genre_feed(_feed(spark, base_dir, n, seed, pages), _genres(spark, base_dir))
     return _publish(spark, msgs, "GENRES", target)
 
@@ -163,6 +179,7 @@ def genre_feed_publish(spark: SparkSession, base_dir: str, n: int = DEFAULT_DRAW
 def keyword_feed_publish(spark: SparkSession, base_dir: str, n: int = DEFAULT_DRAWS,
                          seed: int = feeds.DEFAULT_SEED, pages: int = feeds.DEFAULT_PAGES,
                          target: str | None = None) -> DataFrame:
+    """Publish the keyword lists of sampled films as KEYWORDS messages."""
     latest = lops.latest_keyword_lists(keyword_lists(table(spark, base_dir, "keyword_lines")))
     msgs = feeds.keyword_feed(_feed(spark, base_dir, n, seed, pages), latest)
     return _publish(spark, msgs, "KEYWORDS", target)
@@ -171,6 +188,7 @@ def keyword_feed_publish(spark: SparkSession, base_dir: str, n: int = DEFAULT_DR
 def review_feed_publish(spark: SparkSession, base_dir: str, n: int = DEFAULT_DRAWS,
                         seed: int = feeds.DEFAULT_SEED, pages: int = feeds.DEFAULT_PAGES,
                         target: str | None = None) -> DataFrame:
+    """Publish one review per sampled film with a rated review as REVIEW messages."""
     msgs = feeds.review_feed(_feed(spark, base_dir, n, seed, pages), _reviews(spark, base_dir),
                              seed)
     return _publish(spark, msgs, "REVIEW", target)

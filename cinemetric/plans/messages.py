@@ -26,10 +26,12 @@ def tag_message_explode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def tag_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag records that are not arrays or hold an unusable element."""
     return tag_quarantine(table(spark, base_dir, "tag_messages"))
 
 
 def movie_message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MOVIE records that are not objects or lack a whole-number id."""
     return movie_quarantine(table(spark, base_dir, "movie_messages"))
 
 
@@ -85,6 +87,7 @@ def lateness_profile(records: DataFrame, late_after_seconds: float = 60.0,
 
 
 def late_record_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic: distinct records, records over a minute late, largest lateness."""
     cols = ["topic", "kafka_partition", "msg_offset", "ts"]
     records = (table(spark, base_dir, "movie_messages").select(*cols)
                .unionByName(table(spark, base_dir, "tag_messages").select(*cols)))

@@ -86,6 +86,7 @@ def fit_saved_revenue_model(spark: SparkSession, base_dir: str,
 
 
 def listing_features(listing: DataFrame, genre_names: DataFrame) -> DataFrame:
+    """Feature rows of listing films: primary genre and strict release year added."""
     out = with_primary_genre(listing, "genre_ids", "primary_genre", genre_names)
     return out.select("movie_id", "original_title", "primary_genre", "popularity",
                       "vote_count", "vote_average",

@@ -168,6 +168,7 @@ def write_result_folder(lines: DataFrame, folder: str) -> str:
 
 
 def result_folder(results_root: str, run_id: str, kind: str) -> str:
+    """Folder of one result kind in one run: <results_root>/<run>/<kind>."""
     return os.path.join(results_root, run_id, kind)
 
 

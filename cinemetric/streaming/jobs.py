@@ -90,6 +90,7 @@ def trending_keywords_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- windowed counts
 
 def hourly_tag_counts(records: DataFrame, topic: str) -> DataFrame:
+    """Streaming counts per (UTC hour, id, name) of one tag topic, with a 3-hour watermark."""
     tags = explode_tags(records.filter(F.col("topic") == topic)).withWatermark("ts", LATENESS)
     return (tags.groupBy(F.window("ts", "1 hour").alias("w"), "id", "name")
             .agg(F.count(F.lit(1)).alias("count"))
@@ -110,6 +111,7 @@ def trending_genres_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sliding_keyword_counts(records: DataFrame, length: str = "1 hour",
                            slide: str = "15 minutes") -> DataFrame:
+    """Streaming keyword-name counts per sliding window, with a 3-hour watermark."""
     tags = explode_tags(records.filter(F.col("topic") == "KEYWORDS")).withWatermark("ts", LATENESS)
     return (tags.groupBy(F.window("ts", length, slide).alias("w"), "name")
             .agg(F.count(F.lit(1)).alias("count"))
@@ -117,6 +119,7 @@ def sliding_keyword_counts(records: DataFrame, length: str = "1 hour",
 
 
 def top_names_per_window(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k names with the highest count in each window (count desc, name asc)."""
     w = Window.partitionBy("window_start").orderBy(F.desc("count"), F.asc("name"))
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("window_start", F.col("rank").cast("int"), "name", "count"))
