@@ -25,20 +25,31 @@ PY_JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-# Bare Python literals in value position and their JSON spelling.
+# Bare Python literals and their JSON spelling.
 _BARE_WORDS = (("None", "null"), ("True", "true"), ("False", "false"))
+_QUOTED = r"""'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+\""""
 
 
 def python_to_json(text: Column) -> Column:
-    """Rewrite Python literal text into JSON text that Jackson accepts."""
+    """Rewrite Python literal text into JSON text that Jackson accepts.
+
+    Each match starts where the last one ended and steps over quoted strings
+    whole, so words inside names stay as they are.
+    """
     out = text
     for word, json_word in _BARE_WORDS:
-        out = F.regexp_replace(
-            out, rf"(?<=[:\[,]\s{{0,8}}){word}(?=\s*[,}}\]])", json_word)
+        between = rf"(?:{_QUOTED}|[^'\"{word[0]}]++|{word[0]}(?!{word[1:]}\b))*+"
+        out = F.regexp_replace(out, rf"\G({between}){word}\b", f"$1{json_word}")
     # \xHH is a Latin-1 code point; JSON spells it \u00HH.
     return F.regexp_replace(out, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
 
 
+def _only_value(json: Column, ddl: str) -> Column:
+    """The parsed value, or null if anything follows it: it must be an array's only element."""
+    wrapped = F.from_json(F.concat(F.lit("["), json, F.lit("]")), f"array<{ddl}>", PY_JSON_OPTIONS)
+    return F.when(F.size(wrapped) == 1, wrapped[0])
+
+
 def looks_like_list(text: Column) -> Column:
     """True when the text starts with '[' and ends with ']' (trailing spaces ignored)."""
     return text.startswith("[") & F.rtrim(text).endswith("]")
@@ -47,8 +58,7 @@ def looks_like_list(text: Column) -> Column:
 def parse_list_text(text: Column, element_ddl: str = "id string, name string") -> Column:
     """Raw parse of a Python-style list of objects (not yet validated)."""
     return F.when(looks_like_list(text),
-                  F.from_json(python_to_json(text), f"array<struct<{element_ddl}>>",
-                              PY_JSON_OPTIONS))
+                  _only_value(python_to_json(text), f"array<struct<{element_ddl}>>"))
 
 
 def valid_list(parsed: Column) -> Column:
@@ -93,7 +103,7 @@ def with_object_list(df: DataFrame, text_col: str, out_col: str,
 def parse_object(text: Column, ddl: str = "id string, name string") -> Column:
     """Parse a single Python-style object; null when the text is not one."""
     stripped = F.trim(text)
-    parsed = F.from_json(python_to_json(text), f"struct<{ddl}>", PY_JSON_OPTIONS)
+    parsed = _only_value(python_to_json(text), f"struct<{ddl}>")
     return F.when(stripped.startswith("{") & stripped.endswith("}"), parsed)
 
 

@@ -200,6 +200,8 @@ def incidence_pagerank(incidence: DataFrame, damping: float = 0.85, tol: float =
             state = moved.select("node", "deg", "z", "res",
                                  (F.col("res") + F.lit(beta) * F.col("p")).alias("p"))
             rr = rr_next
+        else:
+            raise RuntimeError("PageRank did not converge")
         ranked = state.select("node", (F.col("z") * F.sqrt("deg")).alias("rank"))
         ranked = rounds.put(ranked)
         edges.unpersist()

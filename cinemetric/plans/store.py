@@ -7,11 +7,12 @@ A :class:`KeyedTable` therefore keeps immutable *versions* under its root::
     <root>/v=00000000000000000003-delta-<attempt>/_SUCCESS
 
 Each version goes to a fresh attempt folder; Spark writes ``_SUCCESS`` only
-after all tasks commit, so a failed attempt is invisible and a retry uses a new
-folder. Writing a version that is already committed is skipped, which makes
-replaying the same batch id a no-op. Most upserts append a delta of the changed
-rows; a periodic base rewrite (``left_anti`` join of the stored rows against
-the update, plus the update) bounds what readers merge.
+after all tasks commit, so a failed attempt is invisible. An upsert always
+writes the next version. Repeating one, as a stream does with the batch it was
+stopped in, stores the same rows under the same keys again. Most upserts append
+a delta of the changed rows; a periodic base rewrite (``left_anti`` join of the
+stored rows against the update, plus the update) bounds what readers merge, and
+versions that this object wrote are removed once two newer bases exist.
 
 Result folders keep the line format of the batch jobs: ``name<TAB>value`` text
 lines, with by-year rows ``genre,year<TAB>count`` in a ``by_year`` sub-folder.
@@ -23,6 +24,7 @@ import os
 import re
 import uuid
 from datetime import datetime, timezone
+from hashlib import md5
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,41 +67,52 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.compact_every = max(1, compact_every)
+        self._made: list[tuple[int, str]] = []  # versions written by this object
+        self._bases: list[int] = []
 
     # -- versions
-    def _committed(self) -> dict[int, tuple[str, str]]:
-        """version -> (path, "base" | "delta") of committed versions."""
-        out: dict[int, tuple[str, str]] = {}
-        for name in sorted(_list_dirs(self.spark, self.root)):
+    def _live(self) -> list[tuple[int, str]]:
+        """(version, path) of the newest committed base and the deltas after it.
+
+        Looks from the newest version back, so older ones cost nothing.
+        """
+        out: list[tuple[int, str]] = []
+        for name in sorted(_list_dirs(self.spark, self.root), reverse=True):
             m = _VERSION.match(name)
             if m and _exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.setdefault(int(m.group(1)), (f"{self.root}/{name}", m.group(2)))
-        return out
+                out.append((int(m.group(1)), f"{self.root}/{name}"))
+                if m.group(2) == "base":
+                    break
+        return out[::-1]
 
     def latest_version(self) -> int | None:
-        versions = self._committed()
-        return max(versions) if versions else None
-
-    def _new_attempt(self, version: int, kind: str) -> str:
-        return f"{self.root}/v={version:020d}-{kind}-{uuid.uuid4().hex[:12]}"
-
-    def _live(self, committed: dict[int, tuple[str, str]]) -> list[tuple[int, str, str]]:
-        bases = [v for v, (_, kind) in committed.items() if kind == "base"]
-        first = max(bases) if bases else min(committed)
-        return [(v, path, kind) for v, (path, kind) in sorted(committed.items()) if v >= first]
+        live = self._live()
+        return live[-1][0] if live else None
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        path = f"{self.root}/v={version:020d}-{kind}-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(path)
+        self._made.append((version, path))
+        if kind == "base":
+            self._bases.append(version)
+            # Readers may still use the base before; what is older is superseded.
+            before = self._bases[-2] if len(self._bases) > 1 else 0
+            for old in [m for m in self._made if m[0] < before]:
+                fs, jpath = _hadoop_fs(self.spark, old[1])
+                fs.delete(jpath, True)
+                self._made.remove(old)
 
     def read(self, schema: str | None = None) -> DataFrame | None:
         """The stored rows, or None (an empty frame of ``schema``) when empty."""
-        committed = self._committed()
-        if not committed:
+        live = self._live()
+        if not live:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        live = self._live(committed)
         if len(live) == 1:
             return self.spark.read.parquet(live[0][1])
         parts = [self.spark.read.parquet(path).withColumn("_version", F.lit(v))
-                 for v, path, _ in live]
+                 for v, path in live]
         rows = parts[0]
         for part in parts[1:]:
             rows = rows.unionByName(part)
@@ -110,36 +123,58 @@ class KeyedTable:
                 .select(*[c for c in parts[0].columns if c != "_version"]))
 
     # -- writes
-    def upsert(self, updates: DataFrame, version: int | None = None) -> int:
+    def upsert(self, updates: DataFrame) -> int:
         """Replace stored rows whose key occurs in ``updates``; keep the others.
 
-        ``version`` (for example a streaming batch id + 1) makes the write
-        idempotent: if that version is already committed, nothing happens.
+        Returns the version written. ``updates`` is always read to its end, as a
+        stateful stream requires.
         """
-        committed = self._committed()
-        current = max(committed) if committed else None
-        target = version if version is not None else (current or 0) + 1
-        if current is not None and target <= current:
-            return current
-        if current is None:
-            updates.write.mode("errorifexists").parquet(self._new_attempt(target, "base"))
-        elif len(self._live(committed)) >= self.compact_every:
+        live = self._live()
+        version = live[-1][0] + 1 if live else 1
+        if not live:
+            self._write(updates, version, "base")
+        elif len(live) >= self.compact_every:
+            updates = updates.persist()
             old = self.read()
-            merged = (old.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
-                      .unionByName(updates.select(*old.columns)))
-            merged.write.mode("errorifexists").parquet(self._new_attempt(target, "base"))
+            self._write(old.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
+                        .unionByName(updates.select(*old.columns)), version, "base")
+            updates.unpersist()
         else:
-            updates.write.mode("errorifexists").parquet(self._new_attempt(target, "delta"))
-        return target
+            self._write(updates, version, "delta")
+        return version
 
-    def replace_all(self, rows: DataFrame, version: int | None = None) -> int:
-        """Store ``rows`` as the complete new content."""
-        current = self.latest_version()
-        target = version if version is not None else (current or 0) + 1
-        if current is not None and target <= current:
-            return current
-        rows.write.mode("errorifexists").parquet(self._new_attempt(target, "base"))
-        return target
+
+class OnceTable:
+    """A stored table that holds each key once, however often it arrives.
+
+    Rows lie in one folder per value of ``part``, a column that equal keys share
+    (such as a range of offsets). An append compares its rows with the folders
+    it touches only, so its work doesn't grow with the table, and repeating it
+    adds nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], part: str):
+        self.spark, self.root, self.keys, self.part = spark, root.rstrip("/"), list(keys), part
+
+    def read_parts(self, parts: list[str], schema) -> DataFrame:
+        """The rows of some folders; ``schema`` is the table's."""
+        paths = [p for v in parts if _exists(self.spark, p := f"{self.root}/{self.part}={v}")]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
+
+    def append(self, rows: DataFrame) -> list[str]:
+        """Store the rows whose keys are new; returns the folders that ``rows`` belong to."""
+        rows = rows.persist()
+        try:
+            parts = [r[0] for r in rows.select(self.part).distinct().collect()]
+            if parts:
+                stored = self.read_parts(parts, rows.schema)
+                (rows.dropDuplicates(self.keys).join(stored.select(*self.keys), self.keys, "left_anti")
+                 .write.mode("append").partitionBy(self.part).parquet(self.root))
+            return parts
+        finally:
+            rows.unpersist()
 
 
 # ---------------------------------------------------------------- result folders
@@ -162,8 +197,13 @@ def result_lines(df: DataFrame, key: Column, value: Column) -> DataFrame:
 
 
 def write_result_folder(lines: DataFrame, folder: str) -> str:
-    """Write text lines into a new folder (the job never replaces foreign data)."""
-    lines.write.mode("errorifexists").text(folder)
+    """Write text lines into the folder of a run.
+
+    A folder that is complete already is left as it is, so repeating a run under
+    its id changes nothing; nothing is ever deleted.
+    """
+    if not _exists(lines.sparkSession, f"{folder}/_SUCCESS"):
+        lines.write.mode("append").text(folder)
     return folder
 
 
@@ -172,33 +212,35 @@ def result_folder(results_root: str, run_id: str, kind: str) -> str:
     return os.path.join(results_root, run_id, kind)
 
 
-_BATCH = re.compile(r"^batch=(\d{20})-[0-9a-f]+$")
+_BATCH = re.compile(r"^batch=(\d{20})-([0-9a-f]{8})-[0-9a-f]+$")
 
 
 class BatchLog:
     """Append-only table written one micro-batch at a time.
 
     Each batch lands in its own attempt folder and counts once committed; a
-    batch id that is already committed is skipped, so replays append nothing.
+    batch id that ``writer`` has committed already is skipped, so replays append
+    nothing. A stream's writer is its checkpoint: batch ids start anew with it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, writer: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.writer = md5(writer.encode()).hexdigest()[:8]
 
-    def _committed(self) -> dict[int, str]:
-        out: dict[int, str] = {}
+    def _committed(self) -> dict[tuple[int, str], str]:
+        out: dict[tuple[int, str], str] = {}
         for name in sorted(_list_dirs(self.spark, self.root)):
             m = _BATCH.match(name)
             if m and _exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.setdefault(int(m.group(1)), f"{self.root}/{name}")
+                out.setdefault((int(m.group(1)), m.group(2)), f"{self.root}/{name}")
         return out
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
-        if batch_id in self._committed():
+        if (batch_id, self.writer) in self._committed():
             return False
         rows.write.mode("errorifexists").parquet(
-            f"{self.root}/batch={batch_id:020d}-{uuid.uuid4().hex[:12]}")
+            f"{self.root}/batch={batch_id:020d}-{self.writer}-{uuid.uuid4().hex[:12]}")
         return True
 
     def read(self, schema: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinemetric.functions.genres import primary_with_map
+from cinemetric.functions.pylists import with_computed
 from cinemetric.functions.values import strict_year
 
 RECORD_SCHEMA = T.StructType([
@@ -72,20 +73,39 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 # ---------------------------------------------------------------- MOVIE
 
-#: Declared MOVIE message schema. Spark fills a field whose JSON type does not
-#: fit with null and keeps the others, so ``"vote_count": "12"`` is null while
-#: ``"popularity": 7`` reads as 7.0.
-MOVIE_MESSAGE_SCHEMA = (
-    "struct<adult:boolean,backdrop_path:string,genre_ids:array<int>,id:bigint,"
-    "original_language:string,original_title:string,overview:string,popularity:double,"
-    "poster_path:string,release_date:string,title:string,video:boolean,"
-    "vote_average:double,vote_count:bigint>")
+#: Fields of a MOVIE message that jobs read, with the JSON types each accepts.
+#: A value of another type is null: ``"vote_count": "12"`` doesn't become 12,
+#: while ``"popularity": 7`` is a valid double.
+_WHOLE, _NUMBER = r"^BIGINT$", r"^(BIGINT|DOUBLE|FLOAT|DECIMAL\(.*)$"
+MOVIE_MESSAGE_FIELDS = {
+    "id": ("bigint", _WHOLE), "original_title": ("string", "^STRING$"),
+    "genre_ids": ("array<int>", "^ARRAY<(BIGINT|VOID)>$"), "release_date": ("string", "^STRING$"),
+    "popularity": ("double", _NUMBER), "vote_count": ("bigint", _WHOLE),
+    "vote_average": ("double", _NUMBER)}
+
+
+def json_value(text: Column) -> Column:
+    """The JSON value that makes up the whole text, as a variant; else null."""
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", STRICT_JSON)
+    return F.when(F.size(wrapped) == 1, wrapped[0])
+
+
+def _field(value: Column, name: str, kind: str, json_types: str) -> Column:
+    """A field of a JSON object if it has one of the JSON types, else null."""
+    found = F.try_variant_get(value, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(found).rlike(json_types), F.try_variant_get(value, f"$.{name}", kind))
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def movie_object(value: Column) -> Column:
     """The MOVIE object with typed fields, or null when value is not a JSON object."""
-    is_object = F.from_json(value, "map<string,string>", STRICT_JSON).isNotNull()
-    return F.when(is_object, F.from_json(value, MOVIE_MESSAGE_SCHEMA, STRICT_JSON))
+    return _once(json_value(value), lambda v: F.when(
+        F.schema_of_variant(v).startswith("OBJECT"),
+        F.struct(*[_field(v, name, *types).alias(name) for name, types in MOVIE_MESSAGE_FIELDS.items()])))
 
 
 def parse_movie_messages(records: DataFrame, genre_lookup: Column) -> DataFrame:
@@ -95,7 +115,7 @@ def parse_movie_messages(records: DataFrame, genre_lookup: Column) -> DataFrame:
     release_date, release_year, primary_genre, popularity, vote_count,
     vote_average. A field that is missing, null or of another JSON type is null.
     """
-    parsed = records.withColumn("_m", movie_object(F.col("value")))
+    parsed = with_computed(records, {"_m": movie_object(F.col("value"))})
     return (parsed.filter(F.col("_m").isNotNull())
             .select("kafka_partition", "msg_offset",
                     F.col("_m.id").alias("id"),
@@ -121,29 +141,29 @@ def movie_quarantine(records: DataFrame) -> DataFrame:
 def tag_elements(value: Column) -> Column:
     """Elements of a JSON tag array as ``struct<id:int, name:string>``.
 
-    Null when the value is not a JSON array. Each element is parsed on its own
-    (from its JSON text), so one odd element cannot hide the others; an element
-    that is not an object, or lacks an integer id (number or digit string) or a
-    name, becomes null.
+    Null when the value is not a JSON array. An element that is not an object,
+    or lacks an integer id (a number or a string of digits) or a string name,
+    becomes null; the others are not affected.
     """
-    texts = F.from_json(value, "array<string>", STRICT_JSON)
-    is_array = F.trim(value).startswith("[") & F.rtrim(value).endswith("]") & texts.isNotNull()
-
-    def element(t: Column) -> Column:
-        obj = F.from_json(t, "struct<id:string,name:string>", STRICT_JSON)
-        usable = (F.trim(t).startswith("{") & obj["id"].rlike(r"^[0-9]+$")
-                  & obj["id"].try_cast("int").isNotNull() & obj["name"].isNotNull())
-        return F.when(usable, F.struct(obj["id"].try_cast("int").alias("id"),
-                                       obj["name"].alias("name")))
+    def element(e: Column) -> Column:
+        number = F.coalesce(_field(e, "id", "bigint", _WHOLE), F.when(
+            _field(e, "id", "string", "^STRING$").rlike("^[0-9]+$"),
+            F.try_variant_get(e, "$.id", "string").try_cast("bigint"))).try_cast("int")
+        name = _field(e, "name", "string", "^STRING$")
+        return F.when(number.isNotNull() & name.isNotNull(),
+                      F.struct(number.alias("id"), name.alias("name")))
 
-    return F.when(is_array, F.transform(texts, element))
+    return _once(json_value(value), lambda v: F.when(
+        F.schema_of_variant(v).startswith("ARRAY"),
+        F.transform(F.try_variant_get(v, "$", "array<variant>"), element)))
 
 
 def explode_tags(records: DataFrame) -> DataFrame:
     """(topic, kafka_partition, msg_offset, ts, id, name): one row per usable element."""
-    usable = F.filter(tag_elements(F.col("value")), lambda e: e.isNotNull())
+    elements = tag_elements(F.col("value"))
     return (records.select("topic", "kafka_partition", "msg_offset", "ts",
-                           F.explode(usable).alias("e"))
+                           F.explode(elements).alias("e"))
+            .filter(F.col("e").isNotNull())
             .select("topic", "kafka_partition", "msg_offset", "ts",
                     F.col("e.id").alias("id"), F.col("e.name").alias("name")))
 

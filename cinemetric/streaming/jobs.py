@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cinemetric.functions.genres import genre_map
 from cinemetric.operators.revenue import filter_garbled_titles, score_revenue
 from cinemetric.plans.messages import TAG_ELEMENTS_CTE
-from cinemetric.plans.store import BatchLog, KeyedTable
+from cinemetric.plans.store import BatchLog, KeyedTable, OnceTable
 from cinemetric.session import scratch_dir, table
 from cinemetric.sources.messages import (
     explode_tags, movie_object, parse_movie_messages, read_topic_stream)
@@ -152,47 +152,64 @@ def movie_message_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/table")
 
 
-def dedup_records(records: DataFrame) -> DataFrame:
-    """Each broker record once. Copies share (partition, offset) and ts, so
-    ts can be part of the key and state is dropped once the watermark passes."""
-    return (records.withWatermark("ts", LATENESS)
-            .dropDuplicates(["kafka_partition", "msg_offset", "ts"]))
+#: Offsets of a broker partition that share a folder of the clean table.
+OFFSETS_PER_FOLDER = 1_000_000
+
+
+def start_dedup(spark: SparkSession, source: str, store_root: str, checkpoint: str,
+                trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
+                max_files_per_trigger: int | None = None):
+    """Append each MOVIE record that ``store_root`` doesn't hold yet, however late it comes."""
+    records = read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt,
+                                max_files_per_trigger=max_files_per_trigger)
+    folder = F.concat_ws("-", "kafka_partition", F.floor(F.col("msg_offset") / OFFSETS_PER_FOLDER))
+    rows = records.select("kafka_partition", "msg_offset", "ts", "value", folder.alias("offsets"))
+    store = OnceTable(spark, store_root, ["kafka_partition", "msg_offset"], "offsets")
+    return runner.start(rows, checkpoint, trigger=trigger,
+                        foreach_batch=lambda batch, _: store.append(batch))
 
 
 def movie_message_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Copy MOVIE records to a clean table holding each broker record once."""
     root = scratch_dir(spark, "movie_records_clean")
-    records = read_topic_stream(spark, _source(base_dir, "movie_messages"))
-    clean = dedup_records(records).select("kafka_partition", "msg_offset", "ts", "value")
-    q = runner.start(clean, f"{root}/checkpoint", sink_path=f"{root}/table")
-    runner.run_to_completion(q)
-    return spark.read.parquet(f"{root}/table")
+    runner.run_to_completion(start_dedup(spark, _source(base_dir, "movie_messages"), f"{root}/table",
+                                         f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/table").drop("offsets")
 
 
-def movie_activity_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per UTC hour: distinct MOVIE records and distinct movie ids named.
+def start_activity(spark: SparkSession, source: str, root: str, checkpoint: str,
+                   trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
+                   max_files_per_trigger: int | None = None) -> tuple:
+    """Keep the counts of :func:`movie_activity_hourly` under ``root``.
 
-    The stream keeps one row per (hour, record) in a keyed table (copies of a
-    record share the key); the per-hour counts are an aggregation over it.
+    Records are stored once, by hour; a batch counts anew only the hours that
+    it touches, late ones included. Returns the query and the table of counts.
     """
+    records = read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt,
+                                max_files_per_trigger=max_files_per_trigger)
+    rows = records.select("kafka_partition", "msg_offset", movie_object(F.col("value"))["id"].alias("movie_id"),
+                          F.floor(F.unix_seconds("ts") / 3600).cast("string").alias("hour"))
+    seen = OnceTable(spark, f"{root}/records", ["kafka_partition", "msg_offset"], "hour")
+    counts = KeyedTable(spark, f"{root}/counts", ["window_start"])
+
+    def count(batch: DataFrame, _: int) -> None:
+        hours = seen.append(batch)
+        if hours:
+            per_movie = seen.read_parts(hours, batch.schema).groupBy("hour", "movie_id").agg(
+                F.count(F.lit(1)).alias("n"))
+            counts.upsert(per_movie.groupBy(F.timestamp_seconds(F.col("hour").cast("long") * 3600)
+                                            .alias("window_start"))
+                          .agg(F.sum("n").cast("bigint").alias("records"), F.count("movie_id").alias("movies")))
+
+    return runner.start(rows, checkpoint, foreach_batch=count, trigger=trigger), counts
+
+
+def movie_activity_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC hour: distinct MOVIE records and distinct movie ids named."""
     root = scratch_dir(spark, "movie_activity_hourly")
-    records = read_topic_stream(spark, _source(base_dir, "movie_messages"))
-    keyed = (records.withWatermark("ts", LATENESS)
-             .groupBy(F.window("ts", "1 hour").alias("w"), "kafka_partition", "msg_offset")
-             .agg(F.max(movie_object(F.col("value"))["id"]).alias("movie_id"))
-             .select(F.col("w.start").alias("window_start"), "kafka_partition", "msg_offset",
-                     "movie_id"))
-    store = KeyedTable(spark, f"{root}/table", ["window_start", "kafka_partition", "msg_offset"])
-    q = runner.start(keyed, f"{root}/checkpoint", output_mode="update",
-                     foreach_batch=runner.upsert_each_batch(store))
-    runner.run_to_completion(q)
-    stored = store.read("window_start timestamp, kafka_partition int, msg_offset bigint, "
-                        "movie_id bigint")
-    per_movie = (stored.groupBy("window_start", "movie_id")
-                 .agg(F.count(F.lit(1)).alias("n")))
-    return (per_movie.groupBy("window_start")
-            .agg(F.sum("n").cast("bigint").alias("records"),
-                 F.count("movie_id").alias("movies")))
+    query, counts = start_activity(spark, _source(base_dir, "movie_messages"), root, f"{root}/checkpoint")
+    runner.run_to_completion(query)
+    return counts.read("window_start timestamp, records bigint, movies bigint")
 
 
 def approx_distinct_movies_hourly_stream(spark: SparkSession, base_dir: str,
@@ -248,27 +265,24 @@ def start_refit_each_batch(spark: SparkSession, source: str, lookup, definition,
     """Refit ``definition`` (a ``Pipeline``) on every non-empty micro-batch
     before scoring it; each batch's rows are appended to a :class:`BatchLog`.
 
-    A batch the definition cannot be fitted on (for example one in which a
-    feature is missing on every row, so no median exists) is scored with
-    ``fallback`` when given, instead of stopping the stream.
+    A batch in which a feature is missing on every row has no median to fill it
+    with; it is scored with ``fallback`` when given. Any other error stops the
+    stream.
     """
     records = read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt)
     events = parse_movie_messages(records, lookup).select(
         "original_title", "primary_genre", "popularity", "vote_count", "vote_average",
         "release_year")
-    log = BatchLog(spark, out_root)
+    log = BatchLog(spark, out_root, writer=checkpoint)
+    numbers = ["popularity", "vote_count", "vote_average", "release_year"]
 
     def score(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         batch = batch.persist()
         try:
-            try:
-                model = definition.fit(batch)
-            except Exception:
-                if fallback is None:
-                    raise
-                model = fallback
+            known = batch.agg(*[F.count(c) for c in numbers]).first()
+            model = definition.fit(batch) if fallback is None or all(known) else fallback
             log.append(score_revenue(filter_garbled_titles(batch), model), batch_id)
         finally:
             batch.unpersist()

@@ -52,12 +52,11 @@ def upsert_each_batch(store: KeyedTable,
                       preview: bool = False) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function replacing the batch's keys in ``store``.
 
-    The version written is ``batch_id + 1``; a batch replayed after a failure
-    finds its version committed and changes nothing. ``preview`` prints the
-    first rows of each batch to the console.
+    A batch replayed after a failure replaces its keys with the same rows again.
+    ``preview`` prints the first rows of each batch to the console.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         if preview:
             batch.show(10, truncate=False)
-        store.upsert(batch, version=batch_id + 1)
+        store.upsert(batch)
     return write

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from cinemetric.operators import catalogue as ops
-from cinemetric.plans.store import BatchLog, KeyedTable, result_lines
+from cinemetric.plans.catalogue import genre_distribution_job
+from cinemetric.plans.store import BatchLog, KeyedTable, OnceTable, result_lines
 from cinemetric.sources.catalogue import movie_records
 
 
@@ -15,8 +16,7 @@ def test_upsert_replaces_by_key_and_is_idempotent(spark, tmp_dir):
     store = KeyedTable(spark, os.path.join(tmp_dir, "t"), ["name"])
     store.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "name string, count long"))
     update = spark.createDataFrame([("b", 3), ("c", 4)], "name string, count long")
-    v = store.upsert(update)
-    assert store.upsert(update, version=v) == v
+    store.upsert(update)
     store.upsert(update)
     assert sorted(tuple(r) for r in store.read().collect()) == [("a", 1), ("b", 3), ("c", 4)]
 
@@ -70,8 +70,37 @@ def test_deltas_and_bases_give_the_same_table(spark, tmp_dir):
         truth.update(rows)
         df = spark.createDataFrame(sorted(rows.items()), "name string, count long")
         for store in stores:
-            store.upsert(df, version=batch + 1)
-            store.upsert(df, version=batch + 1)
+            store.upsert(df)
+            store.upsert(df)
     for store in stores:
         assert {r.name: r["count"] for r in store.read().collect()} == truth
         assert store.read().columns == ["name", "count"]
+
+
+def test_work_per_upsert_stays_flat_and_old_versions_go(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "t")
+    store = KeyedTable(spark, root, ["name"], compact_every=3)
+    rows = spark.createDataFrame([("a", 1)], "name string, count long")
+    for _ in range(14):
+        store.upsert(rows)
+        assert len(store._live()) <= 3
+    assert len(os.listdir(root)) <= 7
+    assert [tuple(r) for r in store.read().collect()] == [("a", 1)]
+
+
+def test_once_table_keeps_each_key_once(spark, tmp_dir):
+    store = OnceTable(spark, os.path.join(tmp_dir, "t"), ["k"], "part")
+    first = spark.createDataFrame([(1, "x"), (1, "x"), (2, "y")], "k int, part string")
+    assert sorted(store.append(first)) == ["x", "y"]
+    store.append(first)
+    store.append(spark.createDataFrame([(3, "x")], "k int, part string"))
+    assert sorted(r.k for r in spark.read.parquet(store.root).collect()) == [1, 2, 3]
+
+
+def test_a_run_repeated_under_its_id_changes_nothing(spark, data_root, tmp_dir):
+    out = [sorted(map(tuple, genre_distribution_job(
+        spark, os.path.join(data_root, "odd"), out_root=tmp_dir, run_id="run").collect()))
+        for _ in range(2)]
+    assert out[0] == out[1] and out[0]
+    lines = spark.read.text(os.path.join(tmp_dir, "results", "run", "dist_by_genre")).count()
+    assert lines == len(out[0])
