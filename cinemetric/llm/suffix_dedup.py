@@ -49,9 +49,11 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _segments(data: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+def _segments(data: np.ndarray, size: int, whole: bool = True) -> tuple[np.ndarray, ...]:
     """(anchor, content, first, last): runs of windows of ``data`` with one anchor.
 
+    Unless ``whole``, only the anchors.
+
     ``first`` and ``last`` are the starts of a run's first and last window,
     ``content`` is a hash of all bytes that the run covers.
     """
@@ -69,6 +71,8 @@ def _segments(data: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
         low = np.minimum(low[:span - width], low[width - span:])
     at = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
     edge = np.nonzero(np.diff(at))[0]
+    if not whole:
+        return (h[at[np.append(0, edge + 1)]].view(np.int64),)
     first, last = np.append(0, edge + 1), np.append(edge, len(at) - 1)
     content = (last - first).astype(np.uint64)
     for back in range(0, size, ANCHOR):  # overlapping strings that cover the run
@@ -77,18 +81,29 @@ def _segments(data: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     return h[at[first]].view(np.int64), content.view(np.int64), first, last
 
 
-def text_segments(text: str | None, size: int) -> tuple[np.ndarray, ...] | None:
+def text_segments(text: str | None, size: int, whole: bool = True) -> tuple[np.ndarray, ...] | None:
     """All segments of a text, or None if it has no window."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
     if len(data) < size:
         return None
     parts = []
     for start in range(0, len(data) - size + 1, _PIECE):  # pieces share size - 1 bytes
-        anchor, content, first, last = _segments(data[start:start + _PIECE + size - 1], size)
-        parts.append((anchor, content, first + start, last + start))
+        anchor, *rest = _segments(data[start:start + _PIECE + size - 1], size, whole)
+        parts.append((anchor, rest[0], rest[1] + start, rest[2] + start) if whole else (anchor,))
     return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
+def anchors(docs: DataFrame, size: int) -> DataFrame:
+    """(anchor) of each segment of each text."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [s[0] for t in batch["text"] if (s := text_segments(t, size, whole=False))]
+            if found:
+                yield pd.DataFrame({"anchor": np.concatenate(found)})
+
+    return docs.select("text").mapInPandas(run, "anchor long")
+
+
 def segments(docs: DataFrame, size: int) -> DataFrame:
     """(anchor, content, doc_id, first, last) for each segment of each text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,6 +156,8 @@ def long_common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.
     same[[0, n]] = False
     low, high = np.array([0]), np.array([n])
     for _ in range(depth):
+        alone = back[low[high - low == 1]]  # a single suffix has one extension
+        low, high = low[high - low > 1], high[high - low > 1]
         width = high - low
         owner = np.repeat(np.arange(len(low)), width)
         inside = np.arange(len(owner)) - np.repeat(np.cumsum(width) - width, width) + low[owner]
@@ -148,8 +165,9 @@ def long_common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.
         turn = np.argsort(longer)
         longer, owner, symbol = longer[turn], owner[turn], before[inside[turn]]
         cut = np.nonzero((np.diff(longer) != 1) | (np.diff(owner) != 0) | (np.diff(symbol) != 0))[0]
-        low = longer[np.append(0, cut + 1)]
-        high = longer[np.append(cut, len(longer) - 1)] + 1
+        starts = np.append(0, cut + 1)[:len(longer)]
+        ends = np.append(cut, len(longer) - 1)[:len(longer)]
+        low, high = np.append(longer[starts], alone), np.append(longer[ends], alone) + 1
         fresh = same[high]
         same[high] = False
         low, high = low[fresh], high[fresh]
@@ -198,7 +216,7 @@ def repeated_ranges(docs: DataFrame, size: int = 100, crowd: int = 20_000,
     segments.
     """
     found = segments(docs, size)
-    repeated = found.groupBy("anchor").count().filter("count > 1").select("anchor")
+    repeated = anchors(docs, size).groupBy("anchor").count().filter("count > 1").select("anchor")
     shared = stored(found.join(repeated, "anchor", "left_semi"), "shared-segments")
     span = ["doc_id", F.col("first").alias("low"), (F.col("last") + size).alias("high")]
     place = F.struct("doc_id", "first")
