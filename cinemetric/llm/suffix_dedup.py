@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.common import WORD, stored, text_or_empty
+from cinemetric.llm.common import WORD, lots, stored, text_or_empty
 from cinemetric.session import table
 
 ANCHOR = 32
@@ -96,7 +96,7 @@ def text_segments(text: str | None, size: int, whole: bool = True) -> tuple[np.n
 def anchors(docs: DataFrame, size: int) -> DataFrame:
     """(anchor) of each segment of each text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in lots(batches):
             found = [s[0] for t in batch["text"] if (s := text_segments(t, size, whole=False))]
             if found:
                 yield pd.DataFrame({"anchor": np.concatenate(found)})
@@ -107,7 +107,7 @@ def anchors(docs: DataFrame, size: int) -> DataFrame:
 def segments(docs: DataFrame, size: int) -> DataFrame:
     """(anchor, content, doc_id, first, last) for each segment of each text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in lots(batches):
             found = [(i, s) for i, t in zip(batch["doc_id"], batch["text"], strict=True)
                      if (s := text_segments(t, size))]
             if found:
@@ -208,7 +208,7 @@ def _repeats(bundle: pd.DataFrame, size: int) -> pd.DataFrame:
 # ------------------------------------------------------------- over the corpus
 
 def repeated_ranges(docs: DataFrame, size: int = 100, crowd: int = 20_000,
-                    bundle_rows: int = 10_000) -> DataFrame:
+                    bundle_rows: int = 5_000) -> DataFrame:
     """(doc_id, low, high): byte ranges covered by strings that occurred earlier.
 
     Anchors with more than ``crowd`` distinct segments are compared window by

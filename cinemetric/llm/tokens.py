@@ -17,7 +17,7 @@ import numpy as np
 import regex
 
 #: Words remembered by a Python worker, and characters of text looked up at once.
-MEMORY, AT_ONCE = 800_000, 1 << 21
+MEMORY, AT_ONCE = 300_000, 1 << 20
 
 
 class ByteLevelEncoder:
