@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +21,16 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def lots(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
-    """Batches in smaller lots, for work that needs many times a text's size in memory."""
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.iloc[start:start + rows]
+def short_batches(docs: DataFrame, rows: int = 1000) -> DataFrame:
+    """``docs``, with Python functions of its session given at most ``rows`` rows at a time.
+
+    Spark's default of 10,000 suits numbers; as many texts take hundreds of
+    megabytes in every worker. A smaller setting is left as it is.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= rows:
+        conf.set(name, str(rows))
+    return docs
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.common import stored, text_or_empty, words
+from cinemetric.llm.common import short_batches, stored, text_or_empty, words
 from cinemetric.operators.graph import connected_components
 from cinemetric.session import table
 
@@ -61,7 +61,7 @@ def with_simhash(docs: DataFrame, size: int = 3, column: str = "simhash") -> Dat
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, size) for t in texts], dtype="int64")
 
-    return docs.withColumn(column, F.pandas_udf(fingerprints, "long")(text_or_empty()))
+    return short_batches(docs).withColumn(column, F.pandas_udf(fingerprints, "long")(text_or_empty()))
 
 
 def _remainder(word: np.ndarray) -> np.ndarray:

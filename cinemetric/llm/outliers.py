@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.common import stored, text_or_empty
+from cinemetric.llm.common import short_batches, stored, text_or_empty
 from cinemetric.session import table
 
 STATISTICS = ("length", "word_length", "symbols", "dup_lines", "repeats")
@@ -60,7 +60,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
         return pd.DataFrame([count_text(t) for t in texts], columns=names)
 
     kind = ", ".join(f"{n} long" for n in names)
-    return (docs.drop(*names).withColumn("_counts", F.pandas_udf(count, kind)(text_or_empty()))
+    return (short_batches(docs).drop(*names).withColumn("_counts", F.pandas_udf(count, kind)(text_or_empty()))
             .select("*", "_counts.*").drop("_counts"))
 
 

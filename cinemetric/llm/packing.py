@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinemetric.llm.common import stored, text_or_empty
+from cinemetric.llm.common import short_batches, stored, text_or_empty
 from cinemetric.llm.tokens import ByteLevelEncoder
 from cinemetric.session import table
 
@@ -51,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         encode = _encoder(definition.value).encode
         return texts.map(lambda t: encode(t) + end)
 
-    ids = docs.select(key, F.pandas_udf(pieces, "binary")(text_or_empty()).alias("ids"))
+    ids = short_batches(docs).select(key, F.pandas_udf(pieces, "binary")(text_or_empty()).alias("ids"))
     n = (F.length("ids") / 4).cast("int")
     cut = (ids.withColumn("n", n).withColumn("last", F.floor((F.col("n") - 1) / capacity).cast("int"))
            .select(key, "ids", "n", "last", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("piece")))

@@ -34,7 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.common import WORD, lots, stored, text_or_empty
+from cinemetric.llm.common import WORD, short_batches, stored, text_or_empty
 from cinemetric.session import table
 
 ANCHOR = 32
@@ -96,18 +96,18 @@ def text_segments(text: str | None, size: int, whole: bool = True) -> tuple[np.n
 def anchors(docs: DataFrame, size: int) -> DataFrame:
     """(anchor) of each segment of each text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in lots(batches):
+        for batch in batches:
             found = [s[0] for t in batch["text"] if (s := text_segments(t, size, whole=False))]
             if found:
                 yield pd.DataFrame({"anchor": np.concatenate(found)})
 
-    return docs.select("text").mapInPandas(run, "anchor long")
+    return short_batches(docs).select("text").mapInPandas(run, "anchor long")
 
 
 def segments(docs: DataFrame, size: int) -> DataFrame:
     """(anchor, content, doc_id, first, last) for each segment of each text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in lots(batches):
+        for batch in batches:
             found = [(i, s) for i, t in zip(batch["doc_id"], batch["text"], strict=True)
                      if (s := text_segments(t, size))]
             if found:

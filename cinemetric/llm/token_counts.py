@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.common import text_or_empty
+from cinemetric.llm.common import short_batches, text_or_empty
 from cinemetric.llm.tokens import WordTokenCounter
 from cinemetric.session import table
 
@@ -37,7 +37,7 @@ def with_token_counts(docs: DataFrame, tokenizer_file: str, column: str = "n_tok
     def count(texts: pd.Series) -> pd.Series:
         return pd.Series(_counter(definition.value).count(texts))
 
-    return docs.withColumn(column, F.pandas_udf(count, "long")(text_or_empty()))
+    return short_batches(docs).withColumn(column, F.pandas_udf(count, "long")(text_or_empty()))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 2048) -> DataFrame:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.common import fold, text_or_empty
+from cinemetric.llm.common import fold, short_batches, text_or_empty
 from cinemetric.session import table
 
 #: Terms that may replace each other without changing whether a text is toxic.
@@ -137,7 +137,7 @@ def fit_toxicity(labelled: DataFrame, max_per_label: int = 4000, **options) -> T
     those with the smallest hashes, each distinct text once. Whole texts are
     read; only their distinct words reach the driver.
     """
-    rows = (labelled.filter(F.col("toxic").isin(0, 1))
+    rows = (short_batches(labelled).filter(F.col("toxic").isin(0, 1))
             .select(F.col("toxic").cast("int").alias("toxic"), text_or_empty().alias("text")))
     distinct_words = F.pandas_udf(_distinct_words, "string")
     examples = []
@@ -178,7 +178,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
     def scores(texts: pd.Series) -> pd.Series:
         return texts.map(score, na_action=None).astype("float64")
 
-    return docs.withColumn(column, F.pandas_udf(scores, "double")(text_or_empty()))
+    return short_batches(docs).withColumn(column, F.pandas_udf(scores, "double")(text_or_empty()))
 
 
 def corpus_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> ToxicityModel:
