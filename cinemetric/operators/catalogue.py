@@ -57,6 +57,18 @@ def genre_year_distribution(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def genre_rollup(by_year: DataFrame) -> DataFrame:
+    """(genre, year, count): the per-year counts, and totals with a null year.
+
+    Totals are rolled up from the per-year rows, so the records are shuffled
+    once. Their genres have no outer spaces; per-year genres are as written.
+    """
+    both = F.array(F.struct("genre", "year"),
+                   F.struct(F.trim("genre").alias("genre"), F.lit(None).cast("int").alias("year")))
+    return (by_year.select(F.explode(both).alias("g"), "count").groupBy("g.genre", "g.year")
+            .agg(F.sum("count").alias("count")))
+
+
 def genre_distribution(by_year: DataFrame) -> DataFrame:
     """(name, count): per-year counts rolled up over years, names trimmed."""
     return (by_year.groupBy(F.trim("genre").alias("name"))

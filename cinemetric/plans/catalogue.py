@@ -72,6 +72,11 @@ def genre_year_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.genre_year_distribution(catalogue_records(spark, base_dir, GENRES))
 
 
+def genre_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genre totals (null year) and per-year genre counts in one result."""
+    return ops.genre_rollup(genre_year_distribution(spark, base_dir))
+
+
 def movies_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalogue records per lenient release year; bad dates under -1."""
     return ops.movies_per_year(catalogue_records(spark, base_dir, NO_LISTS))

@@ -35,6 +35,13 @@ def test_genre_year_distribution(spark, data_dir, movies):
     assert_same(got, dict(brute.genre_year_distribution(movies)))
 
 
+def test_genre_rollup(spark, data_dir, movies):
+    got = as_map(cat.genre_rollup(spark, data_dir), ["genre", "year"], ["count"])
+    exp = dict(brute.genre_year_distribution(movies))
+    exp |= {(genre, None): n for genre, n in dict(brute.genre_totals(movies)).items()}
+    assert_same(got, exp)
+
+
 def test_genre_distribution_job_and_rerun(spark, data_dir, movies, tmp_dir):
     first = as_map(cat.genre_distribution_job(spark, data_dir, out_root=tmp_dir),
                    ["name"], ["count"])
