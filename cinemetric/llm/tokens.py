@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from functools import cached_property
 from struct import pack
 from unicodedata import normalize
 
@@ -17,7 +18,7 @@ import numpy as np
 import regex
 
 #: Words remembered by a Python worker, and characters of text looked up at once.
-MEMORY, AT_ONCE = 300_000, 1 << 20
+MEMORY, AT_ONCE = 150_000, 1 << 20
 
 
 class ByteLevelEncoder:
@@ -31,10 +32,9 @@ class ByteLevelEncoder:
 
     def __init__(self, definition: str):
         from tiktoken import Encoding
-        from tokenizers import Tokenizer
 
         tokenizer = json.loads(definition)
-        self.whole = Tokenizer.from_str(definition)
+        self.definition = definition
         self.added = [t["content"] for t in tokenizer["added_tokens"]]
         value = {c: b for b, c in enumerate(byte_characters())}
         plain = {w: i for w, i in tokenizer["model"]["vocab"].items() if w not in self.added}
@@ -42,6 +42,13 @@ class ByteLevelEncoder:
             bytes(value[c] for c in w): i for w, i in plain.items()})
         self.memory = _EncodedWords(self.quick)
 
+    @cached_property
+    def whole(self):
+        """The tokenizer itself, for texts that can't be put together from words."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.definition)
+
     def encode(self, text: str) -> bytes:
         first, *rest = text.split(" ")
         ids = list(map(self.memory.__getitem__, rest))
