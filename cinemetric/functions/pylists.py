@@ -47,7 +47,8 @@ def python_to_json(text: Column) -> Column:
 def _only_value(json: Column, ddl: str) -> Column:
     """The parsed value, or null if anything follows it: it must be an array's only element."""
     wrapped = F.from_json(F.concat(F.lit("["), json, F.lit("]")), f"array<{ddl}>", PY_JSON_OPTIONS)
-    return F.when(F.size(wrapped) == 1, wrapped[0])
+    # Bound to a variable, so the text is parsed once.
+    return F.transform(F.array(wrapped), lambda w: F.when(F.size(w) == 1, w[0]))[0]
 
 
 def looks_like_list(text: Column) -> Column:
