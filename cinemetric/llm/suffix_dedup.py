@@ -216,7 +216,10 @@ def repeated_ranges(docs: DataFrame, size: int = 100, crowd: int = 20_000,
     segments.
     """
     found = segments(docs, size)
-    repeated = anchors(docs, size).groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Stored, so that the join below stands between two plain shuffles and Spark can
+    # split an anchor that very many documents share.
+    repeated = stored(anchors(docs, size).groupBy("anchor").count().filter("count > 1").select("anchor"),
+                      "repeated-anchors")
     shared = stored(found.join(repeated, "anchor", "left_semi"), "shared-segments")
     span = ["doc_id", F.col("first").alias("low"), (F.col("last") + size).alias("high")]
     place = F.struct("doc_id", "first")
