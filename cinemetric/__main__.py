@@ -4,14 +4,17 @@
     python -m cinemetric batch avg_rate_by_genre <tables_dir> <out_root> [--min-count 5]
     python -m cinemetric batch avg_rate_by_company <tables_dir> <out_root>
     python -m cinemetric batch keyword_count <tables_dir> <out_root> [--strict]
+    python -m cinemetric files <movie_csv_dir> <keyword_csv_dir> <out_root>
     python -m cinemetric trends GENRES|KEYWORDS <source> <store> <checkpoint>
         [--format kafka|parquet] [--trigger "8 seconds"|availableNow]
     python -m cinemetric predict <source> <tables_dir> <sink> <checkpoint> [--format ...]
+        [--model <saved fitted model>]
     python -m cinemetric feed MOVIE|GENRES|KEYWORDS|REVIEW <tables_dir> <target> --draws N
 
 ``tables_dir`` holds the landed tables (``movie_lines.parquet`` and friends).
 Streams read Kafka when ``--format kafka`` (``source`` = bootstrap servers)
-and a folder of landed records otherwise.
+and a folder of landed records otherwise; ``--option name=value``, given as often
+as needed, sets an option of the source (group id, offsets, security, rate limit).
 """
 
 from __future__ import annotations
@@ -36,6 +39,13 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--min-count", type=int, default=5)
     b.add_argument("--strict", action="store_true")
 
+    c = sub.add_parser("files")
+    c.add_argument("movie_files")
+    c.add_argument("keyword_files")
+    c.add_argument("out_root")
+    c.add_argument("--min-count", type=int, default=5)
+    c.add_argument("--strict", action="store_true")
+
     t = sub.add_parser("trends")
     t.add_argument("topic", choices=("GENRES", "KEYWORDS"))
     t.add_argument("source")
@@ -51,6 +61,9 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("checkpoint")
     r.add_argument("--format", default="parquet")
     r.add_argument("--trigger", default="8 seconds")
+    r.add_argument("--model")
+    for stream in (t, r):
+        stream.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
 
     f = sub.add_parser("feed")
     f.add_argument("topic", choices=FEEDS)
@@ -80,18 +93,26 @@ def main(argv: list[str] | None = None) -> None:
         else:
             kw.keyword_count_job(spark, args.tables_dir, out_root=args.out_root,
                                  strict=args.strict)
+    elif args.command == "files":
+        from cinemetric.plans.files import run_from_files
+        run_from_files(spark, args.movie_files, args.keyword_files, args.out_root,
+                       min_count=args.min_count, strict=args.strict)
     elif args.command == "trends":
         from cinemetric.streaming import jobs
         q = jobs.start_trending(spark, args.source, args.topic, args.store, args.checkpoint,
-                                trigger=args.trigger, fmt=args.format)
+                                trigger=args.trigger, fmt=args.format,
+                                options=dict(o.split("=", 1) for o in args.option))
         q.awaitTermination()
     elif args.command == "predict":
+        from pyspark.ml import PipelineModel
+
         from cinemetric.plans.revenue import house_model
         from cinemetric.streaming import jobs
-        model = house_model(spark, args.tables_dir)
+        model = PipelineModel.load(args.model) if args.model else house_model(spark, args.tables_dir)
         q = jobs.start_revenue_prediction(spark, args.source, jobs._lookup(spark, args.tables_dir),
                                           model, args.sink, args.checkpoint,
-                                          trigger=args.trigger, fmt=args.format)
+                                          trigger=args.trigger, fmt=args.format,
+                                options=dict(o.split("=", 1) for o in args.option))
         q.awaitTermination()
     else:
         from cinemetric.operators import feeds

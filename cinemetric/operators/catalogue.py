@@ -299,16 +299,20 @@ def duplicate_movie_ids(records: DataFrame) -> DataFrame:
     """(id, lines, distinct_dates, identical) for ids on two or more lines.
 
     Two aggregation levels: (id, date) first, then id, so a heavily repeated
-    id never gathers its lines in one buffer.
+    id never gathers its lines in one buffer. Lines are compared by a 128-bit
+    hash, so their text isn't shuffled.
     """
     data = records.filter(F.col("movie_id").isNotNull())
-    per_date = (data.groupBy("movie_id", "release_date")
-                .agg(F.count(F.lit(1)).alias("n"), F.min("line").alias("lo"),
-                     F.max("line").alias("hi")))
+    hashes = {"a": F.xxhash64("line"), "b": F.xxhash64(F.lit(1), "line")}
+    per_date = (data.select("movie_id", "release_date", *[h.alias(c) for c, h in hashes.items()])
+                .groupBy("movie_id", "release_date")
+                .agg(F.count(F.lit(1)).alias("n"),
+                     *[f(c).alias(f"{c}_{f.__name__}") for c in hashes for f in (F.min, F.max)]))
     return (per_date.groupBy(F.col("movie_id").alias("id"))
             .agg(F.sum("n").cast("bigint").alias("lines"),
                  F.count("release_date").alias("distinct_dates"),
-                 (F.min("lo") == F.max("hi")).alias("identical"))
+                 ((F.min("a_min") == F.max("a_max"))
+                  & (F.min("b_min") == F.max("b_max"))).alias("identical"))
             .filter(F.col("lines") >= 2))
 
 

@@ -4,8 +4,7 @@ keyless JSON messages of the MOVIE, GENRES, KEYWORDS and REVIEW topics.
 Draw ``d`` picks page ``h('p') mod pages + 1`` and then rank
 ``h('i') mod rows_on_page`` among that page's rows ordered by position, with
 ``h`` an md5 of ``'<seed>:<label>:<d>'``. Draws are generated by ``spark.range``
-and joined to per-page sizes; only pages ``1..pages`` can be drawn, so that side
-holds at most ``pages`` rows and is broadcast on that proven bound.
+and joined to per-page sizes.
 """
 
 from __future__ import annotations
@@ -37,13 +36,19 @@ def sample_movies(spark: SparkSession, listing: DataFrame, n: int, seed: int = D
     draws = (spark.range(n).withColumnRenamed("id", "draw_id")
              .withColumn("page", (draw_value(seed, "p", draw_id) % pages + 1).cast("int"))
              .withColumn("h_i", draw_value(seed, "i", draw_id)))
-    picked = (draws.join(F.broadcast(sizes), "page")
+    picked = (draws.join(sizes, "page")
               .select("draw_id", "page", (F.col("h_i") % F.col("page_rows")).alias("rank")))
     ranked = in_range.withColumn(
         "rank", F.row_number().over(Window.partitionBy("page").orderBy("position")) - 1)
     return picked.join(ranked, ["page", "rank"]).drop("rank")
 
 
+def of_drawn_films(rows: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The rows whose ``movie_id`` was drawn, columns unchanged."""
+    films = drawn.select("movie_id").distinct()
+    return rows.join(films, "movie_id", "left_semi").select(*rows.columns)
+
+
 def movie_message() -> F.Column:
     """JSON text of a listing row in the MOVIE topic shape (id = movie_id)."""
     fields = [F.col("movie_id").alias("id") if f == "id" else F.col(f)
@@ -86,6 +91,7 @@ def review_feed(drawn: DataFrame, reviews: DataFrame, seed: int = DEFAULT_SEED)
     join, so candidate pairs never cross the network); only the picked reviews
     are then fetched whole, so review texts never travel through the join.
     """
+    reviews = of_drawn_films(reviews, drawn)
     ids = reviews.select("review_id", "movie_id",
                          F.col("author_details.rating").alias("rating")).distinct()
     rated_films = ids.filter(F.col("rating").isNotNull()).select("movie_id").distinct()

@@ -16,7 +16,7 @@ from cinemetric.operators import catalogue as ops
 from cinemetric.operators.graph import connected_components, star_edges
 from cinemetric.plans.store import (
     KeyedTable, new_run_id, result_folder, result_lines, write_result_folder)
-from cinemetric.session import scratch_dir, table
+from cinemetric.session import scratch_dir, table, written
 from cinemetric.sources.catalogue import (
     GENRE_ELEMENT, movie_catalogue, movie_records, split_movie_lines, spread_lines)
 from cinemetric.functions.pylists import with_object_list
@@ -93,9 +93,15 @@ def genre_distribution_job(spark: SparkSession, base_dir: str, out_root: str | N
     written), then replaces stored rows by ``name`` and by ``(genre, year)``.
     Returns the stored totals.
     """
-    out_root = out_root or scratch_dir(spark, "genre_distribution_job")
-    run_id = run_id or new_run_id()
-    by_year = ops.genre_year_distribution(catalogue_records(spark, base_dir, GENRES)).persist()
+    return store_genre_counts(catalogue_records(spark, base_dir, GENRES),
+                              out_root or scratch_dir(spark, "genre_distribution_job"),
+                              run_id or new_run_id())
+
+
+def store_genre_counts(records: DataFrame, out_root: str, run_id: str) -> DataFrame:
+    """Write and store the genre counts of typed catalogue records; returns the stored totals."""
+    spark = records.sparkSession
+    by_year = ops.genre_year_distribution(records).persist()
     try:
         totals = ops.genre_distribution(by_year)
         folder = result_folder(f"{out_root}/results", run_id, "dist_by_genre")
@@ -113,10 +119,15 @@ def genre_distribution_job(spark: SparkSession, base_dir: str, out_root: str | N
 
 def _rating_job(spark: SparkSession, base_dir: str, list_col: str, kind: str,
                 out_root: str | None, run_id: str | None, min_count: int) -> DataFrame:
-    out_root = out_root or scratch_dir(spark, kind)
-    run_id = run_id or new_run_id()
-    means = ops.average_rating_by(catalogue_records(spark, base_dir, (list_col,)), list_col,
-                                  min_count=min_count).persist()
+    return store_mean_ratings(catalogue_records(spark, base_dir, (list_col,)), list_col, kind,
+                              out_root or scratch_dir(spark, kind), run_id or new_run_id(), min_count)
+
+
+def store_mean_ratings(records: DataFrame, list_col: str, kind: str, out_root: str, run_id: str,
+                       min_count: int) -> DataFrame:
+    """Write and store the mean rating per name in ``list_col``; returns the stored means."""
+    spark = records.sparkSession
+    means = ops.average_rating_by(records, list_col, min_count=min_count).persist()
     try:
         write_result_folder(result_lines(means, F.col("name"), F.col("avg_rating")),
                             result_folder(f"{out_root}/results", run_id, kind))
@@ -229,5 +240,6 @@ def company_collaboration_components(spark: SparkSession, base_dir: str) -> Data
                        whole_number(F.col("c.id")).alias("node"))
                .filter(F.col("node").isNotNull())
                .distinct())
+    members = written(members, "company-films")
     comps = connected_components(members.select("node"), star_edges(members, "grp", "node"))
     return comps.select(F.col("node").alias("company_id"), "component", "size")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinemetric.functions.genres import with_primary_genre
 from cinemetric.operators import feeds, listing as lops, reviews as rops
 from cinemetric.plans.catalogue import NO_LISTS, catalogue_records
-from cinemetric.session import scratch_dir, table
+from cinemetric.session import scratch_dir, table, written
 from cinemetric.sources.catalogue import keyword_lists
 
 #: Draws taken by the feed jobs when no sample size is given.
@@ -155,7 +155,7 @@ def _feed(spark: SparkSession, base_dir: str, n: int, seed: int, pages: int) ->
 
 def _publish(spark: SparkSession, messages: DataFrame, topic: str,
              target: str | None) -> DataFrame:
-    # Draws are md5-derived, so the returned frame recomputes the same messages.
+    messages = written(messages, f"{topic.lower()}-messages")
     publish_messages(messages, topic, target or scratch_dir(spark, "topics"))
     return messages
 
@@ -180,8 +180,9 @@ def keyword_feed_publish(spark: SparkSession, base_dir: str, n: int = DEFAULT_DR
                          seed: int = feeds.DEFAULT_SEED, pages: int = feeds.DEFAULT_PAGES,
                          target: str | None = None) -> DataFrame:
     """Publish the keyword lists of sampled films as KEYWORDS messages."""
-    latest = lops.latest_keyword_lists(keyword_lists(table(spark, base_dir, "keyword_lines")))
-    msgs = feeds.keyword_feed(_feed(spark, base_dir, n, seed, pages), latest)
+    drawn = _feed(spark, base_dir, n, seed, pages)
+    lists = feeds.of_drawn_films(keyword_lists(table(spark, base_dir, "keyword_lines")), drawn)
+    msgs = feeds.keyword_feed(drawn, lops.latest_keyword_lists(lists))
     return _publish(spark, msgs, "KEYWORDS", target)
 
 

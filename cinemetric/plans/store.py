@@ -196,14 +196,14 @@ def result_lines(df: DataFrame, key: Column, value: Column) -> DataFrame:
             .select(F.concat_ws("\t", "_k", "_v").alias("value")))
 
 
-def write_result_folder(lines: DataFrame, folder: str) -> str:
-    """Write text lines into the folder of a run.
+def write_result_folder(rows: DataFrame, folder: str, fmt: str = "text") -> str:
+    """Write rows, by default text lines, into the folder of a run.
 
     A folder that is complete already is left as it is, so repeating a run under
     its id changes nothing; nothing is ever deleted.
     """
-    if not _exists(lines.sparkSession, f"{folder}/_SUCCESS"):
-        lines.write.mode("append").text(folder)
+    if not _exists(rows.sparkSession, f"{folder}/_SUCCESS"):
+        rows.write.mode("append").format(fmt).save(folder)
     return folder
 
 

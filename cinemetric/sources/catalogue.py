@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinemetric.functions.pylists import (
-    element_names, parse_list_text, parse_object_list, valid_list, with_computed,
-    with_object_list)
+    element_names, parse_list_text, valid_list, with_computed, with_object_list)
 from cinemetric.functions.values import decimal_number, whole_number
 
 #: The 24 positional fields of a catalogue line, in file order.
@@ -85,9 +84,14 @@ def read_movie_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MOVIE_CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
 
 
-def read_keyword_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read keyword CSV files directly: ``movie_id`` and ``keywords`` as text."""
-    return spark.read.schema(KEYWORD_CSV_SCHEMA).options(**CSV_OPTIONS).csv(path)
+def csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files, sub-folders included, as a table like the landed lines.
+
+    ``line_no`` is unique, but not consecutive.
+    """
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.monotonically_increasing_id().alias("line_no"), F.input_file_name().alias("source_file"),
+        F.col("value").alias("line"))
 
 
 def is_header() -> Column:
@@ -95,11 +99,6 @@ def is_header() -> Column:
     return F.coalesce(F.col("id") == "id", F.lit(False))
 
 
-def genre_list(col: str = "genres") -> Column:
-    """Parsed genre list (id, name) or null when the field is not a valid list."""
-    return parse_object_list(F.col(col), GENRE_ELEMENT)
-
-
 #: List fields that :func:`movie_records` can parse, by output column.
 LIST_FIELDS = {"genre_names": "genres", "company_names": "production_companies"}
 ALL_LISTS = tuple(LIST_FIELDS)

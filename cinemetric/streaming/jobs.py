@@ -59,9 +59,12 @@ def running_tag_counts(records: DataFrame, topic: str) -> DataFrame:
 
 def start_trending(spark: SparkSession, source: str, topic: str, store_root: str,
                    checkpoint: str, trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
-                   max_files_per_trigger: int | None = None):
-    """Start the running count of ``topic`` upserted into ``store_root`` by (_id, name)."""
-    records = read_topic_stream(spark, source, [topic], fmt=fmt,
+                   max_files_per_trigger: int | None = None, options: dict[str, str] | None = None):
+    """Start the running count of ``topic`` upserted into ``store_root`` by (_id, name).
+
+    ``options`` go to the source, such as a Kafka group id, offsets or security settings.
+    """
+    records = read_topic_stream(spark, source, [topic], fmt=fmt, options=options,
                                 max_files_per_trigger=max_files_per_trigger)
     store = KeyedTable(spark, store_root, ["_id", "name"])
     return runner.start(running_tag_counts(records, topic), checkpoint, output_mode="update",
@@ -247,13 +250,15 @@ def movie_features(records: DataFrame, lookup) -> DataFrame:
 
 def start_revenue_prediction(spark: SparkSession, source: str, lookup, model: PipelineModel,
                              sink_path: str, checkpoint: str,
-                             trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet"):
+                             trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
+                             options: dict[str, str] | None = None):
     """Score each arriving movie and append the rows to ``sink_path``.
 
     The file sink commits each batch through the checkpoint, so a restart
     neither skips nor repeats a batch; empty batches write no rows.
     """
-    records = read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt)
+    records = read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt,
+                                options=options)
     scored = score_revenue(movie_features(records, lookup), model)
     return runner.start(scored, checkpoint, sink_path=sink_path, trigger=trigger)
 
