@@ -261,13 +261,14 @@ def _cut(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, list[i
     return b"".join(data[a:b] for a, b in zip([0, *high], [*low, len(data)], strict=True)), low, high
 
 
-def without_repeats(docs: DataFrame, size: int = 100, **options) -> DataFrame:
+def without_repeats(docs: DataFrame, size: int = 100, as_text: bool = False, **options) -> DataFrame:
     """``docs`` plus ``kept`` (the remaining bytes), ``removed_from`` and ``removed_to``.
 
     The two arrays hold the start and end byte of each removed range. A null
     text is empty. Rows without an id stay whole. Ids are expected to be unique.
-    ``kept`` is binary, since a cut can fall inside a character. Other columns
-    stay; those of the same names are replaced.
+    ``kept`` is binary, since a cut can fall inside a character; with
+    ``as_text`` it is a string without such characters. Other columns stay;
+    those of the same names are replaced.
     """
     ranges = (repeated_ranges(docs.filter("doc_id is not null"), size, **options)
               .groupBy("doc_id").agg(F.sort_array(F.collect_list("low")).alias("_low"),
@@ -276,11 +277,14 @@ def without_repeats(docs: DataFrame, size: int = 100, **options) -> DataFrame:
     def cut(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.DataFrame:
         rows = [(t.encode("utf-8", "surrogatepass"), [], []) if a is None else _cut(t, a, b)
                 for t, a, b in zip(texts, lows, highs, strict=True)]
-        return pd.DataFrame(rows, columns=["kept", "removed_from", "removed_to"])
+        out = pd.DataFrame(rows, columns=["kept", "removed_from", "removed_to"])
+        return out.assign(kept=[b.decode("utf-8", "ignore") for b in out["kept"]]) if as_text else out
 
-    kind = "kept binary, removed_from array<int>, removed_to array<int>"
+    kind = f"kept {'string' if as_text else 'binary'}, removed_from array<int>, removed_to array<int>"
+    # Not deterministic, so that Spark doesn't run it again for each filter on its result.
+    cut = F.pandas_udf(cut, kind).asNondeterministic()
     return (docs.drop("kept", "removed_from", "removed_to").join(ranges, "doc_id", "left")
-            .withColumn("_cut", F.pandas_udf(cut, kind)(text_or_empty(), "_low", "_high"))
+            .withColumn("_cut", cut(text_or_empty(), "_low", "_high"))
             .select("*", "_cut.*").drop("_low", "_high", "_cut"))
 
 
@@ -300,14 +304,9 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Characters that a cut has split are dropped with it.
     """
     columns = docs.columns
-
-    def decode(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: b.decode("utf-8", "ignore"))
-
-    text = F.when(F.size("removed_from") == 0, F.col("text")).otherwise(
-        F.pandas_udf(decode, "string")("kept"))
     whole = F.size("removed_from") == 0
-    return (without_repeats(docs).withColumn("text", text)
+    return (without_repeats(docs, as_text=True)
+            .withColumn("text", F.when(whole, F.col("text")).otherwise(F.col("kept")))
             .filter(whole | F.col("text").rlike(WORD))
             .withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text")))
             .select(*columns))
