@@ -1,9 +1,10 @@
 """Fingerprints of texts as threshold-scaled sketches, in SQL functions only.
 
 A sketch holds the hashes of all five-word shingles that are below a fixed
-fraction of the hash range. Whether a shingle is kept depends on its hash alone,
-so the sketch of two texts together is the union of their sketches, and the
-share of a small document that a large one contains can be read off theirs.
+fraction of the hash range. Whether such a shingle is kept depends on its hash
+alone, so the share of a small document that a large one contains can be read
+off their sketches. The smallest hash is always kept, so that a short text with
+none below the threshold has a sketch too.
 A text of fewer than five words has itself as its only shingle, always kept.
 """
 
@@ -16,7 +17,7 @@ from cinemetric.llm.common import text_or_empty
 from cinemetric.session import table
 
 SHINGLE = 5
-#: One hash in 2^KEEP_BITS is kept. The kept ones are told apart by their last 32 bits.
+#: One hash in 2^KEEP_BITS is kept, and the smallest. The kept ones are told apart by their last 32 bits.
 KEEP_BITS = 2
 
 
@@ -26,12 +27,15 @@ def sketch(text: Column) -> Column:
                     r"[\x20\x09-\x0D]+")
 
     def shingles(found: Column) -> Column:
-        hashes = F.transform(F.sequence(F.lit(0), F.size(found) - SHINGLE),
-                             lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(SHINGLE)]))
-        kept = F.filter(hashes, lambda h: F.shiftrightunsigned(h, 64 - KEEP_BITS) == 0)
+        # With the first bit flipped, signed numbers are in the order of the unsigned hashes.
+        hashes = F.transform(F.sequence(F.lit(0), F.size(found) - SHINGLE), lambda i: F.xxhash64(
+            *[F.get(found, i + k) for k in range(SHINGLE)]).bitwiseXOR(F.lit(-(1 << 63))))
+        kept = F.transform(F.array(hashes), lambda all_: F.concat(
+            F.array(F.array_min(all_)),
+            F.filter(all_, lambda h: h < F.lit((1 << 64 - KEEP_BITS) - (1 << 63)))))[0]
         return F.when(F.size(found) < SHINGLE, F.array(F.xxhash64(found))).otherwise(kept)
 
-    # The one-element array binds the words to a variable, so they are split once.
+    # One-element arrays bind the words and hashes to variables, so they are made once.
     hashes = F.transform(F.array(words), shingles)[0]
     return F.array_sort(F.array_distinct(F.transform(
         hashes, lambda h: F.shiftright(F.shiftleft(h, 32), 32).cast("int"))))
