@@ -10,6 +10,8 @@ A text of fewer than five words has itself as its only shingle, always kept.
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +60,30 @@ def as_text(hashes: Column) -> Column:
         h.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0"))), "")
 
 
+def _key_range(docs: DataFrame, key: str, rows_each: int) -> Column:
+    """The number of a row's range of keys: 0 for the highest keys, the last for null.
+
+    The bounds are quantiles, so gaps between keys don't matter. A row's range
+    is found among every so many bounds first, then among those in between.
+    """
+    value = F.col(key).cast("long")
+    parts = docs.agg(F.count(key)).first()[0] // rows_each + 2
+    quantiles = docs.agg(F.percentile_approx(value, [i / parts for i in range(1, parts)],
+                                             max(10_000, 10 * parts))).first()[0]
+    bounds = [-(1 << 63), *sorted(set(quantiles or []))]
+    step = isqrt(len(bounds)) + 1
+
+    def reached(some: Column) -> Column:
+        return F.size(F.filter(some, lambda bound: bound <= value))
+
+    def constant(numbers: list[int]) -> Column:
+        return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+
+    passed = (reached(constant(bounds[::step])) - 1) * step
+    place = passed + reached(F.slice(constant(bounds), passed + 1, step))
+    return F.when(value.isNull(), len(bounds)).otherwise(len(bounds) - place)
+
+
 def with_next(docs: DataFrame, key: str, columns: list[str], rows_each: int = 4096) -> DataFrame:
     """``docs`` with ``next_*`` columns of the row that follows by descending ``key``.
 
@@ -68,12 +94,8 @@ def with_next(docs: DataFrame, key: str, columns: list[str], rows_each: int = 40
     each range, is small enough to be sent to all tasks: 16 bytes for every
     ``rows_each`` rows. Null keys come last; equal keys follow in any order.
     """
-    keys = docs.select(F.col(key).cast("long").alias("k"))
-    low, high, n = keys.agg(F.min("k"), F.max("k"), F.count(F.lit(1))).first()
-    low, high = low or 0, high or 0
-    width = max(1, (high - low + 1) * rows_each // max(1, n))
-    at = F.coalesce(F.floor((F.lit(high) - F.col(key)) / width), F.lit((high - low) // width + 1))
-    heads = keys.withColumnRenamed("k", key).groupBy(at.alias("_at")).agg(F.max(key).alias("_head"))
+    at = _key_range(docs, key, rows_each)
+    heads = docs.groupBy(at.alias("_at")).agg(F.max(key).alias("_head"))
     order = Window.orderBy("_at")
     before = F.coalesce(F.lag("_at").over(order), F.max("_at").over(Window.partitionBy()))
     copies = F.broadcast(heads.select("_head", before.alias("_before")).filter("_head is not null"))
