@@ -82,6 +82,28 @@ def thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
                                    .otherwise(0)).alias("threshold"))
 
 
+def _hash(key: str, seed: int = 0):
+    return F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit((1 << HASH_BITS) - 1))
+
+
+def _copies():
+    """How often the mix takes a row with a ``hash``, by its source's plan."""
+    return (F.col("whole") + (F.col("hash") < F.col("threshold")).cast("int")).cast("int")
+
+
+def mix_plan(rows: DataFrame, weights: tuple[int, ...] = (1, 2, 3), limit: float = 3.0) -> DataFrame:
+    """(source, source_size, target, whole, threshold) from rows of (source, size, hash)."""
+    targets = stored(
+        source_targets(rows, weights, limit)
+        .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(
+            F.col("target") / F.col("source_size") + 1e-12)).otherwise(0))
+        .withColumn("budget", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))),
+        "mix-targets")
+    cuts = thresholds(rows, targets).withColumnRenamed("source", "_cut_source")
+    return (targets.join(cuts, F.col("source").eqNullSafe(F.col("_cut_source")), "left")
+            .select("source", "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold")))
+
+
 def mix_sources(docs: DataFrame, size, key: str = "doc_id", weights: tuple[int, ...] = (1, 2, 3),
                 limit: float = 3.0, seed: int = 0) -> DataFrame:
     """(key, source, size, source_size, target, copies) for each row of ``docs``.
@@ -91,21 +113,10 @@ def mix_sources(docs: DataFrame, size, key: str = "doc_id", weights: tuple[int,
     with equal keys are taken together; a null key is a key like any other.
     Sources without words have target 0.
     """
-    hashed = F.xxhash64(F.lit(seed), F.col(key)).bitwiseAND(F.lit((1 << HASH_BITS) - 1))
-    rows = stored(docs.select(key, "source", size.cast("long").alias("size"), hashed.alias("hash")),
+    rows = stored(docs.select(key, "source", size.cast("long").alias("size"), _hash(key, seed).alias("hash")),
                   "mix-sizes")
-    targets = stored(
-        source_targets(rows, weights, limit)
-        .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(
-            F.col("target") / F.col("source_size") + 1e-12)).otherwise(0))
-        .withColumn("budget", F.greatest(F.lit(0.0), F.col("target") - F.col("whole") * F.col("source_size"))),
-        "mix-targets")
-    cuts = thresholds(rows, targets).withColumnRenamed("source", "_cut_source")
-    plan = (targets.join(cuts, F.col("source").eqNullSafe(F.col("_cut_source")), "left")
-            .select("source", "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold")))
-    copies = F.col("whole") + (F.col("hash") < F.col("threshold")).cast("int")
-    return _by_source(rows, plan).select(key, "source", "size", "source_size", "target",
-                                         copies.cast("int").alias("copies"))
+    return _by_source(rows, mix_plan(rows, weights, limit)).select(
+        key, "source", "size", "source_size", "target", _copies().alias("copies"))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +128,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def take_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it."""
-    copies = mix_sources(docs, F.regexp_count(text_or_empty(), F.lit(WORD))).select("doc_id", "copies")
-    return (docs.join(copies.filter("copies > 0"), "doc_id")
-            .withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
+    rows = stored(docs.select("source", size.alias("size"), _hash("doc_id").alias("hash")), "mix-sizes")
+    plan = F.broadcast(mix_plan(rows).select("source", "whole", "threshold"))
+    return (_by_source(docs.withColumn("hash", _hash("doc_id")), plan)
+            .withColumn("_copies", _copies()).filter("_copies > 0")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))
