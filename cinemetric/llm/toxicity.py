@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.common import fold, short_batches, text_or_empty
+from cinemetric.llm.common import fold, short_batches, stored, text_or_empty
 from cinemetric.session import table
 
 #: Terms that may replace each other without changing whether a text is toxic.
@@ -73,8 +73,7 @@ def swapped(found: set[str], groups=IDENTITY_TERMS) -> Iterator[set[str]]:
 
 
 def fit_model(examples: list[tuple[set[str], int]], groups=IDENTITY_TERMS,
-              swap_penalty: float = 10.0, ridge: float = 1e-5, max_features: int = 4096,
-              steps: int = 400) -> ToxicityModel:
+              swap_penalty: float = 10.0, ridge: float = 1e-5, steps: int = 400) -> ToxicityModel:
     """Fit the classifier on (words, label) pairs.
 
     Both labels weigh the same, however rare one is. Features must tell the labels apart
@@ -96,9 +95,8 @@ def fit_model(examples: list[tuple[set[str], int]], groups=IDENTITY_TERMS,
                    for k in (0, 1) if counts[k][f])
         return sqrt(max(0.0, 2 * gain))
 
-    scored = ((evidence(f), f) for f in counts[1].keys() | counts[0].keys())
-    chosen = sorted((s for s in scored if s[0] >= 4), reverse=True)[:max_features]
-    index = {f: i for i, f in enumerate(sorted({f for _, f in chosen} | identity))}
+    chosen = {f for f in counts[1].keys() | counts[0].keys() if evidence(f) >= 4}
+    index = {f: i for i, f in enumerate(sorted(chosen | identity))}
 
     def entries(sets) -> tuple[np.ndarray, np.ndarray]:
         pairs = [(r, index[f]) for r, s in enumerate(sets) for f in features(s) if f in index]
@@ -130,28 +128,27 @@ def fit_model(examples: list[tuple[set[str], int]], groups=IDENTITY_TERMS,
     return ToxicityModel(float(bias), {f: float(w[i]) for f, i in index.items() if w[i]})
 
 
-def fit_toxicity(labelled: DataFrame, max_per_label: int = 4000, **options) -> ToxicityModel:
-    """Fit on a table with ``text`` and ``toxic`` (0/1; rows with a null label don't count).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", max_per_label: int = 4000,
+                 **options) -> ToxicityModel:
+    """Fit on the ``text`` of ``docs`` and the ``toxic`` marks (0/1, others don't count) of ``labels``.
 
     The classifier is fitted on at most ``max_per_label`` texts of either label,
-    those with the smallest hashes, each distinct text once. Whole texts are
-    read; only their distinct words reach the driver.
+    those with the smallest hashes, each distinct text once. Only keys and
+    hashes are joined and grouped; the chosen texts are then read where they
+    lie, and their distinct words reach the driver.
     """
-    rows = (short_batches(labelled).filter(F.col("toxic").isin(0, 1))
-            .select(F.col("toxic").cast("int").alias("toxic"), text_or_empty().alias("text")))
-    distinct_words = F.pandas_udf(_distinct_words, "string")
-    examples = []
-    for label in (0, 1):
-        keys = (rows.filter(F.col("toxic") == label)
-                .select(F.xxhash64("text").alias("h")).distinct().orderBy("h").limit(max_per_label)
-                .agg(F.max("h")).first()[0])
-        if keys is None:
-            continue
-        sample = (rows.filter((F.col("toxic") == label) & (F.xxhash64("text") <= keys))
-                  .select(F.xxhash64("text").alias("h"), distinct_words("text").alias("w"))
-                  .groupBy("h").agg(F.first("w").alias("w")).orderBy("h").collect())
-        examples += [(set(r["w"].split()), label) for r in sample]
-    return fit_model(examples, **options)
+    marks = (labels.filter(F.col("toxic").isin(0, 1))
+             .select(F.col(key).alias("_key"), F.col("toxic").cast("int").alias("_label")))
+    texts = docs.select(F.col(key).alias("_key"), text_or_empty().alias("_text"))
+    hashed = texts.select("_key", F.xxhash64("_text").alias("_hash")).join(marks, "_key")
+    distinct = stored(hashed.groupBy("_label", "_hash").agg(F.min("_key").alias("_key")), "labelled-texts")
+    first, second = (distinct.filter(F.col("_label") == label).orderBy("_hash").limit(max_per_label)
+                     for label in (0, 1))
+    chosen = texts.join(F.broadcast(first.unionByName(second)), "_key").filter(F.xxhash64("_text") == F.col("_hash"))
+    found = F.pandas_udf(_distinct_words, "string")("_text")
+    sample = (short_batches(chosen).select("_label", "_hash", found.alias("_words"))
+              .dropDuplicates(["_label", "_hash"]).orderBy("_label", "_hash").collect())
+    return fit_model([(set(r["_words"].split()), r["_label"]) for r in sample], **options)
 
 
 def _distinct_words(texts: pd.Series) -> pd.Series:
@@ -183,9 +180,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
 
 def corpus_model(spark: SparkSession, tables_dir: str, docs: DataFrame) -> ToxicityModel:
     """The classifier learned from ``labels``, four of five folds of the documents."""
-    labels = table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    return fit_toxicity(docs.filter(fold("doc_id", 5) != 0).select("doc_id", "text")
-                        .join(labels, "doc_id"))
+    return fit_toxicity(docs.filter(fold("doc_id", 5) != 0), table(spark, tables_dir, "labels"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
