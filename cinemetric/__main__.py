@@ -9,12 +9,14 @@
         [--format kafka|parquet] [--trigger "8 seconds"|availableNow]
     python -m cinemetric predict <source> <tables_dir> <sink> <checkpoint> [--format ...]
         [--model <saved fitted model>]
+        [--refit]   fit the model anew on each batch; --model is then a saved definition
     python -m cinemetric feed MOVIE|GENRES|KEYWORDS|REVIEW <tables_dir> <target> --draws N
 
 ``tables_dir`` holds the landed tables (``movie_lines.parquet`` and friends).
 Streams read Kafka when ``--format kafka`` (``source`` = bootstrap servers)
 and a folder of landed records otherwise; ``--option name=value``, given as often
-as needed, sets an option of the source (group id, offsets, security, rate limit).
+as needed, sets an option of the source (group id, offsets, security, rate limit), and
+``--preview`` prints the first rows of each batch.
 """
 
 from __future__ import annotations
@@ -62,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--format", default="parquet")
     r.add_argument("--trigger", default="8 seconds")
     r.add_argument("--model")
+    r.add_argument("--refit", action="store_true")
     for stream in (t, r):
+        stream.add_argument("--preview", action="store_true")
         stream.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
 
     f = sub.add_parser("feed")
@@ -100,19 +104,24 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "trends":
         from cinemetric.streaming import jobs
         q = jobs.start_trending(spark, args.source, args.topic, args.store, args.checkpoint,
-                                trigger=args.trigger, fmt=args.format,
+                                trigger=args.trigger, fmt=args.format, preview=args.preview,
                                 options=dict(o.split("=", 1) for o in args.option))
         q.awaitTermination()
     elif args.command == "predict":
-        from pyspark.ml import PipelineModel
+        from pyspark.ml import Pipeline, PipelineModel
 
+        from cinemetric.operators.revenue import as_definition
         from cinemetric.plans.revenue import house_model
         from cinemetric.streaming import jobs
-        model = PipelineModel.load(args.model) if args.model else house_model(spark, args.tables_dir)
-        q = jobs.start_revenue_prediction(spark, args.source, jobs._lookup(spark, args.tables_dir),
-                                          model, args.sink, args.checkpoint,
-                                          trigger=args.trigger, fmt=args.format,
-                                options=dict(o.split("=", 1) for o in args.option))
+        if args.refit:
+            start = jobs.start_refit_each_batch
+            model = Pipeline.load(args.model) if args.model else as_definition(house_model(spark, args.tables_dir))
+        else:
+            start = jobs.start_revenue_prediction
+            model = PipelineModel.load(args.model) if args.model else house_model(spark, args.tables_dir)
+        q = start(spark, args.source, jobs.genre_lookup(spark, args.tables_dir), model, args.sink, args.checkpoint,
+                  trigger=args.trigger, fmt=args.format, preview=args.preview,
+                  options=dict(o.split("=", 1) for o in args.option))
         q.awaitTermination()
     else:
         from cinemetric.operators import feeds

@@ -1,33 +1,25 @@
-"""Genre-id resolution against the genre dimension (``genre_names``).
+"""Genre names for the ids in the genre dimension (``genre_names``).
 
-The dimension is tiny (19 genres), so the fast path turns it into a map literal:
-lookups then run inside the scan's generated code with no join and no shuffle.
-The literal is only built after the dimension's size is checked; a larger
-dimension takes the join path instead, which works at any size.
+The dimension is a fixed list of a few genres. It becomes a constant map in the
+query, so ids are resolved while rows are read, in tables and streams alike,
+without a join or a shuffle.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension that is inlined as a map literal.
-MAX_INLINE_GENRES = 10_000
 UNKNOWN = "Unknown"
 
 
-def genre_map(genre_names: DataFrame, max_entries: int = MAX_INLINE_GENRES) -> Column | None:
-    """``map<int,string>`` literal of the dimension, or None when it is too big."""
-    small = genre_names.select(F.col("genre_id").cast("int").alias("k"),
-                               F.col("name").alias("v"))
-    head = small.limit(max_entries + 1).collect()
-    if len(head) > max_entries:
-        return None
-    pairs = sorted({(r.k, r.v) for r in head if r.k is not None})
-    if not pairs:
-        return F.create_map().cast("map<int,string>")
-    flat = [F.lit(x) for kv in pairs for x in kv]
-    return F.create_map(*flat).cast("map<int,string>")
+def genre_map(genre_names: DataFrame) -> Column:
+    """Constant ``map<int,string>`` of the dimension; of an id's several names the first by order."""
+    rows = genre_names.filter("genre_id is not null").groupBy("genre_id").agg(F.min("name").alias("name")).collect()
+    ids, names = F.lit(json.dumps([r["genre_id"] for r in rows])), F.lit(json.dumps([r["name"] for r in rows]))
+    return F.map_from_arrays(F.from_json(ids, "array<int>"), F.from_json(names, "array<string>"))
 
 
 def resolve_with_map(ids: Column, lookup: Column) -> Column:
@@ -43,37 +35,11 @@ def primary_with_map(ids: Column, lookup: Column) -> Column:
     return F.coalesce(F.try_element_at(lookup, first), F.lit(UNKNOWN))
 
 
-def with_resolved_genres(df: DataFrame, ids_col: str, out_col: str,
-                         genre_names: DataFrame, row_key: list[str],
-                         max_inline: int = MAX_INLINE_GENRES) -> DataFrame:
-    """Add ``out_col`` = resolved names of ``ids_col``.
-
-    ``row_key`` must identify a row of ``df``; it is only used by the join path
-    that handles a dimension larger than ``max_inline``.
-    """
-    lookup = genre_map(genre_names, max_inline)
-    if lookup is not None:
-        return df.withColumn(out_col, resolve_with_map(F.col(ids_col), lookup))
-    exploded = (df.select(*row_key, F.posexplode(ids_col).alias("_pos", "_gid"))
-                .join(genre_names.select(F.col("genre_id").alias("_gid"),
-                                         F.col("name").alias("_gname")), "_gid"))
-    regrouped = (exploded.groupBy(*row_key)
-                 .agg(F.sort_array(F.collect_list(F.struct("_pos", "_gname"))).alias("_g")))
-    return (df.join(regrouped, row_key, "left")
-            .withColumn(out_col, F.coalesce(F.transform("_g", lambda s: s["_gname"]),
-                                            F.array().cast("array<string>")))
-            .drop("_g"))
+def with_resolved_genres(df: DataFrame, ids_col: str, out_col: str, genre_names: DataFrame) -> DataFrame:
+    """Add ``out_col`` = resolved names of ``ids_col``."""
+    return df.withColumn(out_col, resolve_with_map(F.col(ids_col), genre_map(genre_names)))
 
 
-def with_primary_genre(df: DataFrame, ids_col: str, out_col: str,
-                       genre_names: DataFrame, max_inline: int = MAX_INLINE_GENRES) -> DataFrame:
+def with_primary_genre(df: DataFrame, ids_col: str, out_col: str, genre_names: DataFrame) -> DataFrame:
     """Add ``out_col`` = name of the first genre id, or 'Unknown'."""
-    lookup = genre_map(genre_names, max_inline)
-    if lookup is not None:
-        return df.withColumn(out_col, primary_with_map(F.col(ids_col), lookup))
-    dim = genre_names.select(F.col("genre_id").cast("int").alias("_first"),
-                             F.col("name").alias("_pname"))
-    return (df.withColumn("_first", F.try_element_at(F.col(ids_col), F.lit(1)))
-            .join(dim, "_first", "left")
-            .withColumn(out_col, F.coalesce("_pname", F.lit(UNKNOWN)))
-            .drop("_first", "_pname"))
+    return df.withColumn(out_col, primary_with_map(F.col(ids_col), genre_map(genre_names)))

@@ -40,8 +40,8 @@ def python_to_json(text: Column) -> Column:
     for word, json_word in _BARE_WORDS:
         between = rf"(?:{_QUOTED}|[^'\"{word[0]}]++|{word[0]}(?!{word[1:]}\b))*+"
         out = F.regexp_replace(out, rf"\G({between}){word}\b", f"$1{json_word}")
-    # \xHH is a Latin-1 code point; JSON spells it \u00HH.
-    return F.regexp_replace(out, r"\\x([0-9a-fA-F]{2})", r"\\u00$1")
+    # \xHH is a Latin-1 code point; JSON spells it \u00HH. After an escaped backslash, x is just a letter.
+    return F.regexp_replace(out, r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
 
 
 def _only_value(json: Column, ddl: str) -> Column:

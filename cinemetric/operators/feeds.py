@@ -64,8 +64,6 @@ def movie_feed(drawn: DataFrame) -> DataFrame:
 def genre_feed(drawn: DataFrame, genre_names: DataFrame) -> DataFrame:
     """(draw_id, value): GENRES messages, ids resolved in order, unknown dropped."""
     lookup = genre_map(genre_names)
-    if lookup is None:
-        raise ValueError("genre dimension too large to inline")
     ids = F.coalesce(F.col("genre_ids"), F.array().cast("array<int>"))
     pairs = F.transform(ids, lambda i: F.struct(i.alias("id"),
                                                 F.try_element_at(lookup, i).alias("name")))

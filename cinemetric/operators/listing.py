@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from cinemetric.functions.genres import with_primary_genre, with_resolved_genres
 from cinemetric.operators.reviews import distinct_reviews, review_stats_per_movie
 
-LISTING_KEY = ["page", "position"]
-
 
 def first_listing_rows(listing: DataFrame, cols: list[str]) -> DataFrame:
     """One row per movie_id: ``cols`` from its smallest (page, position) row."""
@@ -27,7 +25,7 @@ def first_listing_rows(listing: DataFrame, cols: list[str]) -> DataFrame:
 
 def listing_genre_resolution(listing: DataFrame, genre_names: DataFrame) -> DataFrame:
     """(page, position, movie_id, genres, primary_genre) for every listing row."""
-    out = with_resolved_genres(listing, "genre_ids", "genres", genre_names, LISTING_KEY)
+    out = with_resolved_genres(listing, "genre_ids", "genres", genre_names)
     out = with_primary_genre(out, "genre_ids", "primary_genre", genre_names)
     return out.select("page", "position", "movie_id", "genres", "primary_genre")
 
@@ -92,7 +90,7 @@ def enriched_listing(listing: DataFrame, genre_names: DataFrame, lists: DataFram
                      reviews: DataFrame) -> DataFrame:
     """(movie_id, title, genres, keywords, reviews, rated): one row per listed film."""
     first = with_resolved_genres(first_listing_rows(listing, ["title", "genre_ids"]),
-                                 "genre_ids", "genres", genre_names, ["movie_id"])
+                                 "genre_ids", "genres", genre_names)
     keywords = latest_keyword_lists(lists).select("movie_id", F.col("names").alias("keywords"))
     stats = review_stats_per_movie(reviews).select("movie_id", "reviews", "rated")
     return (first.join(keywords, "movie_id", "left").join(stats, "movie_id", "left")

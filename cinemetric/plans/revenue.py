@@ -65,7 +65,7 @@ def save_definition(model: PipelineModel, path: str) -> str:
 
 def movie_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature rows of the landed MOVIE records (batch)."""
-    lookup = jobs._lookup(spark, base_dir)
+    lookup = jobs.genre_lookup(spark, base_dir)
     events = parse_movie_messages(table(spark, base_dir, "movie_messages"), lookup)
     return events.select(*rev.FEATURE_COLUMNS)
 
@@ -111,10 +111,10 @@ def revenue_prediction_job(spark: SparkSession, base_dir: str,
     model = model or house_model(spark, base_dir)
     root = scratch_dir(spark, "revenue_prediction")
     q = jobs.start_revenue_prediction(
-        spark, jobs._source(base_dir, "movie_messages"), jobs._lookup(spark, base_dir), model,
+        spark, jobs._source(base_dir, "movie_messages"), jobs.genre_lookup(spark, base_dir), model,
         f"{root}/movie_revenue_prediction", f"{root}/checkpoint")
     runner.run_to_completion(q)
-    return spark.read.parquet(f"{root}/movie_revenue_prediction")
+    return BatchLog(spark, f"{root}/movie_revenue_prediction").read(jobs.SCORED)
 
 
 def revenue_refit_each_batch(spark: SparkSession, base_dir: str,
@@ -126,9 +126,7 @@ def revenue_refit_each_batch(spark: SparkSession, base_dir: str,
         definition = rev.as_definition(fallback)
     root = scratch_dir(spark, "revenue_refit")
     q = jobs.start_refit_each_batch(
-        spark, jobs._source(base_dir, "movie_messages"), jobs._lookup(spark, base_dir),
+        spark, jobs._source(base_dir, "movie_messages"), jobs.genre_lookup(spark, base_dir),
         definition, f"{root}/scored", f"{root}/checkpoint", fallback=fallback)
     runner.run_to_completion(q)
-    return BatchLog(spark, f"{root}/scored").read(
-        "original_title string, primary_genre string, popularity double, vote_count bigint, "
-        "vote_average double, release_year int, revenue double")
+    return BatchLog(spark, f"{root}/scored").read(jobs.SCORED)

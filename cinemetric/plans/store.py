@@ -1,18 +1,12 @@
-"""Stored result tables that are replaced by key, and result folders.
+"""Stored tables with one row per key, tables of batches, and result folders.
 
-Parquet has no MERGE, and a Spark job must never overwrite the path it reads.
-A :class:`KeyedTable` therefore keeps immutable *versions* under its root::
+Parquet has no MERGE, and a job must never overwrite what it reads. A
+:class:`KeyedTable` therefore only appends; its readers keep the newest row of
+each key. An upsert costs the size of its rows, however large the table is.
 
-    <root>/v=00000000000000000003-delta-<attempt>/part-*.parquet
-    <root>/v=00000000000000000003-delta-<attempt>/_SUCCESS
-
-Each version goes to a fresh attempt folder; Spark writes ``_SUCCESS`` only
-after all tasks commit, so a failed attempt is invisible. An upsert always
-writes the next version. Repeating one, as a stream does with the batch it was
-stopped in, stores the same rows under the same keys again. Most upserts append
-a delta of the changed rows; a periodic base rewrite (``left_anti`` join of the
-stored rows against the update, plus the update) bounds what readers merge, and
-versions that this object wrote are removed once two newer bases exist.
+Result folders and a stream's batches are *published*: written to a hidden
+folder first and renamed once complete. Readers never see half of one, and
+writing one again after a crash changes nothing.
 
 Result folders keep the line format of the batch jobs: ``name<TAB>value`` text
 lines, with by-year rows ``genre,year<TAB>count`` in a ``by_year`` sub-folder.
@@ -21,7 +15,7 @@ lines, with by-year rows ``genre,year<TAB>count`` in a ``by_year`` sub-folder.
 from __future__ import annotations
 
 import os
-import re
+import time
 import uuid
 from datetime import datetime, timezone
 from hashlib import md5
@@ -29,8 +23,6 @@ from hashlib import md5
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VERSION = re.compile(r"^v=(\d{20})-(base|delta)-[0-9a-f]+$")
-
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -38,110 +30,71 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
+def publish(rows: DataFrame, folder: str, fmt: str = "parquet") -> bool:
+    """Write ``rows`` as a new folder that appears complete or not at all.
+
+    False, and nothing is written, if the folder is there already.
+    """
+    spark = rows.sparkSession
+    if _exists(spark, folder):
+        return False
+    parent, name = os.path.split(folder.rstrip("/"))
+    attempt = f"{parent}/.{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.format(fmt).save(attempt)
+    fs, source = _hadoop_fs(spark, attempt)
+    if not fs.rename(source, _hadoop_fs(spark, folder)[1]):
+        raise OSError(f"could not rename {attempt} to {folder}")
+    return True
+
+
+def newest_rows(rows: DataFrame, keys: list[str], newest: list[str]) -> DataFrame:
+    """For each combination of ``keys``, the row with the greatest ``newest`` columns."""
+    values = [c for c in rows.columns if c not in keys]
+    best = F.max_by(F.struct(*values), F.struct(*newest))
+    return (rows.groupBy(*keys).agg(best.alias("_row"))
+            .select(*[c if c in keys else F.col("_row")[c].alias(c) for c in rows.columns]))
+
+
 class KeyedTable:
-    """A stored table whose rows are replaced by ``keys``.
-
-    Versions are either a *base* (the whole table) or a *delta* (only the rows
-    of one upsert). An upsert writes a delta, so a streaming batch costs the
-    size of the batch, not of the table; every ``compact_every`` versions the
-    upsert writes a new base instead, which bounds the deltas a reader merges.
-    A reader takes the newest base and the deltas after it and keeps, per key,
-    the row of the newest version. Rows of one upsert must have distinct keys.
+    """A stored table with one row for each combination of ``keys``.
+
+    Of several rows with the same key, the one with the greatest ``newest`` columns
+    counts, in whatever order rows arrive. Without such columns it is the one stored
+    last. Storing the same rows again, as a stream does with the batch it was stopped
+    in, changes nothing.
+
+    Readers go through all rows ever stored. A table that is updated often should now
+    and then be copied by :meth:`copy_to`, which leaves the older rows behind.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str],
-                 compact_every: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = list(keys)
-        self.compact_every = max(1, compact_every)
-        self._made: list[tuple[int, str]] = []  # versions written by this object
-        self._bases: list[int] = []
-
-    # -- versions
-    def _live(self) -> list[tuple[int, str]]:
-        """(version, path) of the newest committed base and the deltas after it.
-
-        Looks from the newest version back, so older ones cost nothing.
-        """
-        out: list[tuple[int, str]] = []
-        for name in sorted(_list_dirs(self.spark, self.root), reverse=True):
-            m = _VERSION.match(name)
-            if m and _exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append((int(m.group(1)), f"{self.root}/{name}"))
-                if m.group(2) == "base":
-                    break
-        return out[::-1]
-
-    def latest_version(self) -> int | None:
-        live = self._live()
-        return live[-1][0] if live else None
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = f"{self.root}/v={version:020d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.mode("errorifexists").parquet(path)
-        self._made.append((version, path))
-        if kind == "base":
-            self._bases.append(version)
-            # Readers may still use the base before; what is older is superseded.
-            before = self._bases[-2] if len(self._bases) > 1 else 0
-            for old in [m for m in self._made if m[0] < before]:
-                fs, jpath = _hadoop_fs(self.spark, old[1])
-                fs.delete(jpath, True)
-                self._made.remove(old)
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], newest: tuple[str, ...] = ()):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.keys, self.newest = list(keys), list(newest)
+        self._last = 0
 
     def read(self, schema: str | None = None) -> DataFrame | None:
-        """The stored rows, or None (an empty frame of ``schema``) when empty."""
-        live = self._live()
-        if not live:
-            if schema is None:
-                return None
-            return self.spark.createDataFrame([], schema)
-        if len(live) == 1:
-            return self.spark.read.parquet(live[0][1])
-        parts = [self.spark.read.parquet(path).withColumn("_version", F.lit(v))
-                 for v, path in live]
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.unionByName(part)
-        values = [c for c in rows.columns if c not in self.keys and c != "_version"]
-        newest = F.max_by(F.struct(*values), F.col("_version"))
-        return (rows.groupBy(*self.keys).agg(newest.alias("_row"))
-                .select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-                .select(*[c for c in parts[0].columns if c != "_version"]))
-
-    # -- writes
-    def upsert(self, updates: DataFrame) -> int:
-        """Replace stored rows whose key occurs in ``updates``; keep the others.
-
-        Returns the version written. ``updates`` is always read to its end, as a
-        stateful stream requires.
-        """
-        live = self._live()
-        version = live[-1][0] + 1 if live else 1
-        if not live:
-            self._write(updates, version, "base")
-        elif len(live) >= self.compact_every:
-            updates = updates.persist()
-            old = self.read()
-            self._write(old.join(updates.select(*self.keys).distinct(), self.keys, "left_anti")
-                        .unionByName(updates.select(*old.columns)), version, "base")
-            updates.unpersist()
-        else:
-            self._write(updates, version, "delta")
-        return version
+        """The stored rows; before the first upsert None, or an empty frame of ``schema``."""
+        if not _exists(self.spark, self.root):
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        rows = self.spark.read.parquet(self.root)
+        return newest_rows(rows, self.keys, [*self.newest, "_stored_at"]).drop("_stored_at")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store rows in place of those with the same keys; others stay."""
+        # The clock gives the order of upserts, also across restarts; within a run it never stands still.
+        self._last = max(time.time_ns() // 1000, self._last + 1)
+        rows.withColumn("_stored_at", F.lit(self._last).cast("long")).write.mode("append").parquet(self.root)
+
+    def copy_to(self, root: str) -> KeyedTable:
+        """A new table at ``root`` with the current rows only."""
+        table = KeyedTable(self.spark, root, self.keys, tuple(self.newest))
+        table.upsert(self.read())
+        return table
 
 
 class OnceTable:
@@ -199,11 +152,10 @@ def result_lines(df: DataFrame, key: Column, value: Column) -> DataFrame:
 def write_result_folder(rows: DataFrame, folder: str, fmt: str = "text") -> str:
     """Write rows, by default text lines, into the folder of a run.
 
-    A folder that is complete already is left as it is, so repeating a run under
+    A folder that is there already is left as it is, so repeating a run under
     its id changes nothing; nothing is ever deleted.
     """
-    if not _exists(rows.sparkSession, f"{folder}/_SUCCESS"):
-        rows.write.mode("append").format(fmt).save(folder)
+    publish(rows, folder, fmt)
     return folder
 
 
@@ -212,39 +164,28 @@ def result_folder(results_root: str, run_id: str, kind: str) -> str:
     return os.path.join(results_root, run_id, kind)
 
 
-_BATCH = re.compile(r"^batch=(\d{20})-([0-9a-f]{8})-[0-9a-f]+$")
-
-
 class BatchLog:
-    """Append-only table written one micro-batch at a time.
+    """Append-only table of a stream's batches, each stored once.
 
-    Each batch lands in its own attempt folder and counts once committed; a
-    batch id that ``writer`` has committed already is skipped, so replays append
-    nothing. A stream's writer is its checkpoint: batch ids start anew with it.
+    A batch is published under its number, so repeating it after a crash adds nothing
+    and no earlier batch is looked at. A stream's ``writer`` is its checkpoint: batch
+    numbers start anew with it.
     """
 
     def __init__(self, spark: SparkSession, root: str, writer: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.writer = md5(writer.encode()).hexdigest()[:8]
-
-    def _committed(self) -> dict[tuple[int, str], str]:
-        out: dict[tuple[int, str], str] = {}
-        for name in sorted(_list_dirs(self.spark, self.root)):
-            m = _BATCH.match(name)
-            if m and _exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.setdefault((int(m.group(1)), m.group(2)), f"{self.root}/{name}")
-        return out
+        self.writer = f"w{md5(writer.encode()).hexdigest()[:8]}"
 
     def append(self, rows: DataFrame, batch_id: int) -> bool:
-        if (batch_id, self.writer) in self._committed():
-            return False
-        rows.write.mode("errorifexists").parquet(
-            f"{self.root}/batch={batch_id:020d}-{self.writer}-{uuid.uuid4().hex[:12]}")
-        return True
+        """Store a batch; False if it is stored already."""
+        folder = f"{self.root}/writer={self.writer}"
+        fs, path = _hadoop_fs(self.spark, folder)
+        fs.mkdirs(path)
+        return publish(rows, f"{folder}/batch={batch_id}")
 
     def read(self, schema: str) -> DataFrame:
-        paths = [p for _, p in sorted(self._committed().items())]
-        if not paths:
+        """The rows of all batches."""
+        if not _exists(self.spark, self.root):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(self.root).drop("writer", "batch")

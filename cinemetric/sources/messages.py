@@ -85,7 +85,11 @@ MOVIE_MESSAGE_FIELDS = {
 
 
 def json_value(text: Column) -> Column:
-    """The JSON value that makes up the whole text, as a variant; else null."""
+    """The JSON value that makes up the whole text, as a variant; else null.
+
+    Of a key that an object repeats, the last value counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", STRICT_JSON)
     return F.when(F.size(wrapped) == 1, wrapped[0])
 

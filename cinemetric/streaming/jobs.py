@@ -22,13 +22,14 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.genres import genre_map
+from cinemetric.functions.pylists import with_computed
 from cinemetric.operators.revenue import filter_garbled_titles, score_revenue
 from cinemetric.plans.messages import TAG_ELEMENTS_CTE
-from cinemetric.plans.store import BatchLog, KeyedTable, OnceTable
+from cinemetric.plans.store import BatchLog, KeyedTable, OnceTable, newest_rows
 from cinemetric.session import scratch_dir, table
 from cinemetric.sources.messages import (
     explode_tags, movie_object, parse_movie_messages, read_topic_stream)
@@ -41,11 +42,9 @@ def _source(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
-def _lookup(spark: SparkSession, base_dir: str):
-    lookup = genre_map(table(spark, base_dir, "genre_names"))
-    if lookup is None:
-        raise ValueError("genre dimension too large to inline in a stream")
-    return lookup
+def genre_lookup(spark: SparkSession, base_dir: str) -> Column:
+    """The genre names of a folder of tables, as a constant for :func:`parse_movie_messages`."""
+    return genre_map(table(spark, base_dir, "genre_names"))
 
 
 # ---------------------------------------------------------------- running counts
@@ -59,16 +58,18 @@ def running_tag_counts(records: DataFrame, topic: str) -> DataFrame:
 
 def start_trending(spark: SparkSession, source: str, topic: str, store_root: str,
                    checkpoint: str, trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
-                   max_files_per_trigger: int | None = None, options: dict[str, str] | None = None):
+                   max_files_per_trigger: int | None = None, options: dict[str, str] | None = None,
+                   preview: bool = False):
     """Start the running count of ``topic`` upserted into ``store_root`` by (_id, name).
 
     ``options`` go to the source, such as a Kafka group id, offsets or security settings.
+    ``preview`` prints the first rows of each batch.
     """
     records = read_topic_stream(spark, source, [topic], fmt=fmt, options=options,
                                 max_files_per_trigger=max_files_per_trigger)
     store = KeyedTable(spark, store_root, ["_id", "name"])
     return runner.start(running_tag_counts(records, topic), checkpoint, output_mode="update",
-                        foreach_batch=runner.upsert_each_batch(store), trigger=trigger)
+                        foreach_batch=runner.upsert_each_batch(store, preview), trigger=trigger)
 
 
 def _trending(spark: SparkSession, base_dir: str, topic: str, name: str) -> DataFrame:
@@ -145,11 +146,18 @@ def top_keywords_sliding(spark: SparkSession, base_dir: str, k: int = 10) -> Dat
 
 # ---------------------------------------------------------------- MOVIE records
 
+def _movie_records(spark: SparkSession, source: str, fmt: str, options: dict[str, str] | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The MOVIE topic; a landed folder holds nothing else."""
+    return read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt, options=options,
+                             max_files_per_trigger=max_files_per_trigger)
+
+
 def movie_message_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed movie events from the MOVIE stream, appended to a table."""
     root = scratch_dir(spark, "movie_events")
     records = read_topic_stream(spark, _source(base_dir, "movie_messages"))
-    events = parse_movie_messages(records, _lookup(spark, base_dir))
+    events = parse_movie_messages(records, genre_lookup(spark, base_dir))
     q = runner.start(events, f"{root}/checkpoint", sink_path=f"{root}/table")
     runner.run_to_completion(q)
     return spark.read.parquet(f"{root}/table")
@@ -161,10 +169,9 @@ OFFSETS_PER_FOLDER = 1_000_000
 
 def start_dedup(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                 trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
-                max_files_per_trigger: int | None = None):
+                max_files_per_trigger: int | None = None, options: dict[str, str] | None = None):
     """Append each MOVIE record that ``store_root`` doesn't hold yet, however late it comes."""
-    records = read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt,
-                                max_files_per_trigger=max_files_per_trigger)
+    records = _movie_records(spark, source, fmt, options, max_files_per_trigger)
     folder = F.concat_ws("-", "kafka_partition", F.floor(F.col("msg_offset") / OFFSETS_PER_FOLDER))
     rows = records.select("kafka_partition", "msg_offset", "ts", "value", folder.alias("offsets"))
     store = OnceTable(spark, store_root, ["kafka_partition", "msg_offset"], "offsets")
@@ -182,14 +189,13 @@ def movie_message_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def start_activity(spark: SparkSession, source: str, root: str, checkpoint: str,
                    trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
-                   max_files_per_trigger: int | None = None) -> tuple:
+                   max_files_per_trigger: int | None = None, options: dict[str, str] | None = None) -> tuple:
     """Keep the counts of :func:`movie_activity_hourly` under ``root``.
 
     Records are stored once, by hour; a batch counts anew only the hours that
     it touches, late ones included. Returns the query and the table of counts.
     """
-    records = read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt,
-                                max_files_per_trigger=max_files_per_trigger)
+    records = _movie_records(spark, source, fmt, options, max_files_per_trigger)
     rows = records.select("kafka_partition", "msg_offset", movie_object(F.col("value"))["id"].alias("movie_id"),
                           F.floor(F.unix_seconds("ts") / 3600).cast("string").alias("hour"))
     seen = OnceTable(spark, f"{root}/records", ["kafka_partition", "msg_offset"], "hour")
@@ -215,27 +221,91 @@ def movie_activity_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.read("window_start timestamp, records bigint, movies bigint")
 
 
-def approx_distinct_movies_hourly_stream(spark: SparkSession, base_dir: str,
-                                         lg_config_k: int = 16) -> DataFrame:
-    """Streaming HLL estimate of distinct movie ids per UTC hour of record time.
+def start_distinct_movies(spark: SparkSession, source: str, root: str, checkpoint: str,
+                          trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
+                          max_files_per_trigger: int | None = None, options: dict[str, str] | None = None,
+                          lg_config_k: int = 16) -> tuple:
+    """Keep the estimates of :func:`approx_distinct_movies_hourly_stream` under ``root``.
+
+    Every batch stores one HLL sketch for each hour it touches, however late its records
+    are, and merges only these hours' sketches into new estimates. Merging a sketch twice
+    changes nothing, so replayed records and batches don't count again. Returns the query
+    and the table of estimates.
+    """
+    movies = _movie_records(spark, source, fmt, options, max_files_per_trigger).select(
+        F.floor(F.unix_seconds("ts") / 3600).alias("hour"), movie_object(F.col("value"))["id"].alias("id"))
+    estimates = KeyedTable(spark, f"{root}/estimates", ["window_start"])
+
+    def merge(batch: DataFrame, _: int) -> None:
+        sketches = (batch.filter("id is not null").groupBy("hour")
+                    .agg(F.hll_sketch_agg("id", lg_config_k).alias("sketch"))).persist()
+        try:
+            hours = [r["hour"] for r in sketches.select("hour").collect()]
+            if hours:
+                sketches.write.mode("append").partitionBy("hour").parquet(f"{root}/sketches")
+                stored = (spark.read.schema(sketches.schema).option("basePath", f"{root}/sketches")
+                          .parquet(*[f"{root}/sketches/hour={h}" for h in hours]))
+                estimates.upsert(stored.groupBy(F.timestamp_seconds(F.col("hour") * 3600).alias("window_start"))
+                                 .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("est_movies")))
+        finally:
+            sketches.unpersist()
+
+    return runner.start(movies, checkpoint, foreach_batch=merge, trigger=trigger), estimates
+
+
+def approx_distinct_movies_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct movie ids per UTC hour of record time, late records included.
 
-    The state per open hour is an HLL sketch: exact while an hour names few
-    films (list and set modes) and at most 2^lgK one-byte registers
-    otherwise, about 0.4% relative error at lgK=16.
+    An hour's sketch is exact while it names few films, and about 0.4% off otherwise.
     """
     root = scratch_dir(spark, "distinct_movies_hourly")
-    records = read_topic_stream(spark, _source(base_dir, "movie_messages"))
-    ids = (records.select("ts", movie_object(F.col("value"))["id"].alias("id"))
-           .filter(F.col("id").isNotNull()).withWatermark("ts", LATENESS))
-    est = (ids.groupBy(F.window("ts", "1 hour").alias("w"))
-           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k))
-                .cast("bigint").alias("est_movies"))
-           .select(F.col("w.start").alias("window_start"), "est_movies"))
-    store = KeyedTable(spark, f"{root}/table", ["window_start"])
-    q = runner.start(est, f"{root}/checkpoint", output_mode="update",
-                     foreach_batch=runner.upsert_each_batch(store))
-    runner.run_to_completion(q)
-    return store.read("window_start timestamp, est_movies bigint")
+    query, estimates = start_distinct_movies(spark, _source(base_dir, "movie_messages"), root, f"{root}/checkpoint")
+    runner.run_to_completion(query)
+    return estimates.read("window_start timestamp, est_movies bigint")
+
+
+# ---------------------------------------------------------------- newest state of each film
+
+#: Fields of a MOVIE record that the live table keeps.
+LIVE_FIELDS = ["original_title", "release_date", "popularity", "vote_count", "vote_average"]
+#: What makes a record newer than another; a replayed record is equal in all three.
+RECORD_ORDER = ("updated_at", "kafka_partition", "msg_offset")
+
+
+def movie_states(records: DataFrame) -> DataFrame:
+    """The film states that MOVIE records carry, each with its id and place in time."""
+    parsed = with_computed(records, {"_m": movie_object(F.col("value"))}).filter("_m.id is not null")
+    return parsed.select("_m.id", F.col("ts").alias("updated_at"), "kafka_partition", "msg_offset",
+                         *[f"_m.{c}" for c in LIVE_FIELDS])
+
+
+def start_live_table(spark: SparkSession, source: str, store_root: str, checkpoint: str,
+                     trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
+                     max_files_per_trigger: int | None = None, options: dict[str, str] | None = None,
+                     preview: bool = False) -> tuple:
+    """Keep the newest state of each film in a table at ``store_root``.
+
+    Each batch is first reduced to one row per film, then stored. Whether a row is newer is
+    decided by its record, not by its arrival, so batches may hold old records, repeat or
+    come in any order. Returns the query and the table.
+    """
+    records = _movie_records(spark, source, fmt, options, max_files_per_trigger)
+    films = KeyedTable(spark, store_root, ["id"], newest=RECORD_ORDER)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        runner.upsert_each_batch(films, preview)(newest_rows(batch, ["id"], list(RECORD_ORDER)), batch_id)
+
+    return runner.start(movie_states(records), checkpoint, foreach_batch=store, trigger=trigger), films
+
+
+def live_movie_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The newest known state of every film named in MOVIE records, for pages that show current figures."""
+    root = scratch_dir(spark, "live_movies")
+    query, films = start_live_table(spark, _source(base_dir, "movie_messages"), f"{root}/table", f"{root}/checkpoint")
+    runner.run_to_completion(query)
+    return films.read("id bigint, updated_at timestamp, original_title string, release_date string, "
+                      "popularity double, vote_count bigint, vote_average double").select(
+        "id", "updated_at", *LIVE_FIELDS)
 
 
 # ---------------------------------------------------------------- scoring
@@ -248,25 +318,31 @@ def movie_features(records: DataFrame, lookup) -> DataFrame:
         "release_year"))
 
 
+#: The scored rows that the prediction streams store.
+SCORED = ("original_title string, primary_genre string, popularity double, vote_count bigint, "
+          "vote_average double, release_year int, revenue double")
+
+
 def start_revenue_prediction(spark: SparkSession, source: str, lookup, model: PipelineModel,
                              sink_path: str, checkpoint: str,
                              trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
-                             options: dict[str, str] | None = None):
-    """Score each arriving movie and append the rows to ``sink_path``.
+                             options: dict[str, str] | None = None, preview: bool = False,
+                             max_files_per_trigger: int | None = None):
+    """Score each arriving movie and append the rows to the :class:`BatchLog` at ``sink_path``.
 
-    The file sink commits each batch through the checkpoint, so a restart
-    neither skips nor repeats a batch; empty batches write no rows.
+    A restart neither skips nor repeats a batch. ``preview`` prints the first rows of each.
     """
-    records = read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt,
-                                options=options)
+    records = _movie_records(spark, source, fmt, options, max_files_per_trigger)
     scored = score_revenue(movie_features(records, lookup), model)
-    return runner.start(scored, checkpoint, sink_path=sink_path, trigger=trigger)
+    log = BatchLog(spark, sink_path, writer=checkpoint)
+    return runner.start(scored, checkpoint, foreach_batch=runner.append_each_batch(log, preview), trigger=trigger)
 
 
 def start_refit_each_batch(spark: SparkSession, source: str, lookup, definition,
                            out_root: str, checkpoint: str,
                            trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
-                           fallback: PipelineModel | None = None):
+                           fallback: PipelineModel | None = None, options: dict[str, str] | None = None,
+                           preview: bool = False):
     """Refit ``definition`` (a ``Pipeline``) on every non-empty micro-batch
     before scoring it; each batch's rows are appended to a :class:`BatchLog`.
 
@@ -274,11 +350,11 @@ def start_refit_each_batch(spark: SparkSession, source: str, lookup, definition,
     with; it is scored with ``fallback`` when given. Any other error stops the
     stream.
     """
-    records = read_topic_stream(spark, source, ["MOVIE"] if fmt == "kafka" else None, fmt=fmt)
+    records = _movie_records(spark, source, fmt, options)
     events = parse_movie_messages(records, lookup).select(
         "original_title", "primary_genre", "popularity", "vote_count", "vote_average",
         "release_year")
-    log = BatchLog(spark, out_root, writer=checkpoint)
+    append = runner.append_each_batch(BatchLog(spark, out_root, writer=checkpoint), preview)
     numbers = ["popularity", "vote_count", "vote_average", "release_year"]
 
     def score(batch: DataFrame, batch_id: int) -> None:
@@ -288,7 +364,7 @@ def start_refit_each_batch(spark: SparkSession, source: str, lookup, definition,
         try:
             known = batch.agg(*[F.count(c) for c in numbers]).first()
             model = definition.fit(batch) if fallback is None or all(known) else fallback
-            log.append(score_revenue(filter_garbled_titles(batch), model), batch_id)
+            append(score_revenue(filter_garbled_titles(batch), model), batch_id)
         finally:
             batch.unpersist()
 

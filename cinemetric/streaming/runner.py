@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cinemetric.plans.store import KeyedTable
+from cinemetric.plans.store import BatchLog, KeyedTable
 
 AVAILABLE_NOW = "availableNow"
 DEFAULT_INTERVAL = "8 seconds"
@@ -60,3 +60,12 @@ def upsert_each_batch(store: KeyedTable,
             batch.show(10, truncate=False)
         store.upsert(batch)
     return write
+
+
+def append_each_batch(log: BatchLog, preview: bool = False) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function adding each batch to ``log`` once; ``preview`` as above."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if preview:
+            batch.show(10, truncate=False)
+        log.append(batch, batch_id)
+    return write

@@ -46,6 +46,19 @@ def test_movie_fields_of_another_json_type_are_null(spark):
     assert (got[3].id, got[3].genre_ids, got[3].popularity) == (None, [], 0.25)
 
 
+def test_the_last_of_a_repeated_key_counts(spark):
+    movies = _each(spark, ['{"id": 1, "id": 2}', '{"id": 3, "more": {"a": 1, "a": 2}}'], movie_object)
+    assert [m.id for m in movies] == [2, 3]
+    tags = _each(spark, ['[{"id": 1, "name": "a", "name": "b"}, {"id": 2, "name": "c"}]'], tag_elements)
+    assert [tuple(e) for e in tags[0]] == [(1, "b"), (2, "c")]
+
+
+def test_escapes_in_names(spark):
+    texts = [repr([{"name": name}]) for name in ("a\\x41", "a\\\\x41", "é\\", "\x07\xa0")] + [r"[{'name': 'a\x41\x42'}]"]
+    got = _each(spark, texts, parse_object_list)
+    assert [e[0].name for e in got] == ["a\\x41", "a\\\\x41", "é\\", "\x07\xa0", "aAB"]
+
+
 def test_months_are_utc_in_any_session_time_zone(spark):
     at = dt.datetime(2026, 3, 1, 1, tzinfo=dt.timezone.utc)
     reviews = spark.createDataFrame([("r1", 1, "x", at, (5.0,))], "review_id string, movie_id long, "

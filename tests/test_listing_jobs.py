@@ -219,18 +219,13 @@ def test_review_length_by_genre(spark, data_dir):
         assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * len(ws))
 
 
-def test_genre_join_path_matches_the_inlined_map(spark, data_dir):
+def test_genres_of_any_number_resolve(spark):
     from cinemetric.functions.genres import with_primary_genre, with_resolved_genres
-    listing = spark.read.parquet(os.path.join(data_dir, "discover_movies.parquet"))
-    dims = spark.read.parquet(os.path.join(data_dir, "genre_names.parquet"))
-    key = ["page", "position"]
-
-    def resolve(limit):
-        out = with_resolved_genres(listing, "genre_ids", "genres", dims, key, max_inline=limit)
-        out = with_primary_genre(out, "genre_ids", "primary", dims, max_inline=limit)
-        return {(r.page, r.position): (list(r.genres), r.primary) for r in out.collect()}
-
-    assert resolve(0) == resolve(10_000)
+    dims = spark.range(20_000).selectExpr("cast(id as int) as genre_id", "concat('genre ', id) as name")
+    rows = spark.createDataFrame([([19_999, -1, 3],), ([-1, 5],), ([],), (None,)], "ids array<int>")
+    out = with_primary_genre(with_resolved_genres(rows, "ids", "genres", dims), "ids", "primary", dims)
+    assert [(r.genres, r.primary) for r in out.collect()] == [
+        (["genre 19999", "genre 3"], "genre 19999"), (["genre 5"], "Unknown"), ([], "Unknown"), ([], "Unknown")]
 
 
 def test_listing_rank_drift_by_hand(spark, data_dir):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -59,33 +60,40 @@ def test_result_lines_write_null_as_empty_field(spark):
     assert lines == ["x\t", "y\t1.5"]
 
 
-def test_deltas_and_bases_give_the_same_table(spark, tmp_dir):
-    import random
+def test_many_upserts_leave_the_last_row_of_each_key(spark, tmp_dir):
     rnd = random.Random(7)
-    truth = {}
-    stores = [KeyedTable(spark, os.path.join(tmp_dir, f"t{k}"), ["name"], compact_every=k)
-              for k in (1, 2, 5)]
-    for batch in range(7):
+    truth, store = {}, KeyedTable(spark, os.path.join(tmp_dir, "t"), ["name"])
+    for _ in range(7):
         rows = {f"k{rnd.randrange(12)}": rnd.randrange(100) for _ in range(5)}
         truth.update(rows)
-        df = spark.createDataFrame(sorted(rows.items()), "name string, count long")
-        for store in stores:
-            store.upsert(df)
-            store.upsert(df)
-    for store in stores:
-        assert {r.name: r["count"] for r in store.read().collect()} == truth
-        assert store.read().columns == ["name", "count"]
-
-
-def test_work_per_upsert_stays_flat_and_old_versions_go(spark, tmp_dir):
-    root = os.path.join(tmp_dir, "t")
-    store = KeyedTable(spark, root, ["name"], compact_every=3)
-    rows = spark.createDataFrame([("a", 1)], "name string, count long")
-    for _ in range(14):
-        store.upsert(rows)
-        assert len(store._live()) <= 3
-    assert len(os.listdir(root)) <= 7
-    assert [tuple(r) for r in store.read().collect()] == [("a", 1)]
+        for _ in range(2):
+            store.upsert(spark.createDataFrame(sorted(rows.items()), "name string, count long"))
+    copy = store.copy_to(os.path.join(tmp_dir, "copy"))
+    for table in (store, copy):
+        assert {r.name: r["count"] for r in table.read().collect()} == truth
+        assert table.read().columns == ["name", "count"]
+    assert spark.read.parquet(copy.root).count() == len(truth)
+    copy.upsert(spark.createDataFrame([("k0", -1)], "name string, count long"))
+    assert {r.name: r["count"] for r in copy.read().collect()} == truth | {"k0": -1}
+
+
+def test_the_newest_row_stays_in_whatever_order_rows_arrive(spark, tmp_dir):
+    rows = [("a", 3, "new"), ("a", 1, "old"), ("b", 1, None), ("b", None, "undated")]
+    for i, order in enumerate((rows, rows[::-1])):
+        store = KeyedTable(spark, os.path.join(tmp_dir, f"t{i}"), ["name"], newest=("at",))
+        for row in order:
+            store.upsert(spark.createDataFrame([row], "name string, at int, value string"))
+        assert sorted(map(tuple, store.read().collect())) == [("a", 3, "new"), ("b", 1, None)]
+
+
+def test_an_attempt_that_crashed_is_neither_read_nor_in_the_way(spark, tmp_dir):
+    log = BatchLog(spark, os.path.join(tmp_dir, "log"), writer="w")
+    rows = spark.createDataFrame([(1,)], "x int")
+    log.append(rows, 0)
+    # What a crash leaves: part of the batch, not yet renamed.
+    rows.write.parquet(f"{log.root}/writer={log.writer}/.batch=1-0123")
+    assert log.read("x int").count() == 1
+    assert log.append(rows, 1) and log.read("x int").count() == 2
 
 
 def test_once_table_keeps_each_key_once(spark, tmp_dir):
