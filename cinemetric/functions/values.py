@@ -43,7 +43,11 @@ def lenient_year(text: Column) -> Column:
     return F.coalesce(F.when(matched, F.year(rolled)), F.lit(-1)).cast("int")
 
 
+def strict_date(text: Column) -> Column:
+    """A valid ``yyyy-MM-dd`` date, else null (empty text included)."""
+    return F.when(text.rlike(STRICT_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+
+
 def strict_year(text: Column) -> Column:
     """Year of a valid ``yyyy-MM-dd`` date, else null (empty text included)."""
-    return F.when(text.rlike(STRICT_DATE),
-                  F.year(F.try_to_date(text, "yyyy-MM-dd"))).cast("int")
+    return F.year(strict_date(text)).cast("int")

@@ -63,6 +63,28 @@ def train_revenue_model(training: DataFrame) -> PipelineModel:
     return revenue_pipeline().fit(training)
 
 
+def film_value_pipeline(label_col: str = "revenue") -> Pipeline:
+    """Unfitted pipeline from the feature columns to ``predicted_revenue``, for films of any size.
+
+    Revenues and vote counts span many orders of magnitude, so it works on their
+    logarithms: a few huge films don't set the level for all others.
+    """
+    def log_of(c: str) -> str:
+        value = f"CAST({c} AS DOUBLE)"
+        return f"SIGN({value}) * LOG1P(ABS({value}))" if c != "release_year" else value
+
+    numbers = SQLTransformer(statement="SELECT *, " + ", ".join(f"{log_of(c)} AS {c}_d" for c in NUMERIC)
+                             + " FROM __THIS__")
+    impute = Imputer(inputCols=[f"{c}_d" for c in NUMERIC], outputCols=[f"{c}_f" for c in NUMERIC], strategy="median")
+    index = StringIndexer(inputCol="primary_genre", outputCol="genre_idx", handleInvalid="keep")
+    encode = OneHotEncoder(inputCols=["genre_idx"], outputCols=["genre_vec"], handleInvalid="keep", dropLast=False)
+    assemble = VectorAssembler(inputCols=[f"{c}_f" for c in NUMERIC] + ["genre_vec"], outputCol="features")
+    regress = LinearRegression(featuresCol="features", labelCol=f"log_{label_col}", predictionCol="log_prediction",
+                               regParam=0.01)
+    revenue = SQLTransformer(statement="SELECT *, EXP(log_prediction) AS predicted_revenue FROM __THIS__")
+    return Pipeline(stages=[numbers, impute, index, encode, assemble, regress, revenue])
+
+
 def as_definition(model: PipelineModel, refit_imputer: bool = True) -> Pipeline:
     """A pipeline definition built from a fitted model, fit on unlabelled rows.
 

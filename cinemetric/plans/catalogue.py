@@ -20,7 +20,9 @@ from cinemetric.session import scratch_dir, table, written
 from cinemetric.sources.catalogue import (
     GENRE_ELEMENT, movie_catalogue, movie_records, split_movie_lines, spread_lines)
 from cinemetric.functions.pylists import with_object_list
-from cinemetric.functions.values import whole_number
+from cinemetric.functions.values import strict_date, whole_number
+from cinemetric.operators.companies import track_records
+from cinemetric.operators.newest import newest_rows
 
 
 GENRES = ("genre_names",)
@@ -65,6 +67,28 @@ def catalogue_upsert_by_id(spark: SparkSession, base_dir: str,
     return store.read()
 
 
+def latest_films(spark: SparkSession, base_dir: str, lists: tuple[str, ...] = GENRES + COMPANIES) -> DataFrame:
+    """The typed record of each film's last catalogue line, with ``released``, a valid date or null."""
+    records = catalogue_records(spark, base_dir, lists).filter("movie_id is not null")
+    kept = ["movie_id", "line_no", "original_title", "release_date", "revenue", "popularity", "vote_count",
+            "vote_average", "genre_names", "company_names"]
+    return newest_rows(records.select(*kept), ["movie_id"], ["line_no"]).withColumn(
+        "released", strict_date(F.col("release_date")))
+
+
+def company_track_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each film and production company, how the company's earlier films did.
+
+    Only films released on earlier days count, so a row never uses what wasn't known yet
+    and can serve as a feature for predictions.
+    """
+    revenue = whole_number(F.col("revenue"))
+    films = latest_films(spark, base_dir, COMPANIES).filter("released is not null and company_names is not null")
+    return track_records(films.select(
+        F.col("movie_id").alias("id"), F.col("released").alias("release_date"),
+        F.col("company_names").alias("companies"), F.when(revenue > 0, revenue).alias("revenue")))
+
+
 # ---------------------------------------------------------------- distributions
 
 def genre_year_distribution(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.functions.genres import with_primary_genre
-from cinemetric.operators import feeds, listing as lops, reviews as rops
+from cinemetric.operators import feeds, listing as lops, recommendations, reviews as rops
 from cinemetric.plans.catalogue import NO_LISTS, catalogue_records
 from cinemetric.session import scratch_dir, table, written
 from cinemetric.sources.catalogue import keyword_lists
@@ -97,6 +97,12 @@ def monthly_review_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return rops.monthly_review_volume(_reviews(spark, base_dir))
 
 
+def film_recommendations(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For each author of a rated review, ``k`` films not yet reviewed that similar tastes liked."""
+    return recommendations.film_recommendations(
+        rops.distinct_reviews(_reviews(spark, base_dir), "author", "movie_id"), k)
+
+
 def top_reviewed_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty films with the most distinct reviews."""
     return rops.top_reviewed_movies(_reviews(spark, base_dir))

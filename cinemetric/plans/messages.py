@@ -13,7 +13,7 @@ from cinemetric.plans.store import KeyedTable
 from cinemetric.session import scratch_dir, table
 from cinemetric.sources.catalogue import keyword_lists, spread_lines
 from cinemetric.sources.messages import explode_tags, movie_quarantine, tag_quarantine
-from cinemetric.sources.results import by_year_rows, result_rows
+from cinemetric.sources.results import by_year_rows, genre_run_audit, result_rows
 
 #: Offsets per block of the parallel running maximum in the lateness profile.
 LATENESS_BLOCK = 1 << 20
@@ -101,6 +101,11 @@ def result_folder_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return result_rows(table(spark, base_dir, "result_files"))
 
 
+def result_run_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per genre result folder and name: do the per-year counts add up to the total, and did the run finish?"""
+    return genre_run_audit(table(spark, base_dir, "result_files"))
+
+
 def latest_results(lines: DataFrame) -> DataFrame:
     """(kind, name, year, value, run): the newest run's row for every key.
 

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from cinemetric.functions.genres import with_primary_genre
 from cinemetric.functions.values import strict_year
 from cinemetric.operators import revenue as rev
-from cinemetric.plans.catalogue import GENRES, catalogue_records
+from cinemetric.plans.catalogue import GENRES, catalogue_records, latest_films
 from cinemetric.plans.store import BatchLog
-from cinemetric.session import scratch_dir, table
+from cinemetric.session import scratch_dir, table, written
 from cinemetric.sources.messages import parse_movie_messages
 from cinemetric.streaming import jobs, runner
 
@@ -130,3 +130,20 @@ def revenue_refit_each_batch(spark: SparkSession, base_dir: str,
         definition, f"{root}/scored", f"{root}/checkpoint", fallback=fallback)
     runner.run_to_completion(q)
     return BatchLog(spark, f"{root}/scored").read(jobs.SCORED)
+
+
+def revenue_backtest_job(spark: SparkSession, base_dir: str, split_year: int = 2015,
+                         model_path: str | None = None) -> DataFrame:
+    """Predict films from ``split_year`` on with a model that knows only earlier ones.
+
+    The model is fitted, saved to ``model_path`` (a new folder by default), loaded from there
+    and then only applied, as a scoring job would do long after the training. Returns each
+    later film's true and predicted revenue.
+    """
+    films = latest_films(spark, base_dir, GENRES).filter("released is not null")
+    rows = written(rev.catalogue_training_rows(films).withColumn("log_revenue", F.log("revenue")), "backtest-films")
+    path = model_path or scratch_dir(spark, "backtest_model")
+    rev.film_value_pipeline().fit(rows.filter(F.col("release_year") < split_year)).write().save(path)
+    later = rows.filter(F.col("release_year") >= split_year)
+    return PipelineModel.load(path).transform(later).select(
+        F.col("movie_id").alias("id"), "release_year", F.col("revenue").cast("bigint"), "predicted_revenue")

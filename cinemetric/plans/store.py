@@ -23,6 +23,8 @@ from hashlib import md5
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.operators.newest import newest_rows
+
 
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -52,14 +54,6 @@ def publish(rows: DataFrame, folder: str, fmt: str = "parquet") -> bool:
     return True
 
 
-def newest_rows(rows: DataFrame, keys: list[str], newest: list[str]) -> DataFrame:
-    """For each combination of ``keys``, the row with the greatest ``newest`` columns."""
-    values = [c for c in rows.columns if c not in keys]
-    best = F.max_by(F.struct(*values), F.struct(*newest))
-    return (rows.groupBy(*keys).agg(best.alias("_row"))
-            .select(*[c if c in keys else F.col("_row")[c].alias(c) for c in rows.columns]))
-
-
 class KeyedTable:
     """A stored table with one row for each combination of ``keys``.
 
@@ -116,15 +110,19 @@ class OnceTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
 
+    def unseen(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The rows whose keys are new, each once, and the folders that ``rows`` belong to."""
+        parts = [r[0] for r in rows.select(self.part).distinct().collect()]
+        stored = self.read_parts(parts, rows.schema)
+        return rows.dropDuplicates(self.keys).join(stored.select(*self.keys), self.keys, "left_anti"), parts
+
     def append(self, rows: DataFrame) -> list[str]:
         """Store the rows whose keys are new; returns the folders that ``rows`` belong to."""
         rows = rows.persist()
         try:
-            parts = [r[0] for r in rows.select(self.part).distinct().collect()]
+            new, parts = self.unseen(rows)
             if parts:
-                stored = self.read_parts(parts, rows.schema)
-                (rows.dropDuplicates(self.keys).join(stored.select(*self.keys), self.keys, "left_anti")
-                 .write.mode("append").partitionBy(self.part).parquet(self.root))
+                new.write.mode("append").partitionBy(self.part).parquet(self.root)
             return parts
         finally:
             rows.unpersist()

@@ -47,6 +47,41 @@ def by_year_rows(lines: DataFrame) -> DataFrame:
         F.regexp_extract("path", BY_YEAR_FILE, 1).alias("run"))
 
 
+def genre_year_counts(lines: DataFrame) -> DataFrame:
+    """(run, genre, year, count) from ``dist_by_genre/by_year`` files; lines of another form are left out."""
+    line = r"^(.*),([+-]?[0-9]+)\t([+-]?[0-9]+)$"
+    return (lines.filter(F.col("path").rlike(BY_YEAR_FILE) & F.col("line").rlike(line))
+            .select(F.regexp_extract("path", BY_YEAR_FILE, 1).alias("run"),
+                    F.trim(F.regexp_extract("line", line, 1)).alias("genre"),
+                    F.regexp_extract("line", line, 2).try_cast("int").alias("year"),
+                    F.regexp_extract("line", line, 3).try_cast("bigint").alias("count")))
+
+
+def genre_run_audit(lines: DataFrame) -> DataFrame:
+    """(run, name, total, by_year_total, matches, complete) of all ``dist_by_genre`` folders.
+
+    A total without per-year counts, or the reverse, doesn't match. A run is complete if
+    its folder has the marker that is written last.
+    """
+    folder = r"(?:^|/)results/([^/]+)/dist_by_genre/"
+    line = r"^([^\t]*)\t([+-]?[0-9]+)$"
+    totals = (lines.filter(F.col("path").rlike(folder + r"part-r-[^/]*$") & F.col("line").rlike(line))
+              .select(F.regexp_extract("path", folder, 1).alias("run"),
+                      F.trim(F.regexp_extract("line", line, 1)).alias("name"),
+                      F.regexp_extract("line", line, 2).try_cast("bigint").alias("total"),
+                      F.lit(None).cast("bigint").alias("by_year")))
+    years = genre_year_counts(lines).select("run", F.col("genre").alias("name"), F.lit(None).cast("bigint").alias("total"),
+                                            F.col("count").alias("by_year"))
+    finished = (lines.filter(F.col("path").rlike(folder + "_SUCCESS$"))
+                .select(F.regexp_extract("path", folder, 1).alias("run"), F.lit(True).alias("_done")).distinct())
+    return (totals.unionByName(years).groupBy("run", "name")
+            .agg(F.sum("total").alias("total"), F.sum("by_year").alias("by_year_total"))
+            .join(finished, "run", "left")
+            .select("run", "name", "total", "by_year_total",
+                    F.coalesce(F.col("total") == F.col("by_year_total"), F.lit(False)).alias("matches"),
+                    F.coalesce("_done", F.lit(False)).alias("complete")))
+
+
 def read_result_lines(spark: SparkSession, results_root: str) -> DataFrame:
     """Text lines of every file below a ``results`` folder, as (line_no, path, line).
 

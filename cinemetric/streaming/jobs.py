@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.genres import genre_map
 from cinemetric.functions.pylists import with_computed
+from cinemetric.operators.newest import newest_rows
 from cinemetric.operators.revenue import filter_garbled_titles, score_revenue
+from cinemetric.operators.sessions import merged_sessions, record_pieces
 from cinemetric.plans.messages import TAG_ELEMENTS_CTE
-from cinemetric.plans.store import BatchLog, KeyedTable, OnceTable, newest_rows
+from cinemetric.plans.store import BatchLog, KeyedTable, OnceTable
 from cinemetric.session import scratch_dir, table
 from cinemetric.sources.messages import (
     explode_tags, movie_object, parse_movie_messages, read_topic_stream)
@@ -308,6 +310,53 @@ def live_movie_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", "updated_at", *LIVE_FIELDS)
 
 
+# ---------------------------------------------------------------- bursts of records
+
+def start_record_sessions(spark: SparkSession, source: str, root: str, checkpoint: str, gap_seconds: int = 3600,
+                          trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
+                          max_files_per_trigger: int | None = None, options: dict[str, str] | None = None,
+                          preview: bool = False):
+    """Keep the sessions of :func:`movie_record_sessions` under ``root``; read them with :func:`stored_sessions`.
+
+    Each batch adds the pieces that its new records form. They are published under the batch's
+    number before the records are marked as seen: wherever a crash falls, the repeated batch
+    neither loses nor repeats a record. ``preview`` prints the first pieces of each batch.
+    """
+    folder = F.concat_ws("-", "kafka_partition", F.floor(F.col("msg_offset") / OFFSETS_PER_FOLDER))
+    records = _movie_records(spark, source, fmt, options, max_files_per_trigger).select(
+        "kafka_partition", "msg_offset", "ts", movie_object(F.col("value"))["id"].alias("id"), folder.alias("offsets"))
+    seen = OnceTable(spark, f"{root}/seen", ["kafka_partition", "msg_offset"], "offsets")
+    append = runner.append_each_batch(BatchLog(spark, f"{root}/pieces", writer=checkpoint), preview)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.filter("id is not null").persist()
+        try:
+            append(record_pieces(seen.unseen(batch)[0], ["id"], gap_seconds), batch_id)
+            seen.append(batch.select("kafka_partition", "msg_offset", "offsets"))
+        finally:
+            batch.unpersist()
+
+    return runner.start(records, checkpoint, foreach_batch=store, trigger=trigger)
+
+
+def stored_sessions(spark: SparkSession, root: str, gap_seconds: int = 3600) -> DataFrame:
+    """The sessions stored under ``root``, as (id, session_start, session_end, records)."""
+    pieces = BatchLog(spark, f"{root}/pieces").read(
+        "id bigint, session_start timestamp, session_end timestamp, records bigint")
+    return merged_sessions(pieces, ["id"], gap_seconds)
+
+
+def movie_record_sessions(spark: SparkSession, base_dir: str, gap_seconds: int = 3600) -> DataFrame:
+    """The MOVIE records about each film in bursts, for spotting when a film is in the news.
+
+    A record less than ``gap_seconds`` after the one before it belongs to the same burst.
+    """
+    root = scratch_dir(spark, "record_sessions")
+    runner.run_to_completion(start_record_sessions(spark, _source(base_dir, "movie_messages"), root,
+                                                   f"{root}/checkpoint", gap_seconds))
+    return stored_sessions(spark, root, gap_seconds)
+
+
 # ---------------------------------------------------------------- scoring
 
 def movie_features(records: DataFrame, lookup) -> DataFrame:

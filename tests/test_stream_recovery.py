@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from cinemetric.operators import revenue as rev
 from cinemetric.plans.revenue import movie_feature_table
@@ -18,32 +17,6 @@ from tests.helpers import landed_rows
 from tests.test_revenue import standin_rows
 
 
-def _by_partition(data_dir: str, out: str) -> list[str]:
-    """The MOVIE records, one file for each broker partition."""
-    os.makedirs(out)
-    rows = pq.read_table(os.path.join(data_dir, "movie_messages.parquet"))
-    files = []
-    for p in sorted(set(rows["kafka_partition"].to_pylist())):
-        files.append(os.path.join(out, f"part-{p}.parquet"))
-        pq.write_table(rows.filter(pa.compute.equal(rows["kafka_partition"], p)), files[-1])
-    return files
-
-
-@pytest.fixture()
-def arrivals(data_root, tmp_dir):
-    """A landing folder, and a function that lands half of the files, then the rest."""
-    data_dir, landing = os.path.join(data_root, "sf0.01"), os.path.join(tmp_dir, "landing")
-    files = _by_partition(data_dir, os.path.join(tmp_dir, "staged"))
-    os.makedirs(landing)
-
-    def halves():
-        for some in (files[:4], files[4:]):
-            for f in some:
-                os.link(f, os.path.join(landing, os.path.basename(f)))
-            yield landing
-    return data_dir, halves
-
-
 def test_dedup_keeps_every_record_in_any_order_and_over_a_restart(spark, arrivals, tmp_dir):
     data_dir, halves = arrivals
     store, ckpt = os.path.join(tmp_dir, "clean"), os.path.join(tmp_dir, "ckpt")
@@ -115,29 +88,20 @@ def test_live_table_is_the_same_in_any_order_and_over_restarts_and_replays(spark
     assert "updated_at" in capfd.readouterr().out
 
 
-def test_predictions_hold_each_record_once_over_a_restart_and_a_crash(spark, arrivals, tmp_dir):
+def test_predictions_hold_each_record_once_over_a_restart_and_a_crash(spark, arrivals, forget_last_commit, tmp_dir):
     data_dir, halves = arrivals
     model = rev.train_revenue_model(standin_rows(spark))
     lookup, sink, ckpt = jobs.genre_lookup(spark, data_dir), os.path.join(tmp_dir, "sink"), os.path.join(tmp_dir, "ckpt")
     for landing in halves():
         runner.run_to_completion(jobs.start_revenue_prediction(spark, landing, lookup, model, sink, ckpt,
                                                                max_files_per_trigger=3))
-        _forget_last_commit(ckpt)
+        forget_last_commit(ckpt)
     runner.run_to_completion(jobs.start_revenue_prediction(spark, landing, lookup, model, sink, ckpt))
     expected = rev.score_revenue(rev.filter_garbled_titles(movie_feature_table(spark, data_dir)), model)
     got = BatchLog(spark, sink).read(jobs.SCORED)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
 
 
-def _forget_last_commit(ckpt: str) -> None:
-    """Leave what a crash after writing a batch leaves: the table has it, the checkpoint doesn't."""
-    commits = os.path.join(ckpt, "commits")
-    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
-    for f in (last, f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, f)):
-            os.remove(os.path.join(commits, f))
-
-
 def _tags(folder: str, i: int, name: str) -> None:
     # Made-up tag record.
     pq.write_table(pa.table({
@@ -146,12 +110,12 @@ def _tags(folder: str, i: int, name: str) -> None:
         "value": [f'[{{"id": 1, "name": "{name}"}}]']}), os.path.join(folder, f"part-{i}.parquet"))
 
 
-def test_counts_go_on_after_a_crash_between_table_and_checkpoint(spark, tmp_dir):
+def test_counts_go_on_after_a_crash_between_table_and_checkpoint(spark, forget_last_commit, tmp_dir):
     landing, store, ckpt = (os.path.join(tmp_dir, d) for d in ("in", "store", "ckpt"))
     os.makedirs(landing)
     _tags(landing, 0, "a")
     runner.run_to_completion(jobs.start_trending(spark, landing, "GENRES", store, ckpt))
-    _forget_last_commit(ckpt)
+    forget_last_commit(ckpt)
     _tags(landing, 1, "a")
     runner.run_to_completion(jobs.start_trending(spark, landing, "GENRES", store, ckpt))
     assert [tuple(r) for r in KeyedTable(spark, store, ["_id", "name"]).read().collect()] == [(1, "a", 2)]
