@@ -12,18 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetric.functions.pylists import with_object_list
+from cinemetric.functions.values import decimal_number, strict_date, whole_number
 from cinemetric.operators import catalogue as ops
+from cinemetric.operators.charts import film_charts
+from cinemetric.operators.companies import track_records
 from cinemetric.operators.graph import connected_components, star_edges
+from cinemetric.operators.listing import latest_keyword_lists
+from cinemetric.operators.newest import newest_rows
+from cinemetric.operators.suggestions import film_terms, suggest_genres
 from cinemetric.plans.store import (
-    KeyedTable, new_run_id, result_folder, result_lines, write_result_folder)
+    KeyedTable, new_run_id, replace_table, replaced_table, result_folder, result_lines, write_result_folder)
 from cinemetric.session import scratch_dir, table, written
 from cinemetric.sources.catalogue import (
-    GENRE_ELEMENT, movie_catalogue, movie_records, split_movie_lines, spread_lines)
-from cinemetric.functions.pylists import with_object_list
-from cinemetric.functions.values import strict_date, whole_number
-from cinemetric.operators.companies import track_records
-from cinemetric.operators.newest import newest_rows
-
+    GENRE_ELEMENT, keyword_lists, movie_catalogue, movie_records, split_movie_lines, spread_lines)
 
 GENRES = ("genre_names",)
 COMPANIES = ("company_names",)
@@ -70,12 +72,41 @@ def catalogue_upsert_by_id(spark: SparkSession, base_dir: str,
 def latest_films(spark: SparkSession, base_dir: str, lists: tuple[str, ...] = GENRES + COMPANIES) -> DataFrame:
     """The typed record of each film's last catalogue line, with ``released``, a valid date or null."""
     records = catalogue_records(spark, base_dir, lists).filter("movie_id is not null")
-    kept = ["movie_id", "line_no", "original_title", "release_date", "revenue", "popularity", "vote_count",
+    kept = ["movie_id", "line_no", "original_title", "title", "overview", "release_date", "revenue", "popularity", "vote_count",
             "vote_average", "genre_names", "company_names"]
     return newest_rows(records.select(*kept), ["movie_id"], ["line_no"]).withColumn(
         "released", strict_date(F.col("release_date")))
 
 
+def film_charts_job(spark: SparkSession, base_dir: str, out_root: str | None = None, run_id: str | None = None,
+                    min_votes: int = 100) -> DataFrame:
+    """Charts of the 100 best-rated and highest-earning films, overall and per genre, in a stored table.
+
+    A rerun replaces the whole table, so films that dropped out of a chart disappear.
+    """
+    revenue = whole_number(F.col("revenue"))
+    films = written(latest_films(spark, base_dir, GENRES).select(
+        F.col("movie_id").alias("id"), "title", ops.trimmed_distinct(F.col("genre_names")).alias("genres"),
+        decimal_number(F.col("vote_average")).alias("rating"), whole_number(F.col("vote_count")).alias("votes"),
+        F.when(revenue > 0, revenue).alias("revenue")), "chart-films")
+    root = f"{out_root or scratch_dir(spark, 'film_charts')}/tables/film_charts"
+    replace_table(film_charts(films, min_votes), root, run_id or new_run_id())
+    return replaced_table(spark, root)
+
+
+def genre_suggestions(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` likeliest genres of each catalogue film that lists none, for editors to confirm.
+
+    They are learned from the overviews and keywords of the films that list genres.
+    """
+    keywords = latest_keyword_lists(keyword_lists(spread_lines(table(spark, base_dir, "keyword_lines"))))
+    films = latest_films(spark, base_dir, GENRES).join(keywords.select("movie_id", "names"), "movie_id", "left")
+    return suggest_genres(written(films.select(
+        F.col("movie_id").alias("id"), film_terms(F.col("overview"), F.col("names")).alias("terms"),
+        F.coalesce(ops.trimmed_distinct(F.col("genre_names")), F.array().cast("array<string>")).alias("genres")),
+        "film-terms"), k)
+
+
 def company_track_record(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each film and production company, how the company's earlier films did.
 

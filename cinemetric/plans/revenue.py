@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.functions.genres import with_primary_genre
-from cinemetric.functions.values import strict_year
+from cinemetric.functions.values import decimal_number, strict_year, whole_number
 from cinemetric.operators import revenue as rev
-from cinemetric.plans.catalogue import GENRES, catalogue_records, latest_films
+from cinemetric.operators.drift import population_stability
+from cinemetric.plans.catalogue import GENRES, NO_LISTS, catalogue_records, latest_films
 from cinemetric.plans.store import BatchLog
 from cinemetric.session import scratch_dir, table, written
-from cinemetric.sources.messages import parse_movie_messages
+from cinemetric.sources.messages import movie_numbers, parse_movie_messages
 from cinemetric.streaming import jobs, runner
 
 TRAIN_FRACTION = 0.8
@@ -147,3 +148,16 @@ def revenue_backtest_job(spark: SparkSession, base_dir: str, split_year: int = 2
     later = rows.filter(F.col("release_year") >= split_year)
     return PipelineModel.load(path).transform(later).select(
         F.col("movie_id").alias("id"), "release_year", F.col("revenue").cast("bigint"), "predicted_revenue")
+
+
+def revenue_feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether films on the MOVIE stream still resemble the training films, by numeric feature.
+
+    A large ``psi`` says that the revenue model should be trained anew.
+    """
+    numbers = ["popularity", "vote_count", "vote_average"]
+    films = latest_films(spark, base_dir, NO_LISTS).filter(whole_number(F.col("revenue")) > 0)
+    trained = films.select(*[decimal_number(F.col(c)).alias(c) for c in numbers],
+                           F.year("released").alias("release_year"))
+    records = table(spark, base_dir, "movie_messages").dropDuplicates(["kafka_partition", "msg_offset"])
+    return population_stability(trained, movie_numbers(records, numbers), [*numbers, "release_year"])

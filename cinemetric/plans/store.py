@@ -91,6 +91,20 @@ class KeyedTable:
         return table
 
 
+def replace_table(rows: DataFrame, root: str, run_id: str) -> None:
+    """Store ``rows`` as the whole new content of the table at ``root``; older contents stay beside it."""
+    fs, path = _hadoop_fs(rows.sparkSession, root)
+    fs.mkdirs(path)
+    publish(rows, f"{root}/run={run_id}")
+
+
+def replaced_table(spark: SparkSession, root: str) -> DataFrame:
+    """The content that was stored last by :func:`replace_table`."""
+    fs, path = _hadoop_fs(spark, root)
+    runs = [f.getPath().getName() for f in fs.listStatus(path) if f.getPath().getName().startswith("run=")]
+    return spark.read.parquet(f"{root}/{max(runs)}")
+
+
 class OnceTable:
     """A stored table that holds each key once, however often it arrives.
 

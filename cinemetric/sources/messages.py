@@ -112,6 +112,15 @@ def movie_object(value: Column) -> Column:
         F.struct(*[_field(v, name, *types).alias(name) for name, types in MOVIE_MESSAGE_FIELDS.items()])))
 
 
+def movie_numbers(records: DataFrame, names: list[str]) -> DataFrame:
+    """Fields of MOVIE objects as doubles, null unless they are JSON numbers, and ``release_year``."""
+    values = _once(json_value(F.col("value")), lambda v: F.when(F.schema_of_variant(v).startswith("OBJECT"), F.struct(
+        *[_field(v, name, "double", _NUMBER).alias(name) for name in names],
+        _field(v, "release_date", "string", "^STRING$").alias("release_date"))))
+    return (with_computed(records, {"_m": values}).filter("_m is not null")
+            .select(*[f"_m.{name}" for name in names], strict_year(F.col("_m.release_date")).alias("release_year")))
+
+
 def parse_movie_messages(records: DataFrame, genre_lookup: Column) -> DataFrame:
     """Typed movie events from MOVIE records whose value is a JSON object.
 

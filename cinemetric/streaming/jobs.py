@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from cinemetric.functions.genres import genre_map
 from cinemetric.functions.pylists import with_computed
+from cinemetric.operators.history import state_history
 from cinemetric.operators.newest import newest_rows
 from cinemetric.operators.revenue import filter_garbled_titles, score_revenue
 from cinemetric.operators.sessions import merged_sessions, record_pieces
@@ -34,7 +35,7 @@ from cinemetric.plans.messages import TAG_ELEMENTS_CTE
 from cinemetric.plans.store import BatchLog, KeyedTable, OnceTable
 from cinemetric.session import scratch_dir, table
 from cinemetric.sources.messages import (
-    explode_tags, movie_object, parse_movie_messages, read_topic_stream)
+    MOVIE_MESSAGE_FIELDS, explode_tags, movie_object, parse_movie_messages, read_topic_stream)
 from cinemetric.streaming import runner
 
 LATENESS = "3 hours"
@@ -310,6 +311,36 @@ def live_movie_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
         "id", "updated_at", *LIVE_FIELDS)
 
 
+def start_film_history(spark: SparkSession, source: str, store_root: str, checkpoint: str,
+                       trigger: str = runner.AVAILABLE_NOW, fmt: str = "parquet",
+                       max_files_per_trigger: int | None = None, options: dict[str, str] | None = None,
+                       preview: bool = False) -> tuple:
+    """Keep every film state at ``store_root``, by the record that carried it.
+
+    Returns the query and the table; :func:`film_history` turns it into versions. A late record
+    may split an earlier version in two, so versions are only told apart when read.
+    """
+    records = _movie_records(spark, source, fmt, options, max_files_per_trigger)
+    states = KeyedTable(spark, store_root, ["kafka_partition", "msg_offset"])
+    return runner.start(movie_states(records), checkpoint, trigger=trigger,
+                        foreach_batch=runner.upsert_each_batch(states, preview)), states
+
+
+def film_history(states: KeyedTable) -> DataFrame:
+    """(id, version, valid_from, valid_to and the live fields): all versions of each film."""
+    kinds = ", ".join(f"{c} {MOVIE_MESSAGE_FIELDS[c][0]}" for c in LIVE_FIELDS)
+    return state_history(states.read(f"id bigint, updated_at timestamp, kafka_partition int, msg_offset bigint, {kinds}"),
+                         "id", list(RECORD_ORDER), LIVE_FIELDS)
+
+
+def film_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state that films went through on the MOVIE topic, and when it was valid."""
+    root = scratch_dir(spark, "film_history")
+    query, states = start_film_history(spark, _source(base_dir, "movie_messages"), f"{root}/table", f"{root}/checkpoint")
+    runner.run_to_completion(query)
+    return film_history(states)
+
+
 # ---------------------------------------------------------------- bursts of records
 
 def start_record_sessions(spark: SparkSession, source: str, root: str, checkpoint: str, gap_seconds: int = 3600,
