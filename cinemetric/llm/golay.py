@@ -133,21 +133,21 @@ def near_links(nodes: DataFrame) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", size: int = 3) -> DataFrame:
-    """(id, simhash, component_id): groups of documents linked by their fingerprints.
+    """(id, text_hash, simhash, component, component_id): groups of documents linked by their fingerprints.
 
-    ``component_id`` is the smallest id of the group. Copies with the same
-    fingerprint are one node, so their number doesn't matter. Rows without an
-    id are left out; repeated rows of one id give one row each.
+    ``component`` is the smallest fingerprint of the group and ``component_id`` its
+    smallest id, null if no row of it has one.
+    Copies with the same fingerprint are one node, so their number doesn't matter.
+    Every row of ``docs`` gives one; an id's other texts may be in other groups.
     """
-    prints = stored(with_simhash(docs.select(id_col, "text").filter(F.col(id_col).isNotNull()),
-                                 size).select(F.col(id_col).cast("long").alias(id_col), "simhash"),
-                    "simhash")
-    nodes = stored(prints.groupBy("simhash").agg(F.min(id_col).alias("node")), "simhash-nodes")
-    # An id that repeats with other texts ties those texts together.
-    groups = connected_components(nodes, near_links(nodes))
-    named = nodes.join(groups.select("node", "component"), "node").select(
-        "simhash", F.col("component").alias("component_id"))
-    return prints.join(named, "simhash").select(id_col, "simhash", "component_id")
+    prints = stored(with_simhash(docs.select(id_col, "text"), size).select(
+        F.col(id_col).cast("long").alias(id_col), F.xxhash64(text_or_empty()).alias("text_hash"), "simhash"), "simhash")
+    nodes = stored(prints.groupBy(F.col("simhash").alias("node")).agg(F.min(id_col).alias("first"))
+                   .withColumn("simhash", F.col("node")), "simhash-nodes")
+    groups = stored(connected_components(nodes, near_links(nodes)).select("node", "component"), "simhash-groups")
+    first = (nodes.join(groups, "node").groupBy("component").agg(F.min("first").alias("component_id")))
+    named = groups.join(first, "component").select(F.col("node").alias("simhash"), "component", "component_id")
+    return prints.join(named, "simhash").select(id_col, "text_hash", "simhash", "component", "component_id")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,6 +163,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     Of repeated rows with the same id and text one stays. Rows without an id
     belong to no group and all stay.
     """
-    first = near_copy_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    first = (near_copy_groups(docs).filter("doc_id = component_id")
+             .groupBy("component", F.col("doc_id").alias("_id")).agg(F.min("text_hash").alias("_hash")))
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64(text_or_empty()) == F.col("_hash"))
+    kept = docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.unionByName(docs.filter("doc_id is null"))

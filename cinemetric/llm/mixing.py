@@ -131,7 +131,7 @@ def take_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     rows = stored(docs.select("source", size.alias("size"), _hash("doc_id").alias("hash")), "mix-sizes")
     plan = F.broadcast(mix_plan(rows).select("source", "whole", "threshold"))
-    return (_by_source(docs.withColumn("hash", _hash("doc_id")), plan)
-            .withColumn("_copies", _copies()).filter("_copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(*docs.columns))
+    # The documents travel in a column of their own, so that names can't clash.
+    placed = docs.select(F.struct(*docs.columns).alias("document"), "source", _hash("doc_id").alias("hash"))
+    return (_by_source(placed, plan).filter(_copies() > 0)
+            .select("document", F.explode(F.sequence(F.lit(1), _copies()))).select("document.*"))

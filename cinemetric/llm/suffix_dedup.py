@@ -31,13 +31,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.llm.common import WORD, short_batches, stored, text_or_empty
 from cinemetric.session import table
 
 ANCHOR = 32
+#: What names a text. Rows with equal ids and texts are one document.
+_TEXT = ["doc_id", "version"]
 #: Texts are hashed in pieces of about this size, which stay in the cache.
 _PIECE = 1 << 18
 _ODD = 0x9E3779B97F4A7C15
@@ -93,6 +95,11 @@ def text_segments(text: str | None, size: int, whole: bool = True) -> tuple[np.n
     return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
+def _version() -> Column:
+    """Tells apart the texts of an id that has several."""
+    return F.hash(text_or_empty()).alias("version")
+
+
 def anchors(docs: DataFrame, size: int) -> DataFrame:
     """(anchor) of each segment of each text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,19 +112,20 @@ def anchors(docs: DataFrame, size: int) -> DataFrame:
 
 
 def segments(docs: DataFrame, size: int) -> DataFrame:
-    """(anchor, content, doc_id, first, last) for each segment of each text."""
+    """(anchor, content, doc_id, version, first, last) for each segment of each text."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(i, s) for i, t in zip(batch["doc_id"], batch["text"], strict=True)
+            found = [(i, v, s) for i, v, t in zip(batch["doc_id"], batch["version"], batch["text"], strict=True)
                      if (s := text_segments(t, size))]
             if found:
-                anchor, content, first, last = map(np.concatenate, zip(*(s for _, s in found), strict=True))
-                ids = np.repeat([i for i, _ in found], [len(s[0]) for _, s in found])
-                yield pd.DataFrame({"anchor": anchor, "content": content, "doc_id": ids,
+                anchor, content, first, last = map(np.concatenate, zip(*(s for *_, s in found), strict=True))
+                ids, versions = (np.repeat([row[k] for row in found], [len(row[2][0]) for row in found])
+                                 for k in (0, 1))
+                yield pd.DataFrame({"anchor": anchor, "content": content, "doc_id": ids, "version": versions,
                                     "first": first, "last": last})
 
-    return docs.select("doc_id", "text").mapInPandas(
-        run, "anchor long, content long, doc_id long, first int, last int")
+    return docs.select("doc_id", _version(), "text").mapInPandas(
+        run, "anchor long, content long, doc_id long, version int, first int, last int")
 
 
 # ------------------------------------------------- common prefixes in a bundle
@@ -178,7 +186,8 @@ def long_common_prefixes(text: np.ndarray, order: np.ndarray, depth: int) -> np.
 
 def _repeats(bundle: pd.DataFrame, size: int) -> pd.DataFrame:
     """Ranges of a bundle's segments that are covered by earlier equal strings."""
-    bundle = bundle.sort_values(["doc_id", "first"], ignore_index=True)
+    bundle = (bundle.drop_duplicates([*_TEXT, "first"])
+              .sort_values([*_TEXT, "first"], ignore_index=True))
     parts = [np.frombuffer(s, np.uint8) for s in bundle["bytes"]]
     lengths = np.array([len(p) for p in parts])
     starts = np.cumsum(lengths + 1) - lengths - 1
@@ -197,11 +206,11 @@ def _repeats(bundle: pd.DataFrame, size: int) -> pd.DataFrame:
     np.minimum.at(earliest, group, place)
     again = np.sort(place[place != earliest[group]])
     if not len(again):
-        return pd.DataFrame({"doc_id": [], "low": [], "high": []})
+        return pd.DataFrame({"doc_id": [], "version": [], "low": [], "high": []})
     cut = np.nonzero(np.diff(again) != 1)[0]
     low, high = again[np.append(0, cut + 1)], again[np.append(cut, len(again) - 1)]
     base = bundle["first"].to_numpy()[owner[low]]
-    return pd.DataFrame({"doc_id": bundle["doc_id"].to_numpy()[owner[low]],
+    return pd.DataFrame({**{c: bundle[c].to_numpy()[owner[low]] for c in _TEXT},
                          "low": base + offset[low], "high": base + offset[high] + size})
 
 
@@ -209,7 +218,7 @@ def _repeats(bundle: pd.DataFrame, size: int) -> pd.DataFrame:
 
 def repeated_ranges(docs: DataFrame, size: int = 100, crowd: int = 20_000,
                     bundle_rows: int = 5_000) -> DataFrame:
-    """(doc_id, low, high): byte ranges covered by strings that occurred earlier.
+    """(doc_id, version, low, high): byte ranges covered by strings that occurred earlier.
 
     Anchors with more than ``crowd`` distinct segments are compared window by
     window across the cluster, the others in bundles of about ``bundle_rows``
@@ -221,11 +230,11 @@ def repeated_ranges(docs: DataFrame, size: int = 100, crowd: int = 20_000,
     repeated = stored(anchors(docs, size).groupBy("anchor").count().filter("count > 1").select("anchor"),
                       "repeated-anchors")
     shared = stored(found.join(repeated, "anchor", "left_semi"), "shared-segments")
-    span = ["doc_id", F.col("first").alias("low"), (F.col("last") + size).alias("high")]
-    place = F.struct("doc_id", "first")
+    span = [*_TEXT, F.col("first").alias("low"), (F.col("last") + size).alias("high")]
+    place = F.struct(*_TEXT, "first")
 
     firsts = (shared.groupBy("anchor", "content")
-              .agg(F.min(F.struct("doc_id", "first", "last")).alias("f")))
+              .agg(F.min(F.struct(*_TEXT, "first", "last")).alias("f")))
     kinds = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"))
     firsts = stored(firsts.join(kinds, "anchor").select("anchor", "content", "kinds", "f.*"),
                     "first-segments")
@@ -234,22 +243,22 @@ def repeated_ranges(docs: DataFrame, size: int = 100, crowd: int = 20_000,
 
     edges = firsts.filter("kinds > 1")
     bundles = edges.count() // bundle_rows + 1
-    texts = stored(edges.join(docs.select("doc_id", "text"), "doc_id").select(
-        "anchor", "kinds", "doc_id", "first",
+    texts = stored(edges.join(docs.select("doc_id", _version(), "text"), _TEXT).select(
+        "anchor", "kinds", *_TEXT, "first",
         F.expr(f"substring(cast(text as binary), first + 1, last - first + {size})").alias("bytes")),
         "segment-texts")
     compared = (texts.filter(F.col("kinds") <= crowd)
                 .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(bundles)).alias("bundle"))
-                .applyInPandas(lambda b: _repeats(b, size), "doc_id long, low int, high int"))
+                .applyInPandas(lambda b: _repeats(b, size), "doc_id long, version int, low int, high int"))
 
     windows = (texts.filter(F.col("kinds") > crowd)
-               .select("doc_id", "first", "bytes",
+               .select(*_TEXT, "first", "bytes",
                        F.explode(F.sequence(F.lit(0), F.length("bytes") - size)).alias("o"))
-               .select("doc_id", (F.col("first") + F.col("o")).alias("low"),
+               .select(*_TEXT, (F.col("first") + F.col("o")).alias("low"),
                        F.sha2(F.expr(f"substring(bytes, o + 1, {size})"), 256).alias("window")))
-    earliest = windows.groupBy("window").agg(F.min(F.struct("doc_id", "low")).alias("f"))
-    crowded = (windows.join(earliest, "window").filter(F.struct("doc_id", "low") != F.col("f"))
-               .select("doc_id", "low", (F.col("low") + size).alias("high")))
+    earliest = windows.groupBy("window").agg(F.min(F.struct(*_TEXT, "low")).alias("f"))
+    crowded = (windows.join(earliest, "window").filter(F.struct(*_TEXT, "low") != F.col("f"))
+               .select(*_TEXT, "low", (F.col("low") + size).alias("high")))
     return copies.unionByName(compared).unionByName(crowded)
 
 
@@ -265,13 +274,14 @@ def without_repeats(docs: DataFrame, size: int = 100, as_text: bool = False, **o
     """``docs`` plus ``kept`` (the remaining bytes), ``removed_from`` and ``removed_to``.
 
     The two arrays hold the start and end byte of each removed range. A null
-    text is empty. Rows without an id stay whole. Ids are expected to be unique.
+    text is empty. Rows without an id stay whole. Rows with equal ids and texts are
+    one document and all get its result; other texts of an id are documents of their own.
     ``kept`` is binary, since a cut can fall inside a character; with
     ``as_text`` it is a string without such characters. Other columns stay;
     those of the same names are replaced.
     """
     ranges = (repeated_ranges(docs.filter("doc_id is not null"), size, **options)
-              .groupBy("doc_id").agg(F.sort_array(F.collect_list("low")).alias("_low"),
+              .groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.sort_array(F.collect_list("low")).alias("_low"),
                                      F.sort_array(F.collect_list("high")).alias("_high")))
 
     def cut(texts: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.DataFrame:
@@ -283,9 +293,10 @@ def without_repeats(docs: DataFrame, size: int = 100, as_text: bool = False, **o
     kind = f"kept {'string' if as_text else 'binary'}, removed_from array<int>, removed_to array<int>"
     # Not deterministic, so that Spark doesn't run it again for each filter on its result.
     cut = F.pandas_udf(cut, kind).asNondeterministic()
-    return (docs.drop("kept", "removed_from", "removed_to").join(ranges, "doc_id", "left")
+    same = (F.col("doc_id") == F.col("_id")) & (_version() == F.col("_version"))
+    return (docs.drop("kept", "removed_from", "removed_to").join(ranges, same, "left")
             .withColumn("_cut", cut(text_or_empty(), "_low", "_high"))
-            .select("*", "_cut.*").drop("_low", "_high", "_cut"))
+            .select("*", "_cut.*").drop("_id", "_version", "_low", "_high", "_cut"))
 
 
 def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,9 +314,12 @@ def drop_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     Characters that a cut has split are dropped with it.
     """
-    columns = docs.columns
+    used = ["doc_id", "text", "n_chars"]
+    # The other columns travel in one of their own, so that their names can't clash.
+    others = F.struct(F.lit(0), *[c for c in docs.columns if c not in used]).alias("_others")
+    columns = [c if c in used else F.col("_others")[c].alias(c) for c in docs.columns]
     whole = F.size("removed_from") == 0
-    return (without_repeats(docs, as_text=True)
+    return (without_repeats(docs.select(*used, others), as_text=True)
             .withColumn("text", F.when(whole, F.col("text")).otherwise(F.col("kept")))
             .filter(whole | F.col("text").rlike(WORD))
             .withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text")))
