@@ -10,7 +10,9 @@ The estimate is found by concentration steps: measure all distances, keep the
 nearest share of the group, estimate anew. A step is one aggregation: vectors
 are summed up by group and distance bucket, and the buckets are added from
 the nearest on until the share is reached. No group is ever brought together,
-and only sums of one row per bucket leave a task.
+and only sums of one row per bucket leave a task. The steps only ever shrink the
+determinant, but may end in a set that isn't the best one. They therefore set out
+from several centres at once, and the smallest determinant wins.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ STATISTICS = ("length", "word_length", "symbols", "dup_lines", "repeats")
 FLOOR = np.array([0.5, 0.08, 0.35, 0.6, 0.6])
 #: Share of a group that the estimate is made from.
 SHARE = 0.75
+#: Quantiles of the statistics that serve as first centres.
+STARTS = [0.5, 0.25, 0.75]
 _SYMBOLS = b"#*$%&|<>"
 _PAIRS = [(i, j) for i in range(len(STATISTICS)) for j in range(i, len(STATISTICS))]
 
@@ -90,31 +94,36 @@ def _estimate(buckets: pd.DataFrame) -> pd.DataFrame:
     for (i, j), s in zip(_PAIRS, np.stack(used["products"]).sum(0), strict=True):
         spread[i, j] = spread[j, i] = s / n - centre[i] * centre[j]
     # The nearest three quarters of a normal sample in five dimensions spread 0.64 times as far.
-    inverse = np.linalg.inv(spread / 0.64 + np.diag(FLOOR ** 2))
-    return pd.DataFrame({"lang": [buckets["lang"].iloc[0]], "source": [buckets["source"].iloc[0]],
-                         "centre": [centre], "inverse": [[inverse[i, j] for i, j in _PAIRS]]})
+    covariance = spread / 0.64 + np.diag(FLOOR ** 2)
+    inverse = np.linalg.inv(covariance)
+    return pd.DataFrame({**{c: [buckets[c].iloc[0]] for c in ("lang", "source", "start")},
+                         "centre": [centre], "inverse": [[inverse[i, j] for i, j in _PAIRS]],
+                         "determinant": [float(np.linalg.det(covariance))]})
 
 
 def robust_estimates(vectors: DataFrame, steps: int = 6) -> DataFrame:
     """(lang, source, centre, inverse) from rows of (lang, source, v), v being the vector.
 
-    The first centre is the median of each statistic, with the floors as spread.
+    The steps start from the medians and both quartiles of the statistics, with the floors as spread.
     """
     groups = ["lang", "source"]
     start = F.array(*[1.0 / F.lit(float(FLOOR[i]) ** 2) if i == j else F.lit(0.0) for i, j in _PAIRS])
-    state = vectors.groupBy(*groups).agg(F.array(*[
-        F.percentile_approx(F.col("v")[i], 0.5, 1000) for i in range(len(STATISTICS))]).alias("centre"))
-    state = stored(state.withColumn("inverse", start), "group-estimates")
+    quantiles = vectors.groupBy(*groups).agg(*[
+        F.percentile_approx(F.col("v")[i], STARTS, 1000).alias(f"q{i}") for i in range(len(STATISTICS))])
+    centres = F.array(*[F.array(*[F.col(f"q{i}")[k] for i in range(len(STATISTICS))]) for k in range(len(STARTS))])
+    state = stored(quantiles.select(*groups, F.posexplode(centres).alias("start", "centre"))
+                   .withColumn("inverse", start).withColumn("determinant", F.lit(0.0)), "group-estimates")
     for _ in range(steps):
         near = (vectors.join(state, groups)
                 .withColumn("bucket", F.floor(32 * F.log2(1e-3 + F.greatest(
                     F.lit(0.0), _distance("v", "centre", "inverse"))))))
-        sums = near.groupBy(*groups, "bucket").agg(
+        sums = near.groupBy(*groups, "start", "bucket").agg(
             F.count(F.lit(1)).alias("n"),
             F.array(*[F.sum(F.col("v")[i]) for i in range(len(STATISTICS))]).alias("sums"),
             F.array(*[F.sum(F.col("v")[i] * F.col("v")[j]) for i, j in _PAIRS]).alias("products"))
-        state = stored(sums.groupBy(*groups).applyInPandas(_estimate, state.schema), "group-estimates")
-    return state
+        state = stored(sums.groupBy(*groups, "start").applyInPandas(_estimate, state.schema), "group-estimates")
+    best = F.min_by(F.struct("centre", "inverse"), F.struct("determinant", "start"))
+    return state.groupBy(*groups).agg(best.alias("best")).select(*groups, "best.*")
 
 
 def judge(docs: DataFrame, key: str = "doc_id", cutoff: float = 40.0) -> DataFrame:
