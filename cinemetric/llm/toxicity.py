@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log, sqrt
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -98,17 +99,25 @@ def fit_model(examples: list[tuple[set[str], int]], groups=IDENTITY_TERMS,
     chosen = {f for f in counts[1].keys() | counts[0].keys() if evidence(f) >= 4}
     index = {f: i for i, f in enumerate(sorted(chosen | identity))}
 
-    def entries(sets) -> tuple[np.ndarray, np.ndarray]:
-        pairs = [(r, index[f]) for r, s in enumerate(sets) for f in features(s) if f in index]
-        rows, cols = np.array(pairs, np.int64).reshape(-1, 2).T
-        return rows, cols
-
-    sets, y = [s for s, _ in examples], np.array([label for _, label in examples], float)
-    rows, cols = entries(sets)
-    pairs = [(s, t) for s in sets for t in swapped(s, groups)]
-    from_rows, from_cols = entries([s for s, _ in pairs])
-    to_rows, to_cols = entries([t for _, t in pairs])
-    n, m, k = len(sets), len(pairs), len(index)
+    def entries(found: Iterator[set[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """(row, feature number) of every chosen feature, as two arrays."""
+        columns = [np.fromiter((index[f] for f in fs if f in index), np.int32) for fs in found]
+        sizes = [len(c) for c in columns]
+        return np.repeat(np.arange(len(columns)), sizes), np.concatenate([*columns, np.empty(0, np.int32)])
+
+    def changes() -> Iterator[tuple[set[str], set[str]]]:
+        """The features that each swap removes and adds; all others leave its score as it is."""
+        for found, _ in examples:
+            for other in swapped(found, groups):
+                before, after = features(found), features(other)
+                yield before - after, after - before
+
+    y = np.array([label for _, label in examples], float)
+    rows, cols = entries(features(found) for found, _ in examples)
+    changed = list(changes())
+    from_rows, from_cols = entries(gone for gone, _ in changed)
+    to_rows, to_cols = entries(new for _, new in changed)
+    n, m, k = len(examples), len(changed), len(index)
     w, bias = np.zeros(k), 0.0
     first, second = np.zeros(k + 1), np.zeros(k + 1)
     balance = np.where(y == 1, n / (2 * y.sum()), n / (2 * (n - y.sum())))
@@ -147,8 +156,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", max_pe
     chosen = texts.join(F.broadcast(first.unionByName(second)), "_key").filter(F.xxhash64("_text") == F.col("_hash"))
     found = F.pandas_udf(_distinct_words, "string")("_text")
     sample = (short_batches(chosen).select("_label", "_hash", found.alias("_words"))
-              .dropDuplicates(["_label", "_hash"]).orderBy("_label", "_hash").collect())
-    return fit_model([(set(r["_words"].split()), r["_label"]) for r in sample], **options)
+              .dropDuplicates(["_label", "_hash"]).orderBy("_label", "_hash"))
+    # A word is kept once, however many texts hold it.
+    return fit_model([(set(map(intern, r["_words"].split())), r["_label"]) for r in sample.collect()], **options)
 
 
 def _distinct_words(texts: pd.Series) -> pd.Series:
