@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from math import log, sqrt
 from sys import intern
@@ -56,7 +56,7 @@ def text_words(text: str | None) -> set[str]:
     return set(_LETTERS.findall(text.lower())) if text else set()
 
 
-def features(found: set[str]) -> set[str]:
+def features(found: Collection[str]) -> set[str]:
     """The words themselves and the stems of those long enough to have one."""
     out = set(found)
     for n in _STEMS:
@@ -64,8 +64,9 @@ def features(found: set[str]) -> set[str]:
     return out
 
 
-def swapped(found: set[str], groups=IDENTITY_TERMS) -> Iterator[set[str]]:
+def swapped(found: Collection[str], groups=IDENTITY_TERMS) -> Iterator[set[str]]:
     """The word sets of the same text with one identity term replaced by another."""
+    found = set(found)
     for group in groups:
         for term in found.intersection(group):
             for other in group:
@@ -73,9 +74,9 @@ def swapped(found: set[str], groups=IDENTITY_TERMS) -> Iterator[set[str]]:
                     yield (found - {term}) | {other}
 
 
-def fit_model(examples: list[tuple[set[str], int]], groups=IDENTITY_TERMS,
+def fit_model(examples: list[tuple[Collection[str], int]], groups=IDENTITY_TERMS,
               swap_penalty: float = 10.0, ridge: float = 1e-5, steps: int = 400) -> ToxicityModel:
-    """Fit the classifier on (words, label) pairs.
+    """Fit the classifier on (distinct words, label) pairs.
 
     Both labels weigh the same, however rare one is. Features must tell the labels apart
     beyond chance (likelihood ratio, 4 standard errors); identity terms always
@@ -157,8 +158,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", max_pe
     found = F.pandas_udf(_distinct_words, "string")("_text")
     sample = (short_batches(chosen).select("_label", "_hash", found.alias("_words"))
               .dropDuplicates(["_label", "_hash"]).orderBy("_label", "_hash"))
-    # A word is kept once, however many texts hold it.
-    return fit_model([(set(map(intern, r["_words"].split())), r["_label"]) for r in sample.collect()], **options)
+    # A word is kept once, however many texts hold it; a tuple takes a fraction of a set's memory.
+    return fit_model([(tuple(map(intern, r["_words"].split())), r["_label"]) for r in sample.toLocalIterator()],
+                     **options)
 
 
 def _distinct_words(texts: pd.Series) -> pd.Series:
