@@ -21,6 +21,8 @@ from cinemetric.session import table
 SHINGLE = 5
 #: One hash in 2^KEEP_BITS is kept, and the smallest. The kept ones are told apart by their last 32 bits.
 KEEP_BITS = 2
+#: At most so many ranges of keys, however many rows there are: their bounds pass through the driver.
+MOST_RANGES = 1 << 14
 
 
 def sketch(text: Column) -> Column:
@@ -67,7 +69,7 @@ def _key_range(docs: DataFrame, key: str, rows_each: int) -> Column:
     is found among every so many bounds first, then among those in between.
     """
     value = F.col(key).cast("long")
-    parts = docs.agg(F.count(key)).first()[0] // rows_each + 2
+    parts = min(docs.agg(F.count(key)).first()[0] // rows_each + 2, MOST_RANGES)
     quantiles = docs.agg(F.percentile_approx(value, [i / parts for i in range(1, parts)],
                                              max(10_000, 10 * parts))).first()[0]
     bounds = [-(1 << 63), *sorted(set(quantiles or []))]
@@ -88,11 +90,12 @@ def with_next(docs: DataFrame, key: str, columns: list[str], rows_each: int = 40
     """``docs`` with ``next_*`` columns of the row that follows by descending ``key``.
 
     The first row follows the last. Keys are whole numbers; they are cut into
-    ranges of about ``rows_each`` rows, so no task orders more than a few
-    ranges. The first row of each range is copied into the range before it,
-    where it is the last row's successor. The table of these rows, one for
-    each range, is small enough to be sent to all tasks: 16 bytes for every
-    ``rows_each`` rows. Null keys come last; equal keys follow in any order.
+    ranges of about ``rows_each`` rows (of more beyond ``MOST_RANGES`` ranges;
+    Spark orders them on disk then), so no task orders more than a few ranges.
+    The first row of each range is copied into the range before it, where it is
+    the last row's successor. The table of these rows' keys, one for each
+    range, is sent to all tasks. Null keys come last; equal keys follow in any
+    order.
     """
     at = _key_range(docs, key, rows_each)
     heads = docs.groupBy(at.alias("_at")).agg(F.max(key).alias("_head"))
