@@ -1,100 +1,100 @@
-"""Code lengths of documents under a language model of words and bytes.
-
-Prediction by partial matching: each word (A-Z in lower case) is predicted from
-the longest context that has something to say about it, and the model escapes
-to the next shorter one otherwise.
-
-1. The two words before, within the text: what followed them last time.
-2. The words of the training documents, by frequency.
-3. A trie of bytes spells words that training never saw, from contexts of up to
-   four bytes. It holds how often each byte followed the bytes before it in the
-   distinct training words. If a byte never followed a context, the model
-   escapes to the next shorter one, where the bytes that the longer context
-   would have predicted are excluded.
-
-An escape is as likely as the number of different things a context was followed
-by (method C). A text ends with a token of its own.
-
-Sizes. Counts are taken over all training documents, and none are dropped. Those
-of words that make up 2^-20 of all tokens are sent to the tasks, so at most 2^20
-words, and all others are joined. The same goes for the trie: contexts that come
-before 2^-19 of the training bytes are sent to the tasks with all that followed
-them, so at most 2^19 contexts of each length. Bytes after other contexts are
-looked up in parts of the whole trie, each with all contexts that end in the
-same two bytes.
+"""Log probabilities of documents under a language model of bytes.
+
+Prediction by partial matching: every byte of a text is predicted from the six
+bytes before it, which may reach into earlier words. If the byte never followed
+them in training, the model escapes to the last five, and so on down to none,
+each time without the bytes that the longer context would have predicted. An
+escape is as likely as the number of different bytes that a context was followed
+by (method C).
+
+Texts are words with A-Z in lower case, one space between them and an end after
+the last. Before the first word stand as many ends as the model looks back.
+
+Sizes. The model is a table with the count of every string of seven training
+bytes; none are dropped. A byte's probability depends on nothing but the string
+that it ends, so it is worked out once per string, in parts that hold all strings
+whose contexts end in the same three bytes. Probabilities of the most frequent
+strings, about 2^20 at most, are sent to the tasks, and all others are joined. The
+same goes for the counts of words behind the baseline.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 from math import log10
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.llm.common import fold, short_batches, stored, text_or_empty, words
 from cinemetric.session import table
 
-ORDER = 4
+ORDER = 6
 END = b"\n"  # not part of any word
+SHARED = 3   # strings of up to so many bytes are known to every part of the model
 _BYTE = np.uint64(8)
 _MASK = np.array([(1 << 8 * n) - 1 for n in range(ORDER + 2)], np.uint64)
-_LENGTH_AT = 8 * (ORDER + 1)  # a string as one number: its length above its bytes
+_MERGED = 1 << 20  # distinct strings that a task holds before it passes them on
 
 
-def _strings(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(bytes, depth, token): all coded bytes with the space before each token, how many
-    bytes of context each has (0 for that space, which isn't coded) and whose it is."""
-    coded = [b" " + t if t == END else b" " + t + b" " for t in tokens]
+def coded_strings(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """(strings, lengths): for each byte of the texts the ORDER + 1 bytes up to it as one
+    number, and how many bytes each text has. Texts are given as their words."""
+    coded = [b" ".join(t) + END for t in texts]
     lengths = np.array([len(c) for c in coded], np.int64)
-    token = np.repeat(np.arange(len(tokens)), lengths)
-    depth = np.arange(len(token)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return np.frombuffer(b"".join(coded), np.uint8).astype(np.uint64), depth, token
+    # Eight bytes are read at every place; the first of them is masked.
+    data = END * (ORDER + 1) + (END * ORDER).join(coded)
+    every = np.ndarray((len(data) - ORDER - 1,), ">u8", data, 0, (1,)).astype(np.uint64) & _MASK[ORDER + 1]
+    text_ends = np.cumsum(lengths + ORDER) - ORDER
+    if len(texts) > 1:
+        between = (text_ends[:-1, None] + np.arange(ORDER)).ravel()
+        every = np.delete(every, between)
+    return every, lengths
 
 
-def _keys(data: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` bytes up to each place as one number."""
-    out = data.copy()
-    for back in range(1, length):
-        out[back:] += data[:-back] << np.uint64(8 * back)
-    return out
+def short_lists(texts: pd.Series, size: int = 1 << 21) -> Iterator[list[list[bytes]]]:
+    """The words of each text, in lists of texts that have about ``size`` characters together."""
+    found, n = [], 0
+    for text in texts:
+        found.append(words(text))
+        n += len(text or "")
+        if n >= size:
+            yield found
+            found, n = [], 0
+    if found:
+        yield found
 
 
-def count_strings(tokens: list[bytes], counts: np.ndarray) -> pd.DataFrame:
-    """(length, key, n): strings of 1 to ORDER + 1 bytes that end at a coded byte."""
-    data, depth, token = _strings(tokens)
-    parts = []
-    for length in range(1, ORDER + 2):
-        at = np.nonzero(depth >= max(1, length - 1))[0]
-        key, place = np.unique(_keys(data, length)[at], return_inverse=True)
-        parts.append(pd.DataFrame({"length": length, "key": key.view(np.int64), "n": np.bincount(
-            place, counts[token[at]], len(key)).astype(np.int64)}))
-    return pd.concat(parts)
+def _added_up(strings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, place = np.unique(strings, return_inverse=True)
+    return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64)
 
 
-def coded_bytes(tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(length, key, token): each coded byte as the end of the longest string that codes it."""
-    data, depth, token = _strings(tokens)
-    at = np.nonzero(depth > 0)[0]
-    lengths = np.minimum(depth[at], ORDER) + 1
-    return lengths, _keys(data, ORDER + 1)[at] & _MASK[lengths], token[at]
+def count_strings(texts: list[bytes], counts: np.ndarray) -> pd.DataFrame:
+    """(string, n) of texts that occur ``counts`` times each."""
+    strings, lengths = coded_strings([t.split() for t in texts])
+    distinct, n = _added_up(strings, np.repeat(counts, lengths))
+    return pd.DataFrame({"string": distinct.view(np.int64), "n": n})
 
 
-@dataclass
 class _Level:
     """Strings of one length with their counts, and the contexts they start with."""
 
-    keys: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    totals: np.ndarray  # by context: how often it was followed by anything
-    kinds: np.ndarray   # by how many different bytes
-    room: np.ndarray    # totals plus kinds left of the shorter context after exclusion
-    kinds_left: np.ndarray
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, length: int, shorter: _Level | None):
+        self.keys, self.counts = keys, counts
+        self.contexts, owner = np.unique(keys >> _BYTE, return_inverse=True)
+        self.totals = np.bincount(owner, counts)  # by context: how often it was followed by anything
+        self.kinds = np.bincount(owner).astype(float)  # by how many different bytes
+        # What the shorter context has left once these bytes are excluded.
+        self.room, self.kinds_left = np.zeros(len(self.contexts)), np.zeros(len(self.contexts))
+        if shorter:
+            excluded = np.bincount(owner, shorter.counts[_find(shorter.keys, keys & _MASK[length - 1])[0]])
+            above = _find(shorter.contexts, self.contexts & _MASK[length - 2])[0]
+            self.kinds_left = shorter.kinds[above] - self.kinds
+            self.room = shorter.totals[above] - excluded + self.kinds_left
 
 
 def _find(table_: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,105 +103,53 @@ def _find(table_: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class ByteTrie:
-    """The model; ``strings`` has rows of (length, key, n)."""
-
-    def __init__(self, strings: pd.DataFrame):
-        self.levels: list[_Level] = []
-        for length in range(1, ORDER + 2):
-            rows = strings[strings["length"] == length]
-            keys, counts = rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)
-            keys, counts = keys[np.argsort(keys)], counts[np.argsort(keys)]
-            if not len(keys):
-                break
-            contexts, owner = np.unique(keys >> _BYTE, return_inverse=True)
-            totals, kinds = np.bincount(owner, counts), np.bincount(owner).astype(float)
-            room, left = np.zeros(len(contexts)), np.zeros(len(contexts))
-            if self.levels:
-                shorter = self.levels[-1]
-                excluded = np.bincount(owner, shorter.counts[
-                    _find(shorter.keys, keys & _MASK[length - 1])[0]])
-                above = _find(shorter.contexts, contexts & _MASK[length - 2])[0]
-                left = shorter.kinds[above] - kinds
-                room = shorter.totals[above] - excluded + left
-            self.levels.append(_Level(keys, counts, contexts, totals, kinds, room, left))
-
-    def log10(self, tokens: list[bytes]) -> np.ndarray:
-        """The log10 probability of each token with what ends it."""
-        lengths, keys, token = coded_bytes(tokens)
-        return np.bincount(token, self.log10_last(lengths, keys), len(tokens))
-
-    def has_context(self, lengths: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """Whether the trie holds all bytes but the last of each string as a context."""
-        out = np.zeros(len(keys), bool)
-        for length, level in enumerate(self.levels, 1):
-            here = lengths == length
-            out[here] = _find(level.contexts, keys[here] >> _BYTE)[1]
-        return out
-
-    def log10_last(self, lengths: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The model of ``strings``, rows of (string, n) with the last ``longest`` bytes of each.
+
+    A trie of some strings can build on the ``shorter`` levels of a trie of all.
+    """
+
+    def __init__(self, strings: pd.DataFrame, longest: int = ORDER + 1, shorter: ByteTrie | None = None):
+        self.levels: list[_Level] = list(shorter.levels) if shorter else []
+        keys, counts = strings["string"].to_numpy(np.int64).view(np.uint64), strings["n"].to_numpy(np.int64)
+        found = []
+        for length in range(longest, len(self.levels), -1) if len(keys) else ():
+            keys, counts = _added_up(keys & _MASK[length], counts)
+            found.append((keys, counts, length))
+        for level in reversed(found):
+            self.levels.append(_Level(*level, self.levels[-1] if self.levels else None))
+
+    def log10(self, texts: list[bytes]) -> np.ndarray:
+        """The log10 probability of each text with its end."""
+        strings, lengths = coded_strings([t.split() for t in texts])
+        return np.add.reduceat(self.log10_last(strings), np.cumsum(lengths) - lengths)
+
+    def log10_last(self, strings: np.ndarray) -> np.ndarray:
         """The log10 probability of each string's last byte after the ones before it."""
-        result, at = np.zeros(len(keys)), np.arange(len(keys))
-        room, kinds = np.full(len(keys), -1.0), np.zeros(len(keys))  # set by an exclusion
+        result, at = np.zeros(len(strings)), np.arange(len(strings))
+        room, kinds = np.full(len(strings), -1.0), np.zeros(len(strings))  # set by an exclusion
         for length in range(len(self.levels), 0, -1):
             level = self.levels[length - 1]
-            at_here = at[lengths[at] >= length]
-            key = keys[at_here] & _MASK[length]
+            key = strings[at] & _MASK[length]
             context, known = _find(level.contexts, key >> _BYTE)
-            at_here, key, context = at_here[known], key[known], context[known]
-            free = room[at_here] < 0
-            total = np.where(free, level.totals[context] + level.kinds[context], room[at_here])
-            new = np.where(free, level.kinds[context], kinds[at_here])
+            here, key, context = at[known], key[known], context[known]
+            free = room[here] < 0
+            total = np.where(free, level.totals[context] + level.kinds[context], room[here])
+            new = np.where(free, level.kinds[context], kinds[here])
             place, seen = _find(level.keys, key)
-            result[at_here[seen]] += np.log10(level.counts[place[seen]] / total[seen])
-            escaped = ~seen
+            result[here[seen]] += np.log10(level.counts[place[seen]] / total[seen])
             # With no byte left to predict, the escape is certain.
-            certain = escaped & (new <= 0)
-            paid = escaped & ~certain
-            result[at_here[paid]] += np.log10(new[paid] / total[paid])
-            room[at_here[escaped]] = level.room[context[escaped]]
-            kinds[at_here[escaped]] = level.kinds_left[context[escaped]]
-            done = np.zeros(len(keys), bool)
-            done[at_here[seen]] = True
-            at = at[~done[at]]
+            paid = ~seen & (new > 0)
+            result[here[paid]] += np.log10(new[paid] / total[paid])
+            room[here[~seen]] = level.room[context[~seen]]
+            kinds[here[~seen]] = level.kinds_left[context[~seen]]
+            left = ~known
+            left[known] = ~seen
+            at = at[left]
         unseen = 256 - (self.levels[0].kinds[0] if self.levels else 0)
         result[at] -= np.log10(max(1.0, unseen))
         return result
 
 
-def code_words(tokens: list[bytes], known: dict[bytes, float]) -> tuple[float, dict[bytes, int], int]:
-    """(log10 probability, other words, words coded by frequency) of a text.
-
-    ``known`` has the logarithms of word counts; the total they are divided by
-    isn't part of the result. Words that it lacks are returned with how often
-    they were coded by frequency or spelling. Where the two words before were
-    seen in this text already, the word that followed them last time is tried
-    first; how often that was right so far says how likely it is.
-    """
-    followed: dict[tuple[bytes, bytes], bytes] = {}
-    others: dict[bytes, int] = {}
-    right, wrong, total, coded = 0.5, 0.5, 0.0, 0
-    before = (b"", b"")
-    for token in tokens:
-        guess = followed.get(before)
-        if guess == token:
-            total += log10(right / (right + wrong))
-            right += 1
-            if token not in known:
-                others.setdefault(token, 0)
-        else:
-            if guess is not None:
-                total += log10(wrong / (right + wrong))
-                wrong += 1
-            coded += 1
-            if token in known:
-                total += known[token]
-            else:
-                others[token] = others.get(token, 0) + 1
-        followed[before] = token
-        before = (before[1], token)
-    return total, others, coded
-
-
 # ------------------------------------------------------------- over the corpus
 
 def token_counts(docs: DataFrame) -> DataFrame:
@@ -221,123 +169,126 @@ def token_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0"))
 
 
-def byte_strings(counts: DataFrame) -> DataFrame:
-    """(length, key, n): the byte trie of the words in a table of (word, n), each counted once."""
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            if len(batch):
-                yield count_strings([bytes(w) for w in batch["word"]], np.ones(len(batch)))
-
-    return stored(counts.mapInPandas(strings, "length int, key long, n long")
-                  .groupBy("length", "key").agg(F.sum("n").alias("n")), "byte-strings")
-
+def byte_strings(docs: DataFrame, times: Column | None = None) -> DataFrame:
+    """(string, n): the model of all texts, each occurring ``times`` times (once, if not given)."""
+    once = times is None
 
-def spell(unseen: DataFrame, strings: DataFrame, resolution: int = 1 << 19) -> DataFrame:
-    """(word, spelling): log10 probabilities of distinct words under the trie of all ``strings``.
+    def merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        return _added_up(*(np.concatenate(p) for p in zip(*parts, strict=True)))
 
-    A context is never more frequent than its own end, so a trie of frequent
-    contexts has every shorter one that an escape from them leads to.
-    """
-    coded, rows = strings.agg(F.sum(F.when(F.col("length") == 1, F.col("n"))), F.count(F.lit(1))).first()
-    in_context = strings.withColumn("context", F.shiftright("key", 8))
-    frequent = (in_context.groupBy("length", "context").agg(F.sum("n").alias("total"))
-                .filter((F.col("length") <= 2) | (F.col("total") >= (coded or 0) / resolution)))
-    sent = (in_context.join(frequent, ["length", "context"], "left_semi")
-            .select("length", "key", "n").toPandas())
-    shared = unseen.sparkSession.sparkContext.broadcast((ByteTrie(sent), sent[sent["length"] <= 2]))
-
-    def after_frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trie = shared.value[0]
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for batch in batches:
-            if not len(batch):
-                continue
-            lengths, keys, word = coded_bytes([bytes(w) for w in batch["word"]])
-            known = trie.has_context(lengths, keys)
-            others = (lengths[~known] << _LENGTH_AT) + keys[~known].view(np.int64)
-            ends = np.cumsum(np.bincount(word[~known], minlength=len(batch)))
-            yield batch.assign(spelling=np.bincount(word[known], trie.log10_last(lengths[known], keys[known]),
-                                                    len(batch)),
-                               others=np.split(others, ends[:-1]))
-
-    def after_others(asked: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+            done = 0
+            for texts in short_lists(batch["text"]):
+                strings, lengths = coded_strings(texts)
+                weights = batch["times"].to_numpy()[done:done + len(texts)]
+                done += len(texts)
+                parts.append(np.unique(strings, return_counts=True) if once
+                             else _added_up(strings, np.repeat(weights, lengths)))
+                if sum(len(p[0]) for p in parts) > 2 * _MERGED:
+                    parts = [merged(parts)]
+                if len(parts[0][0]) > _MERGED:
+                    yield pd.DataFrame({"string": parts[0][0].view(np.int64), "n": parts[0][1]})
+                    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        strings, n = merged(parts)
+        yield pd.DataFrame({"string": strings.view(np.int64), "n": n})
+
+    texts = short_batches(docs).select("text", (F.lit(1) if once else times).alias("times"))
+    return texts.mapInPandas(count, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+
+
+def string_scores(asked: DataFrame, strings: DataFrame) -> DataFrame:
+    """(string, score): the log10 probability of the last byte of each distinct ``asked`` string."""
+    last = F.col("string").bitwiseAND(F.lit(int(_MASK[SHARED])))
+    short = strings.groupBy(last.alias("string")).agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    shared = strings.sparkSession.sparkContext.broadcast(ByteTrie(short, SHARED))
+
+    def scores(asked: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         string = asked["string"].to_numpy(np.int64)
         if not len(string):
-            return pd.DataFrame({"string": string, "cost": np.zeros(0)})
-        trie = ByteTrie(pd.concat([shared.value[1], part[["length", "key", "n"]]]))
-        keys = string.view(np.uint64) & _MASK[ORDER + 1]
-        return pd.DataFrame({"string": string, "cost": trie.log10_last(string >> _LENGTH_AT, keys)})
-
-    def by_context_end(column: str):
-        end = F.shiftright(column, 8).bitwiseAND(F.lit(0xFFFF))
-        return F.pmod(F.xxhash64(end), F.lit(max(512, rows >> 18))).alias("part")
-
-    spelled = stored(unseen.select(F.monotonically_increasing_id().alias("row"), "word").mapInPandas(
-        after_frequent, "row long, word binary, spelling double, others array<long>"), "spellings")
-    others = spelled.select("row", F.explode("others").alias("string"))
-    costs = (others.select("string").distinct().groupBy(by_context_end("string"))
-             .cogroup(strings.filter("length > 2").groupBy(by_context_end("key")))
-             .applyInPandas(after_others, "string long, cost double"))
-    rest = others.join(costs, "string").groupBy("row").agg(F.sum("cost").alias("rest"))
-    return spelled.join(rest, "row", "left").select(
-        "word", (F.col("spelling") + F.coalesce("rest", F.lit(0.0))).alias("spelling"))
-
-
-def score_documents(docs: DataFrame, counts: DataFrame, key: str = "doc_id",
-                    resolution: int = 1 << 20) -> DataFrame:
+            return pd.DataFrame({"string": string, "score": np.zeros(0)})
+        trie = ByteTrie(part, shorter=shared.value)
+        return pd.DataFrame({"string": string, "score": trie.log10_last(string.view(np.uint64))})
+
+    def by_context_end(df: DataFrame):
+        end = F.shiftright("string", 8).bitwiseAND(F.lit(int(_MASK[SHARED])))
+        return df.groupBy(F.pmod(F.xxhash64(end), F.lit(parts)).alias("part"))
+
+    parts = max(256, strings.count() >> 18)
+    return (by_context_end(asked.select("string")).cogroup(by_context_end(strings.select("string", "n")))
+            .applyInPandas(scores, "string long, score double"))
+
+
+def score_documents(docs: DataFrame, counts: DataFrame, key: str = "doc_id", resolution: int = 1 << 20,
+                    strings: DataFrame | None = None) -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs``.
 
-    ``score`` is the log10 probability of the text under the trie fitted to
-    ``counts``, ``base_score`` under the words' frequencies with one added to
-    each. A null text is its end alone. Rows with equal keys are scored by
-    themselves.
+    ``score`` is the log10 probability of the text under the model ``strings``, a table
+    from ``byte_strings``. Without one, the model learns from the words in ``counts``, each
+    a text of its own. ``base_score`` is the log10 probability under the words' frequencies
+    with one added to each. A null text is its end alone. Rows with equal keys are scored
+    by themselves.
     """
     spark = docs.sparkSession
+    if strings is None:
+        strings = stored(byte_strings(counts.select(F.col("word").cast("string").alias("text"), "n"), F.col("n")),
+                         "byte-strings")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.filter(F.col("n") >= max(1, total / resolution)).toPandas()
-    frequent = dict(zip(map(bytes, frequent["word"]), frequent["n"].tolist(), strict=True))
-    shared = spark.sparkContext.broadcast(frequent)
+    frequent = counts.filter(F.col("n") >= max(1, total / resolution)).toArrow()
+    frequent = {w: log10(n + 1) for w, n in zip(*frequent.to_pydict().values(), strict=True)}
+    rare_share = 1 - resolution / max(resolution, strings.count())
+    most = strings.agg(F.percentile_approx("n", rare_share)).first()[0] if rare_share else 0
+    trained = stored(string_scores(strings, strings), "string-scores")
+    sent = trained.join(strings.filter(F.col("n") > most), "string", "left_semi").toArrow()
+    shared = spark.sparkContext.broadcast(
+        (frequent, pd.Index(sent["string"].to_numpy()), np.append(sent["score"].to_numpy(), 0.0)))
 
     def score(texts: pd.Series) -> pd.DataFrame:
-        frequent = shared.value
-        known = {w: log10(n) for w, n in frequent.items()}
-        known_base = {w: log10(n + 1) for w, n in frequent.items()}
+        frequent, known, scores = shared.value
         rows = []
-        for text in texts:
-            tokens = [*words(text), END]
-            length, others, coded = code_words(tokens, known)
-            times = Counter(w for w in tokens if w in others)
-            rows.append((len(tokens), len(tokens) - times.total(), coded,
-                         sum(known_base[w] for w in tokens if w in known_base), length,
-                         list(others), [times[w] for w in others], list(others.values())))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "coded", "base", "length",
-                                           "word", "times", "uses"])
-
-    kind = ("n_tokens long, n_frequent long, coded long, base double, length double, word array<binary>, "
-            "times array<int>, uses array<int>")
-    scored = stored(docs.select(key, F.monotonically_increasing_id().alias("row"),
-                                F.pandas_udf(score, kind)(text_or_empty()).alias("s"))
+        for found in short_lists(texts):
+            string, lengths = coded_strings(found)
+            string = string.view(np.int64)
+            at = known.get_indexer(string)  # -1, the score 0 at the end, where it isn't known
+            starts = np.cumsum(lengths) - lengths
+            length = np.add.reduceat(scores[at], starts)
+            others = np.split(string[at < 0], np.cumsum(np.add.reduceat(at < 0, starts, dtype=np.int64))[:-1])
+            for tokens, *coded in zip(found, length, others, strict=True):
+                tokens.append(END)
+                base = [frequent.get(w, 0.0) for w in tokens]
+                rare = Counter(w for w, b in zip(tokens, base, strict=True) if not b)
+                rows.append((len(tokens), len(tokens) - rare.total(), sum(base), list(rare), list(rare.values()),
+                             *coded))
+        return pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "base", "word", "times", "length", "strings"])
+
+    kind = ("n_tokens long, n_frequent long, base double, word array<binary>, times array<int>, length double, "
+            "strings array<long>")
+    scored = stored(short_batches(docs).select(key, F.monotonically_increasing_id().alias("row"),
+                                               F.pandas_udf(score, kind)(text_or_empty()).alias("s"))
                     .select(key, "row", "s.*"), "document-scores")
-    unseen = scored.select(F.explode("word").alias("word")).distinct().join(counts, "word", "left_anti")
-    known = counts.unionByName(spell(unseen, byte_strings(counts)), allowMissingColumns=True)
-    # A word that training never saw: an escape, as likely as all distinct words together.
-    coded = F.coalesce(F.log10("n"), F.lit(log10(max(1, distinct))) + F.col("spelling"))
-    rest = (scored.select("row", F.inline(F.arrays_zip("word", "times", "uses")))
-            .join(known, "word", "left").groupBy("row")
-            .agg(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("n_rare"),
-                 F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_base"),
-                 F.sum(F.col("uses") * coded).alias("rare_length")))
-    joined = scored.drop("word", "times", "uses").join(rest, "row", "left")
+    rare_words = (scored.select("row", F.inline(F.arrays_zip("word", "times"))).join(counts, "word").groupBy("row")
+                  .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_base")))
+    # One row per text for all strings that training holds, and one for each that it doesn't.
+    others = stored(scored.select("row", F.explode("strings").alias("string")).join(trained, "string", "left")
+                    .groupBy("row", F.when(F.col("score").isNull(), F.col("string")).alias("string"))
+                    .agg(F.sum("score").alias("known"), F.count(F.lit(1)).alias("times")), "rare-strings")
+    unseen = string_scores(others.select("string").filter("string is not null").distinct(), strings)
+    rare_strings = (others.join(unseen, "string", "left").groupBy("row")
+                    .agg(F.sum(F.coalesce("known", F.col("times") * F.col("score"))).alias("rare_length")))
+    joined = (scored.drop("word", "times", "strings").join(rare_words, "row", "left")
+              .join(rare_strings, "row", "left"))
     base = F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * log10(total + distinct + 1)
-    length = F.col("length") + F.coalesce("rare_length", F.lit(0.0)) - F.col("coded") * log10(max(1, total + distinct))
     return joined.select(key, "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
                          F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
-                         length.alias("score"))
+                         (F.col("length") + F.coalesce("rare_length", F.lit(0.0))).alias("score"))
 
 
 def document_log_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all documents by a model learned from six of seven folds."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    counts = stored(token_counts(docs.filter(fold("doc_id", 7) != 2)), "word-counts")
-    scored = score_documents(docs, counts)
+    training = docs.filter(fold("doc_id", 7) != 2)
+    scored = score_documents(docs, stored(token_counts(training), "word-counts"),
+                             strings=stored(byte_strings(training), "byte-strings"))
     return scored.select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
