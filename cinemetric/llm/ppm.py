@@ -26,7 +26,8 @@ from math import log10
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.llm.common import fold, short_batches, stored, text_or_empty, words
@@ -198,12 +199,30 @@ def byte_strings(docs: DataFrame, times: Column | None = None) -> DataFrame:
     return texts.mapInPandas(count, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
 
 
-def string_scores(asked: DataFrame, strings: DataFrame) -> DataFrame:
-    """(string, score): the log10 probability of the last byte of each distinct ``asked`` string."""
+def shared_levels(strings: DataFrame) -> Broadcast:
+    """The trie of strings of up to SHARED bytes, for every part of the model."""
     last = F.col("string").bitwiseAND(F.lit(int(_MASK[SHARED])))
     short = strings.groupBy(last.alias("string")).agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    shared = strings.sparkSession.sparkContext.broadcast(ByteTrie(short, SHARED))
+    return strings.sparkSession.sparkContext.broadcast(ByteTrie(short, SHARED))
+
+
+def _by_context_end(df: DataFrame, parts: int) -> GroupedData:
+    end = F.shiftright("string", 8).bitwiseAND(F.lit(int(_MASK[SHARED])))
+    return df.groupBy(F.pmod(F.xxhash64(end), F.lit(parts)).alias("part"))
+
+
+def trained_scores(strings: DataFrame, shared: Broadcast, parts: int) -> DataFrame:
+    """(string, n, score): ``strings`` with the log10 probability of each one's last byte."""
+    def scores(part: pd.DataFrame) -> pd.DataFrame:
+        trie = ByteTrie(part, shorter=shared.value)
+        return part.assign(score=trie.log10_last(part["string"].to_numpy(np.int64).view(np.uint64)))
+
+    return (_by_context_end(strings.select("string", "n"), parts)
+            .applyInPandas(scores, "string long, n long, score double"))
+
 
+def string_scores(asked: DataFrame, strings: DataFrame, shared: Broadcast, parts: int) -> DataFrame:
+    """(string, score): the log10 probability of the last byte of each distinct ``asked`` string."""
     def scores(asked: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         string = asked["string"].to_numpy(np.int64)
         if not len(string):
@@ -211,12 +230,8 @@ def string_scores(asked: DataFrame, strings: DataFrame) -> DataFrame:
         trie = ByteTrie(part, shorter=shared.value)
         return pd.DataFrame({"string": string, "score": trie.log10_last(string.view(np.uint64))})
 
-    def by_context_end(df: DataFrame):
-        end = F.shiftright("string", 8).bitwiseAND(F.lit(int(_MASK[SHARED])))
-        return df.groupBy(F.pmod(F.xxhash64(end), F.lit(parts)).alias("part"))
-
-    parts = max(256, strings.count() >> 18)
-    return (by_context_end(asked.select("string")).cogroup(by_context_end(strings.select("string", "n")))
+    return (_by_context_end(asked.select("string"), parts)
+            .cogroup(_by_context_end(strings.select("string", "n"), parts))
             .applyInPandas(scores, "string long, score double"))
 
 
@@ -237,10 +252,12 @@ def score_documents(docs: DataFrame, counts: DataFrame, key: str = "doc_id", res
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = counts.filter(F.col("n") >= max(1, total / resolution)).toArrow()
     frequent = {w: log10(n + 1) for w, n in zip(*frequent.to_pydict().values(), strict=True)}
-    rare_share = 1 - resolution / max(resolution, strings.count())
+    n_strings = strings.count()
+    rare_share = 1 - resolution / max(resolution, n_strings)
     most = strings.agg(F.percentile_approx("n", rare_share)).first()[0] if rare_share else 0
-    trained = stored(string_scores(strings, strings), "string-scores")
-    sent = trained.join(strings.filter(F.col("n") > most), "string", "left_semi").toArrow()
+    levels, parts = shared_levels(strings), max(256, n_strings >> 18)
+    trained = stored(trained_scores(strings, levels, parts), "string-scores")
+    sent = trained.filter(F.col("n") > most).select("string", "score").toArrow()
     shared = spark.sparkContext.broadcast(
         (frequent, pd.Index(sent["string"].to_numpy()), np.append(sent["score"].to_numpy(), 0.0)))
 
@@ -270,10 +287,10 @@ def score_documents(docs: DataFrame, counts: DataFrame, key: str = "doc_id", res
     rare_words = (scored.select("row", F.inline(F.arrays_zip("word", "times"))).join(counts, "word").groupBy("row")
                   .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_base")))
     # One row per text for all strings that training holds, and one for each that it doesn't.
-    others = stored(scored.select("row", F.explode("strings").alias("string")).join(trained, "string", "left")
+    others = stored(scored.select("row", F.explode("strings").alias("string")).join(trained.drop("n"), "string", "left")
                     .groupBy("row", F.when(F.col("score").isNull(), F.col("string")).alias("string"))
                     .agg(F.sum("score").alias("known"), F.count(F.lit(1)).alias("times")), "rare-strings")
-    unseen = string_scores(others.select("string").filter("string is not null").distinct(), strings)
+    unseen = string_scores(others.select("string").filter("string is not null").distinct(), strings, levels, parts)
     rare_strings = (others.join(unseen, "string", "left").groupBy("row")
                     .agg(F.sum(F.coalesce("known", F.col("times") * F.col("score"))).alias("rare_length")))
     joined = (scored.drop("word", "times", "strings").join(rare_words, "row", "left")
