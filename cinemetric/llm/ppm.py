@@ -14,23 +14,26 @@ Sizes. The model is a table with the count of every string of seven training
 bytes; none are dropped. A byte's probability depends on nothing but the string
 that it ends, so it is worked out once per string, in parts that hold all strings
 whose contexts end in the same three bytes. Probabilities of the most frequent
-strings, about 2^20 at most, are sent to the tasks, and all others are joined. The
-same goes for the counts of words behind the baseline.
+strings, about 2^21 at most, are sent to the tasks, and all others are joined. The
+same goes for the counts of words behind the baseline, where a frequent word is at
+least one token in 2^22.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from math import log10
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.llm.common import fold, short_batches, stored, text_or_empty, words
+from cinemetric.llm.common import fold, short_batches, stored, text_or_empty
 from cinemetric.session import table
 
 ORDER = 6
@@ -38,49 +41,60 @@ END = b"\n"  # not part of any word
 SHARED = 3   # strings of up to so many bytes are known to every part of the model
 _BYTE = np.uint64(8)
 _MASK = np.array([(1 << 8 * n) - 1 for n in range(ORDER + 2)], np.uint64)
-_MERGED = 1 << 20  # distinct strings that a task holds before it passes them on
+_MERGED = 1 << 21  # distinct strings that a task holds before it passes the rare ones on
 
 
-def coded_strings(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+def coded_strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(strings, lengths): for each byte of the texts the ORDER + 1 bytes up to it as one
-    number, and how many bytes each text has. Texts are given as their words."""
-    coded = [b" ".join(t) + END for t in texts]
-    lengths = np.array([len(c) for c in coded], np.int64)
+    number, and how many bytes each text has. Texts are words with one space between them."""
+    lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+    # Each text is followed by its end and by those that stand before the next one.
+    data = b"".join([END * (ORDER + 1), *pc.binary_join_element_wise(texts, END * (ORDER + 1), b"").to_pylist()])
     # Eight bytes are read at every place; the first of them is masked.
-    data = END * (ORDER + 1) + (END * ORDER).join(coded)
     every = np.ndarray((len(data) - ORDER - 1,), ">u8", data, 0, (1,)).astype(np.uint64) & _MASK[ORDER + 1]
-    text_ends = np.cumsum(lengths + ORDER) - ORDER
-    if len(texts) > 1:
-        between = (text_ends[:-1, None] + np.arange(ORDER)).ravel()
-        every = np.delete(every, between)
-    return every, lengths
-
-
-def short_lists(texts: pd.Series, size: int = 1 << 21) -> Iterator[list[list[bytes]]]:
-    """The words of each text, in lists of texts that have about ``size`` characters together."""
-    found, n = [], 0
-    for text in texts:
-        found.append(words(text))
-        n += len(text or "")
-        if n >= size:
-            yield found
-            found, n = [], 0
-    if found:
-        yield found
+    between = np.cumsum(lengths + ORDER)[:, None] - np.arange(1, ORDER + 1)
+    return np.delete(every, between.ravel()), lengths
+
+
+def text_words(texts: pa.Array) -> pa.Array:
+    """A list of the words of each text, A-Z in lower case; null where there are none."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), None, texts))
+
+
+def joined_words(found: pa.Array) -> pa.Array:
+    return pc.fill_null(pc.binary_join(found, " "), "").cast(pa.binary())
+
+
+def short_slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
+    """(start, texts): slices of ``texts`` that have about ``size`` bytes each."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = upto[start - 1] if start else 0
+        end = int(np.searchsorted(upto, before + size)) + 1
+        yield start, texts[start:end]
+        start = end
 
 
 def _added_up(strings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, place = np.unique(strings, return_inverse=True)
-    return distinct, np.bincount(place, counts, len(distinct)).astype(np.int64)
+    order = np.argsort(strings, kind="stable")  # quick where sorted parts follow each other
+    strings = strings[order]
+    first = np.flatnonzero(np.append(True, strings[1:] != strings[:-1])[:len(strings)])
+    return strings[first], np.add.reduceat(counts[order], first).astype(np.int64) if len(first) else counts
 
 
 def count_strings(texts: list[bytes], counts: np.ndarray) -> pd.DataFrame:
     """(string, n) of texts that occur ``counts`` times each."""
-    strings, lengths = coded_strings([t.split() for t in texts])
+    strings, lengths = coded_strings(_as_joined(texts))
     distinct, n = _added_up(strings, np.repeat(counts, lengths))
     return pd.DataFrame({"string": distinct.view(np.int64), "n": n})
 
 
+def _as_joined(texts: list[bytes]) -> pa.Array:
+    return pa.array([b" ".join(t.split()) for t in texts], pa.binary())
+
+
 class _Level:
     """Strings of one length with their counts, and the contexts they start with."""
 
@@ -121,7 +135,7 @@ class ByteTrie:
 
     def log10(self, texts: list[bytes]) -> np.ndarray:
         """The log10 probability of each text with its end."""
-        strings, lengths = coded_strings([t.split() for t in texts])
+        strings, lengths = coded_strings(_as_joined(texts))
         return np.add.reduceat(self.log10_last(strings), np.cumsum(lengths) - lengths)
 
     def log10_last(self, strings: np.ndarray) -> np.ndarray:
@@ -151,23 +165,72 @@ class ByteTrie:
         return result
 
 
+class ScoreTable:
+    """Scores of distinct strings, most frequent first, for looking up many at once.
+
+    A string's bits choose its slot. One whose slot is taken goes to a further, smaller
+    table, so nearly all look-ups end at the first. Tables are made where they are first
+    used; only the strings and scores are sent there.
+    """
+
+    _FREE = np.uint64(2 ** 64 - 1)  # longer than any string
+
+    def __init__(self, strings: np.ndarray, scores: np.ndarray):
+        self.content = strings, scores
+
+    @cached_property
+    def tables(self) -> list[tuple]:
+        made: list[tuple] = []
+        strings, scores = self.content
+        while len(strings):
+            bits = len(strings).bit_length() + 1
+            factor = np.uint64(pow(0x9E3779B97F4A7C15, len(made) + 1, 2 ** 64))
+            shift = np.uint64(64 - bits)
+            slots, first = np.unique((strings * factor) >> shift, return_index=True)
+            keys, values = np.full(1 << bits, self._FREE), np.zeros(1 << bits)
+            keys[slots], values[slots] = strings[first], scores[first]
+            made.append((factor, shift, keys, values))
+            strings, scores = np.delete(strings, first), np.delete(scores, first)
+        return made
+
+    def find(self, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(scores, found): the score of each string, 0 where it isn't known."""
+        result, found = np.zeros(len(strings)), np.zeros(len(strings), bool)
+        at, left = slice(None), strings
+        for factor, shift, keys, values in self.tables:
+            slot = ((left * factor) >> shift).view(np.int64)
+            here = keys.take(slot) == left
+            result[at], found[at] = values.take(slot) * here, here
+            at = np.flatnonzero(~found)
+            left = strings[at]
+        return result, found
+
+
 # ------------------------------------------------------------- over the corpus
 
 def token_counts(docs: DataFrame) -> DataFrame:
     """(word, n) over all texts, ends included; each task adds up its own words first."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total: Counter = Counter()
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        total = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("n", "sum")])
+        return pa.table([total["word"], total["n_sum"]], ["word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[pa.Table] = []
         for batch in batches:
-            total[END] += len(batch)
-            for text in batch["text"]:
-                total.update(words(text))
-            if len(total) > 500_000:
-                yield pd.DataFrame(list(total.items()), columns=["word", "n"])
-                total.clear()
-        yield pd.DataFrame(list(total.items()), columns=["word", "n"])
+            parts.append(pa.table({"word": [END], "n": [batch.num_rows]}))
+            for _, texts in short_slices(batch["text"]):
+                found = pc.value_counts(text_words(texts).flatten().cast(pa.binary()))
+                parts.append(pa.table(found.flatten(), ["word", "n"]))
+                if sum(p.num_rows for p in parts) > _MERGED:
+                    parts = [merged(parts)]
+                if parts[0].num_rows > _MERGED // 2:
+                    yield from parts[0].to_batches()
+                    parts = []
+        if parts:
+            yield from merged(parts).to_batches()
 
-    return (short_batches(docs).select("text").mapInPandas(count, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).filter("n > 0"))
+    return (short_batches(docs).select("text").mapInArrow(count, "word binary, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def byte_strings(docs: DataFrame, times: Column | None = None) -> DataFrame:
@@ -177,26 +240,30 @@ def byte_strings(docs: DataFrame, times: Column | None = None) -> DataFrame:
     def merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
         return _added_up(*(np.concatenate(p) for p in zip(*parts, strict=True)))
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(strings: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(strings.view(np.int64)), pa.array(n)], ["string", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for batch in batches:
-            done = 0
-            for texts in short_lists(batch["text"]):
-                strings, lengths = coded_strings(texts)
-                weights = batch["times"].to_numpy()[done:done + len(texts)]
-                done += len(texts)
+            weights = batch["times"].to_numpy()
+            for start, texts in short_slices(batch["text"]):
+                strings, lengths = coded_strings(joined_words(text_words(texts)))
                 parts.append(np.unique(strings, return_counts=True) if once
-                             else _added_up(strings, np.repeat(weights, lengths)))
+                             else _added_up(strings, np.repeat(weights[start:start + len(texts)], lengths)))
                 if sum(len(p[0]) for p in parts) > 2 * _MERGED:
                     parts = [merged(parts)]
-                if len(parts[0][0]) > _MERGED:
-                    yield pd.DataFrame({"string": parts[0][0].view(np.int64), "n": parts[0][1]})
-                    parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-        strings, n = merged(parts)
-        yield pd.DataFrame({"string": strings.view(np.int64), "n": n})
+                strings, n = parts[0]
+                if len(strings) > _MERGED:  # frequent strings stay, as they will come again
+                    rare = n <= np.median(n)
+                    yield rows(strings[rare], n[rare])
+                    parts[0] = strings[~rare], n[~rare]
+        yield rows(*merged(parts))
 
     texts = short_batches(docs).select("text", (F.lit(1) if once else times).alias("times"))
-    return texts.mapInPandas(count, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    # Tasks have added up what they can, so rows are moved before Spark adds them up.
+    return (texts.mapInArrow(count, "string long, n long").repartition("string")
+            .groupBy("string").agg(F.sum("n").alias("n")))
 
 
 def shared_levels(strings: DataFrame) -> Broadcast:
@@ -235,7 +302,11 @@ def string_scores(asked: DataFrame, strings: DataFrame, shared: Broadcast, parts
             .applyInPandas(scores, "string long, score double"))
 
 
-def score_documents(docs: DataFrame, counts: DataFrame, key: str = "doc_id", resolution: int = 1 << 20,
+def _lists(lengths: np.ndarray, values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+
+
+def score_documents(docs: DataFrame, counts: DataFrame, key: str = "doc_id", resolution: int = 1 << 21,
                     strings: DataFrame | None = None) -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) for each row of ``docs``.
 
@@ -250,42 +321,64 @@ def score_documents(docs: DataFrame, counts: DataFrame, key: str = "doc_id", res
         strings = stored(byte_strings(counts.select(F.col("word").cast("string").alias("text"), "n"), F.col("n")),
                          "byte-strings")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.filter(F.col("n") >= max(1, total / resolution)).toArrow()
-    frequent = {w: log10(n + 1) for w, n in zip(*frequent.to_pydict().values(), strict=True)}
+    is_end = F.col("word") == F.lit(END)
+    frequent = counts.filter(~is_end & (F.col("n") >= max(1, total / (2 * resolution)))).toArrow()
+    frequent_words = frequent["word"].combine_chunks()
+    frequent_base = np.append(np.log10(frequent["n"].to_numpy() + 1.0), 0.0)
+    ends = counts.filter(is_end).first()
+    end_base = log10(ends.n + 1) if ends else 0.0
     n_strings = strings.count()
     rare_share = 1 - resolution / max(resolution, n_strings)
     most = strings.agg(F.percentile_approx("n", rare_share)).first()[0] if rare_share else 0
     levels, parts = shared_levels(strings), max(256, n_strings >> 18)
     trained = stored(trained_scores(strings, levels, parts), "string-scores")
-    sent = trained.filter(F.col("n") > most).select("string", "score").toArrow()
-    shared = spark.sparkContext.broadcast(
-        (frequent, pd.Index(sent["string"].to_numpy()), np.append(sent["score"].to_numpy(), 0.0)))
-
-    def score(texts: pd.Series) -> pd.DataFrame:
-        frequent, known, scores = shared.value
-        rows = []
-        for found in short_lists(texts):
-            string, lengths = coded_strings(found)
-            string = string.view(np.int64)
-            at = known.get_indexer(string)  # -1, the score 0 at the end, where it isn't known
-            starts = np.cumsum(lengths) - lengths
-            length = np.add.reduceat(scores[at], starts)
-            others = np.split(string[at < 0], np.cumsum(np.add.reduceat(at < 0, starts, dtype=np.int64))[:-1])
-            for tokens, *coded in zip(found, length, others, strict=True):
-                tokens.append(END)
-                base = [frequent.get(w, 0.0) for w in tokens]
-                rare = Counter(w for w, b in zip(tokens, base, strict=True) if not b)
-                rows.append((len(tokens), len(tokens) - rare.total(), sum(base), list(rare), list(rare.values()),
-                             *coded))
-        return pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "base", "word", "times", "length", "strings"])
+    sent = trained.filter(F.col("n") > most).toArrow()
+    order = np.argsort(-sent["n"].to_numpy())
+    known = ScoreTable(sent["string"].to_numpy()[order].view(np.uint64), sent["score"].to_numpy()[order])
+    del sent, order
+    shared = spark.sparkContext.broadcast((frequent_words, frequent_base, known))
+
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([score_slice(part) for _, part in short_slices(texts)])
+
+    def score_slice(texts: pa.Array) -> pa.Array:
+        frequent_words, frequent_base, known = shared.value
+        found = text_words(texts)
+        string, lengths = coded_strings(joined_words(found))
+        scores, sent = known.find(string)
+        starts = np.cumsum(lengths) - lengths
+
+        n_words = pc.fill_null(pc.list_value_length(found), 0).to_numpy(zero_copy_only=False)
+        text, word = np.repeat(np.arange(len(texts)), n_words), found.flatten().cast(pa.binary())
+        # -1, the 0 at the end, where a word isn't frequent
+        place = pc.fill_null(pc.index_in(word, frequent_words), -1).to_numpy(zero_copy_only=False)
+        others = np.flatnonzero(place < 0)
+        coded = word.take(pa.array(others)).dictionary_encode()
+        rare, times = np.unique(text[others] * len(others) + coded.indices.to_numpy(), return_counts=True)
+        of_text, rare = np.divmod(rare, max(1, len(others)))
+        n_rare = np.bincount(of_text, minlength=len(texts))
+        columns = {
+            "n_tokens": n_words.astype(np.int64) + 1,
+            "n_frequent": np.bincount(text[place >= 0], minlength=len(texts)) + (end_base > 0),
+            "base": np.bincount(text, frequent_base[place], len(texts)) + end_base,
+            "word": _lists(n_rare, coded.dictionary.take(pa.array(rare))),
+            "times": _lists(n_rare, pa.array(times, pa.int32())),
+            "length": np.add.reduceat(scores, starts),
+            "strings": _lists(np.add.reduceat(~sent, starts, dtype=np.int64), pa.array(string[~sent].view(np.int64))),
+        }
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
     kind = ("n_tokens long, n_frequent long, base double, word array<binary>, times array<int>, length double, "
             "strings array<long>")
     scored = stored(short_batches(docs).select(key, F.monotonically_increasing_id().alias("row"),
-                                               F.pandas_udf(score, kind)(text_or_empty()).alias("s"))
+                                               F.arrow_udf(score, kind)(text_or_empty()).alias("s"))
                     .select(key, "row", "s.*"), "document-scores")
-    rare_words = (scored.select("row", F.inline(F.arrays_zip("word", "times"))).join(counts, "word").groupBy("row")
-                  .agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_base")))
+    # Words are sorted by their hashes, as long words with a common beginning compare slowly.
+    hashed = F.xxhash64("word").alias("hash")
+    rare_words = (scored.select("row", F.inline(F.arrays_zip("word", "times"))).select("*", hashed)
+                  .join(counts.select("*", hashed), ["hash", "word"]).groupBy("row")
+                  .agg(F.sum("times").alias("n_rare"),
+                       F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare_base")))
     # One row per text for all strings that training holds, and one for each that it doesn't.
     others = stored(scored.select("row", F.explode("strings").alias("string")).join(trained.drop("n"), "string", "left")
                     .groupBy("row", F.when(F.col("score").isNull(), F.col("string")).alias("string"))
